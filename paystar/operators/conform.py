@@ -125,10 +125,13 @@ def conform(
     mapping: Mapping[str, str],
     literals: Mapping[str, str],
     columns: Sequence[str] = PAYMENT_COLUMNS,
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """One ``select``: each output column is a literal string or a renamed source column.
 
     Values are not changed; a literal wins over a mapped column of the same name.
+    ``carry`` appends extra expressions after the grain (for example a struct of
+    dataset-specific attributes that should travel with each version).
     """
     out: list[Column] = []
     for name in columns:
@@ -136,7 +139,7 @@ def conform(
             out.append(F.lit(literals[name]).cast("string").alias(name))
         else:
             out.append(F.col(resolve_column(df, mapping[name])).alias(name))
-    return df.select(*out)
+    return df.select(*out, *carry)
 
 
 def conform_general(df: DataFrame, mapping: Mapping[str, str] = LANDED_COLUMNS) -> DataFrame:
@@ -144,10 +147,12 @@ def conform_general(df: DataFrame, mapping: Mapping[str, str] = LANDED_COLUMNS)
     return conform(df, mapping, GENERAL_LITERALS)
 
 
-def conform_research(df: DataFrame, mapping: Mapping[str, str] = LANDED_COLUMNS) -> DataFrame:
+def conform_research(
+    df: DataFrame, mapping: Mapping[str, str] = LANDED_COLUMNS, carry: Sequence[Column] = ()
+) -> DataFrame:
     """Research-payment rows on the payment grain, tagged ``RESEARCH``, with one payment
-    and nature ``Research`` on every row. Study columns are not carried."""
-    return conform(df, mapping, RESEARCH_LITERALS)
+    and nature ``Research`` on every row. Study columns are not carried unless asked."""
+    return conform(df, mapping, RESEARCH_LITERALS, carry=carry)
 
 
 def union_sources(frames: Sequence[DataFrame | None]) -> DataFrame:

@@ -106,9 +106,10 @@ _PREPARED_SQL = (
 )
 
 
-def _latest(frame_sql: str, columns: list[str], keep_deletions: bool = False) -> str:
+def _latest(frame_sql: str, columns: list[str], keep_deletions: bool = False, carried: tuple[str, ...] = ()) -> str:
     skip = {"payment_id", "_ingest_timestamp", "program_year"}
     tiebreak = ", ".join(f"{c} ASC NULLS FIRST" for c in columns if c not in skip)
+    columns = list(columns) + list(carried)
     deletion = "upper(coalesce(change_type, '')) = 'DELETE'"
     ranked = (
         f"SELECT *, {deletion} AS _is_deletion, row_number() OVER (PARTITION BY payment_id ORDER BY "
@@ -130,6 +131,18 @@ LATEST_VERSION_SQL = (
 
 SILVER_PAYMENTS_SQL = _latest(_PREPARED_SQL, _KEYED_COLUMNS)
 
+_STUDY = ("name_of_study", "clinical_trial_id", "expenditure_category")
+
+RESEARCH_STUDY_SATELLITE_SQL = "SELECT payment_id, " + ", ".join(_STUDY) + " FROM (" + _latest(
+    _PREPARED_SQL.replace(
+        f" FROM ({UNION_SOURCES_SQL})",
+        ", " + ", ".join(_STUDY) + f" FROM ({CONFORM_GENERAL_SQL.replace(' FROM general_payments', ', ' + ', '.join('NULL AS ' + c for c in _STUDY) + ' FROM general_payments')}"
+        f" UNION ALL {CONFORM_RESEARCH_SQL.replace(' FROM research_payments', ', ' + ', '.join(_STUDY) + ' FROM research_payments')})",
+    ),
+    _KEYED_COLUMNS,
+    carried=_STUDY,
+) + ") WHERE payment_category = 'RESEARCH'"
+
 
 def with_silver(select_sql: str) -> str:
     """A query over ``silver`` (the Silver payments) as a CTE."""
