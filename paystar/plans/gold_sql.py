@@ -114,3 +114,35 @@ MONTH_END_SPEND_SHARE_SQL = with_star(
     "FROM fact_payment f LEFT JOIN dim_date d ON f.date_sk = d.date_sk "
     "LEFT JOIN dim_manufacturer m ON f.manufacturer_sk = m.manufacturer_sk GROUP BY m.manufacturer_key)"
 )
+
+GOLD_STAR_BUILD_SQL = with_star(
+    " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+        for t in ("dim_recipient", "dim_manufacturer", "dim_nature", "dim_date", "fact_payment")
+    )
+)
+
+
+def _reconciliation_sql() -> str:
+    from paystar.plans.silver_sql import _KEYED_COLUMNS, _PREPARED_SQL, UNION_SOURCES_SQL, _latest
+
+    ranked = _latest(_PREPARED_SQL, _KEYED_COLUMNS, keep_deletions=True)
+    counts = (
+        "SELECT 'source:general_payments' AS measure, count(*) AS rows FROM general_payments UNION ALL "
+        "SELECT 'source:research_payments', count(*) FROM research_payments UNION ALL "
+        f"SELECT 'silver_in', count(*) FROM ({UNION_SOURCES_SQL}) UNION ALL "
+        "SELECT 'silver_out', count(*) FROM silver UNION ALL "
+        f"SELECT 'deleted', count(*) FROM ({ranked}) WHERE upper(coalesce(change_type, '')) = 'DELETE' UNION ALL "
+        + " UNION ALL ".join(
+            f"SELECT 'gold:{t}', count(*) FROM {t}"
+            for t in ("dim_recipient", "dim_manufacturer", "dim_nature", "dim_date", "fact_payment")
+        )
+    )
+    return with_star(
+        f", counts AS ({counts}) SELECT measure, rows FROM counts UNION ALL "
+        "SELECT 'superseded', (SELECT rows FROM counts WHERE measure = 'silver_in') - "
+        "(SELECT rows FROM counts WHERE measure = 'silver_out') - (SELECT rows FROM counts WHERE measure = 'deleted')"
+    )
+
+
+ROW_RECONCILIATION_SQL = _reconciliation_sql()

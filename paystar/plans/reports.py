@@ -235,3 +235,25 @@ def research_study_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.where(F.col("payment_category") == "RESEARCH").select(
         "payment_id", *[F.col("_study")[c].alias(c) for c in STUDY_COLUMNS]
     )
+
+
+def recipient_specialty_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of each recipient's specialty along its dated Silver payments."""
+    from paystar.operators.history import attribute_history
+
+    dated = silver(spark, source_dir).where(F.col("payment_date").isNotNull())
+    hist = attribute_history(
+        dated.select("recipient_key", "recipient_specialty", "payment_date", "payment_id"),
+        key="recipient_key",
+        attribute="recipient_specialty",
+        order=["payment_date", "payment_id"],
+        date="payment_date",
+    )
+    return hist.select(
+        "recipient_key",
+        "version",
+        F.col("recipient_specialty").alias("specialty"),
+        "valid_from",
+        "valid_to",
+        "is_current",
+    )

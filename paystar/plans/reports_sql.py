@@ -75,3 +75,13 @@ RESTATEMENT_HISTORY_SQL = (
     "list_sort(arg_max(types, ingest_timestamp)) AS last_change_types "
     "FROM per_load GROUP BY record_id HAVING count(*) >= 2"
 )
+
+RECIPIENT_SPECIALTY_HISTORY_SQL = with_silver(
+    "SELECT recipient_key, CAST(row_number() OVER w AS INTEGER) AS version, recipient_specialty AS specialty, "
+    "payment_date AS valid_from, CAST(lead(payment_date) OVER w - INTERVAL 1 DAY AS DATE) AS valid_to, "
+    "lead(payment_date) OVER w IS NULL AS is_current FROM ("
+    "SELECT *, lag(recipient_specialty) OVER v AS prev, row_number() OVER v AS pos FROM silver "
+    "WHERE payment_date IS NOT NULL WINDOW v AS (PARTITION BY recipient_key ORDER BY payment_date, payment_id)) "
+    "WHERE pos = 1 OR recipient_specialty IS DISTINCT FROM prev "
+    "WINDOW w AS (PARTITION BY recipient_key ORDER BY payment_date, payment_id)"
+)

@@ -32,6 +32,7 @@ class Commit:
     folders: tuple[str, ...]
     schema: T.StructType
     partition_by: tuple[str, ...]
+    info: tuple[tuple[str, str], ...] = ()
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,6 +50,11 @@ def _join(*parts: str) -> str:
     return "/".join(s.rstrip("/") for s in parts)
 
 
+def _folder(path: str, folder: str) -> str:
+    """Data folders are relative to the table, or absolute when published from elsewhere."""
+    return folder if (":" in folder or folder.startswith("/")) else _join(path, folder)
+
+
 def latest_commit(spark: SparkSession, path: str) -> Commit | None:
     fs, p = _fs(spark, _join(path, COMMITS))
     if not fs.exists(p):
@@ -73,6 +79,7 @@ def latest_commit(spark: SparkSession, path: str) -> Commit | None:
         folders=tuple(doc["folders"]),
         schema=T.StructType.fromJson(doc["schema"]),
         partition_by=tuple(doc["partition_by"]),
+        info=tuple(sorted((doc.get("info") or {}).items())),
     )
 
 
@@ -82,6 +89,7 @@ def _write_commit(spark: SparkSession, path: str, commit: Commit) -> None:
         "folders": list(commit.folders),
         "schema": commit.schema.jsonValue(),
         "partition_by": list(commit.partition_by),
+        "info": dict(commit.info),
     }
     out = fs.create(f, False)  # exclusive: fails if another writer published this number
     try:
@@ -101,6 +109,7 @@ def write_table(
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
     merge_schema: bool = False,
+    info: dict[str, str] | None = None,
 ) -> Commit:
     """Write ``df`` as a new data folder and publish it.
 
@@ -130,11 +139,24 @@ def write_table(
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(_join(path, folder))
-    commit = Commit((prev.number + 1) if prev else 1, folders + (folder,), schema, parts)
+    commit = Commit((prev.number + 1) if prev else 1, folders + (folder,), schema, parts, tuple(sorted((info or {}).items())))
     _write_commit(spark, path, commit)
     return commit
 
 
+def publish_table(spark: SparkSession, staged: str, published: str) -> Commit:
+    """Make the current version of ``staged`` the current version of ``published``
+    without copying data: one new commit naming the staged data folders."""
+    src = latest_commit(spark, staged)
+    if src is None:
+        raise TableNotFoundError(staged)
+    prev = latest_commit(spark, published)
+    folders = tuple(_folder(staged, f) for f in src.folders)
+    commit = Commit((prev.number + 1) if prev else 1, folders, src.schema, src.partition_by, src.info)
+    _write_commit(spark, published, commit)
+    return commit
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a table; a missing location raises ``TableNotFoundError``
     and any other failure (a corrupt file, a non-table) propagates."""
@@ -143,7 +165,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     commit = latest_commit(spark, path)
     if commit is None:
         return spark.read.parquet(path)
-    paths = [_join(path, f) for f in commit.folders]
+    paths = [_folder(path, f) for f in commit.folders]
     reader = spark.read.schema(commit.schema)
     if commit.partition_by:
         # Each data folder is its own partition root.
@@ -175,7 +197,7 @@ def compact_table(spark: SparkSession, path: str) -> Commit:
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Parquet data files of the current version (for layout checks)."""
     commit = latest_commit(spark, path)
-    folders = [_join(path, f) for f in commit.folders] if commit else [path]
+    folders = [_folder(path, f) for f in commit.folders] if commit else [path]
     out: list[str] = []
     for folder in folders:
         fs, p = _fs(spark, folder)

@@ -29,6 +29,7 @@ CASES = [
     ("peer_filter", reports.peer_filter, reports_sql.PEER_FILTER_SQL),
     ("bronze_duplicate_ids", reports.bronze_duplicate_ids, reports_sql.BRONZE_DUPLICATE_IDS_SQL),
     ("restatement_history", reports.restatement_history, reports_sql.RESTATEMENT_HISTORY_SQL),
+    ("recipient_specialty_history", reports.recipient_specialty_history, reports_sql.RECIPIENT_SPECIALTY_HISTORY_SQL),
     ("research_study_satellite", reports.research_study_satellite, silver_sql.RESEARCH_STUDY_SATELLITE_SQL),
 ]
 
