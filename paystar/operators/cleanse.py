@@ -97,22 +97,27 @@ def version_order(df: DataFrame, key: str = "payment_id") -> list[Column]:
     orderable = [
         f.name
         for f in df.schema.fields
-        if f.name not in skip and f.dataType.typeName() not in ("map", "array", "struct", "binary")
+        if f.name not in skip
+        and not f.name.startswith("_v_")
+        and f.dataType.typeName() not in ("map", "array", "struct", "binary")
     ]
     return leading + [F.col("_is_deletion").desc()] + [F.col(c).asc_nulls_first() for c in orderable]
 
 
-def latest_version(df: DataFrame, key: str = "payment_id", keep_deletions: bool = False) -> DataFrame:
+def latest_version(
+    df: DataFrame, key: str = "payment_id", keep_deletions: bool = False, then_by: Sequence[Column] = ()
+) -> DataFrame:
     """One current version per ``key``; the payment is dropped when that version is a deletion.
 
     An older non-deleted version never replaces a newer deletion. NULL keys form one
     group. ``row_number() == 1`` lets Spark insert a per-partition group limit before
     the shuffle, so only one row per key and map task crosses the network, however hot
     the key. With ``keep_deletions`` the winning tombstones are returned too, flagged
-    by ``_is_deletion`` (used by incremental merges).
+    by ``_is_deletion`` (used by incremental merges). ``then_by`` orders versions
+    that are equal in every column; helper columns named ``_v_*`` are not compared.
     """
     flagged = df.withColumn("_is_deletion", is_deletion())
-    w = Window.partitionBy(key).orderBy(*version_order(flagged, key))
+    w = Window.partitionBy(key).orderBy(*version_order(flagged, key), *then_by)
     ranked = flagged.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1)
     if keep_deletions:
         return ranked.drop("_version_rank")

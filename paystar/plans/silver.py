@@ -34,17 +34,21 @@ def conformed_payments(
     return union_frames(frames)
 
 
-def build_silver(conformed: DataFrame) -> DataFrame:
-    """Clean, type, key and reduce the conformed payments to one current row per payment."""
+def prepare(conformed: DataFrame) -> DataFrame:
+    """Clean, type and key conformed rows (row by row; safe on a stream)."""
     return (
         conformed.transform(cleanse.clean_strings)
         .transform(cleanse.cast_types)
         .transform(cleanse.add_recipient_key)
         .transform(cleanse.add_manufacturer_norm)
-        .transform(cleanse.latest_version)
     )
 
 
+def build_silver(conformed: DataFrame) -> DataFrame:
+    """Clean, type, key and reduce the conformed payments to one current row per payment."""
+    return cleanse.latest_version(prepare(conformed))
+
+
 def silver_from_tables(general: DataFrame | None, research: DataFrame | None, mapping=LANDED_COLUMNS) -> DataFrame:
     return build_silver(conformed_payments(general, research, mapping))
 
