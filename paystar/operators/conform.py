@@ -103,6 +103,18 @@ EXTRACT_COLUMNS: dict[str, str] = {
     "_ingest_run_id": "_ingest_run_id",
 }
 
+# Landed table column -> source header name, for every column of the published extracts
+# (general and research). Quality expectations are declared against the landed names.
+LANDED_TO_SOURCE: dict[str, str] = {
+    **{LANDED_COLUMNS[k]: EXTRACT_COLUMNS[k] for k in LANDED_COLUMNS if not k.startswith("_")},
+    "contextual_information": "Contextual_Information",
+    "program_year": "Program_Year",
+    "payment_publication_date": "Payment_Publication_Date",
+    "name_of_study": "Name_of_Study",
+    "clinical_trial_id": "ClinicalTrials_Gov_Identifier",
+    "expenditure_category": "Expenditure_Category1",
+}
+
 GENERAL_LITERALS: dict[str, str] = {"payment_category": "GENERAL"}
 RESEARCH_LITERALS: dict[str, str] = {
     "payment_category": "RESEARCH",
@@ -111,13 +123,15 @@ RESEARCH_LITERALS: dict[str, str] = {
 }
 
 
-def resolve_column(df: DataFrame, name: str) -> str:
-    """The frame's column whose name equals ``name`` ignoring case."""
+def resolve_column(df: DataFrame, name: str, aliases: Mapping[str, str] | None = None) -> str:
+    """The frame's column whose name equals ``name`` ignoring case, else that of its alias."""
     lowered = {c.lower(): c for c in df.columns}
-    try:
+    if name.lower() in lowered:
         return lowered[name.lower()]
-    except KeyError:
-        raise ValueError(f"column {name!r} not found among {df.columns}") from None
+    alias = {k.lower(): v for k, v in (aliases or {}).items()}.get(name.lower())
+    if alias is not None and alias.lower() in lowered:
+        return lowered[alias.lower()]
+    raise ValueError(f"column {name!r} not found among {df.columns}")
 
 
 def conform(

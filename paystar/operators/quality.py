@@ -10,7 +10,7 @@ expectation, ready to append to the quality log.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,10 +101,10 @@ def _text_or_number(c: Column, dtype: T.DataType) -> Column:
     return c.try_cast("double") if isinstance(dtype, T.StringType) else c
 
 
-def _observed_expr(df: DataFrame, e: Expectation) -> Column:
+def _observed_expr(df: DataFrame, e: Expectation, aliases: Mapping[str, str] | None = None) -> Column:
     if e.check_type == "row_count_min":
         return F.count(F.lit(1))
-    cols = [resolve_column(df, c) for c in e.columns or ()]
+    cols = [resolve_column(df, c, aliases) for c in e.columns or ()]
     if e.check_type == "not_null":
         any_null = F.lit(False)
         for c in cols:
@@ -149,16 +149,21 @@ def _meta(e: Expectation, observed: Column) -> Column:
     )
 
 
-def observed_counts(df: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
-    """One row per expectation with its observed count (a union of tiny aggregates)."""
+def observed_counts(
+    df: DataFrame, expectations: Sequence[Expectation], aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One row per expectation with its observed count (a union of tiny aggregates).
+
+    Declared column names match the table's regardless of case, or through ``aliases``.
+    """
     single = [e for e in expectations if e.check_type != "unique"]
     unique = [e for e in expectations if e.check_type == "unique"]
     parts: list[DataFrame] = []
     if single:
-        agg = df.agg(*[_observed_expr(df, e).alias(f"_c{i}") for i, e in enumerate(single)])
+        agg = df.agg(*[_observed_expr(df, e, aliases).alias(f"_c{i}") for i, e in enumerate(single)])
         parts.append(agg.select(F.inline(F.array(*[_meta(e, F.col(f"_c{i}")) for i, e in enumerate(single)]))))
     for e in unique:
-        keys = [resolve_column(df, c) for c in e.columns or ()]
+        keys = [resolve_column(df, c, aliases) for c in e.columns or ()]
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         surplus = per_key.agg(F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).alias("_surplus"))
         parts.append(surplus.select(F.inline(F.array(_meta(e, F.col("_surplus"))))))
@@ -175,6 +180,7 @@ def run_suite(
     run_id: str,
     pipeline: str,
     checked_at: dt.datetime,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Result rows of a suite in ``check_no`` order; all share ``checked_at``.
 
@@ -186,7 +192,7 @@ def run_suite(
         e.validate()
     if not expectations:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    counts = observed_counts(df, expectations)
+    counts = observed_counts(df, expectations, aliases)
     passed = F.when(
         F.col("check_type") == "row_count_min", F.coalesce(F.col("observed") >= F.col("min_value"), F.lit(False))
     ).otherwise(F.col("observed") == 0)
