@@ -88,12 +88,14 @@ def is_deletion(change_type: str | Column = "change_type") -> Column:
 def version_order(df: DataFrame, key: str = "payment_id") -> list[Column]:
     """Newest-first ordering of the versions of one key.
 
-    Load time descending, then program year descending (NULL last); among versions tied
-    on both, a deletion first, then the remaining columns ascending so that the choice
-    among differing tied versions is repeatable and independent of input order.
+    Load time descending, then program year (as an integer) descending with NULL last;
+    among versions tied on both, a deletion first, then every remaining column
+    ascending so that the choice among differing tied versions is repeatable and
+    independent of input order and partitioning. Helper columns named ``_v_*`` and
+    nested values are not compared.
     """
-    leading = [F.col("_ingest_timestamp").desc_nulls_last(), F.col("program_year").desc_nulls_last()]
-    skip = {key, "_ingest_timestamp", "program_year", "_is_deletion"}
+    leading = [F.col("_ingest_timestamp").desc_nulls_last(), F.col("_v_year").desc_nulls_last()]
+    skip = {key, "_ingest_timestamp", "_is_deletion"}
     orderable = [
         f.name
         for f in df.schema.fields
@@ -110,18 +112,28 @@ def latest_version(
     """One current version per ``key``; the payment is dropped when that version is a deletion.
 
     An older non-deleted version never replaces a newer deletion. NULL keys form one
-    group. ``row_number() == 1`` lets Spark insert a per-partition group limit before
-    the shuffle, so only one row per key and map task crosses the network, however hot
-    the key. With ``keep_deletions`` the winning tombstones are returned too, flagged
-    by ``_is_deletion`` (used by incremental merges). ``then_by`` orders versions
-    that are equal in every column; helper columns named ``_v_*`` are not compared.
+    group. Works on raw conformed rows (program year still text) as well as typed ones,
+    so it can run before any cleaning: only the year is parsed for the ordering.
+    ``row_number() == 1`` lets Spark insert a per-partition group limit before the
+    shuffle, so only one row per key and map task crosses the network, however hot the
+    key. With ``keep_deletions`` the winning tombstones are returned too, flagged by
+    ``_is_deletion`` (used by incremental merges). ``then_by`` orders versions that are
+    equal in every compared column.
     """
-    flagged = df.withColumn("_is_deletion", is_deletion())
+    year = df.schema["program_year"].dataType
+    typed_year = parse_int("program_year") if year.typeName() == "string" else F.col("program_year")
+    flagged = df.withColumns({"_is_deletion": is_deletion(), "_v_year": typed_year})
     w = Window.partitionBy(key).orderBy(*version_order(flagged, key), *then_by)
     ranked = flagged.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1)
+    ranked = ranked.drop("_version_rank", "_v_year")
     if keep_deletions:
-        return ranked.drop("_version_rank")
-    return ranked.filter(~F.col("_is_deletion")).drop("_version_rank", "_is_deletion")
+        return ranked
+    return ranked.filter(~F.col("_is_deletion")).drop("_is_deletion")
+
+
+def prepare_payments(df: DataFrame) -> DataFrame:
+    """Clean, type and key conformed payment rows (row by row)."""
+    return df.transform(clean_strings).transform(cast_types).transform(add_recipient_key).transform(add_manufacturer_norm)
 
 
 def peer_filter(

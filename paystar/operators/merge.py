@@ -1,6 +1,6 @@
 """Upserting new versions into a Silver state that remembers deletions.
 
-The state holds the current version of every payment id seen, tombstones included
+The state holds the current version, as loaded, of every payment id seen, tombstones included
 (flagged ``_is_deletion``), so an older version arriving later cannot revive a
 deleted payment. Choosing the newest version is an arg-max under a total order, so
 merging batches in any order and any grouping gives the same state as ranking all
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.operators.cleanse import latest_version
+from paystar.operators.cleanse import latest_version, prepare_payments
 
 KEY = "payment_id"
 
@@ -28,9 +28,9 @@ def _on_key(left: DataFrame, right: DataFrame):
 def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new state, one-row counts of inserted, updated and deleted current payments).
 
-    ``batch`` holds prepared rows (cleaned, typed, keyed); ``state`` holds the same
-    columns plus ``_is_deletion``. Among identical versions the state's copy wins, so
-    a repeated batch counts no updates.
+    ``batch`` holds conformed rows as loaded (the ordering parses the year itself);
+    ``state`` holds the same columns plus ``_is_deletion``. Among identical versions the
+    state's copy wins, so a repeated batch counts no updates.
     """
     columns = [c for c in state.columns if c != "_is_deletion"]
     fresh = latest_version(batch.select(*columns), keep_deletions=True)
@@ -58,5 +58,5 @@ def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
 
 
 def current_rows(state: DataFrame) -> DataFrame:
-    """Silver rows of a state: live payments only."""
-    return state.where(~F.col("_is_deletion")).drop("_is_deletion")
+    """Silver rows of a state: live payments only, cleaned, typed and keyed."""
+    return prepare_payments(state.where(~F.col("_is_deletion")).drop("_is_deletion"))

@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 from paystar.functions.keys import hash_key
 from paystar.operators import dimensional as dims
 from paystar.plans.silver import silver
+from paystar.sources.scratch import materialize
+
+
+def silver_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver written once to scratch Parquet, for jobs that read it several times."""
+    return materialize(silver(spark, source_dir), "silver")
 
 MONEY = "decimal(28,2)"
 
@@ -75,7 +81,7 @@ def high_scrutiny_spend(fact: DataFrame, dim_manufacturer: DataFrame, dim_nature
 
 def high_scrutiny_spend_by_manufacturer(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much high-scrutiny spend each manufacturer reported per program year."""
-    s = silver(spark, source_dir)
+    s = silver_once(spark, source_dir)
     return high_scrutiny_spend(dims.fact_payment(s), dims.dim_manufacturer(s), dims.dim_nature(s))
 
 
@@ -99,7 +105,7 @@ def orphan_keys(fact: DataFrame, dimensions: dict[str, tuple[str, DataFrame]]) -
 
 def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Referential integrity of the star: fact rows whose foreign key has no dimension row."""
-    s = silver(spark, source_dir)
+    s = silver_once(spark, source_dir)
     return orphan_keys(
         dims.fact_payment(s),
         {
@@ -113,7 +119,7 @@ def fact_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def spend_by_nature_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments and spend per calendar month and nature, through the date and nature dimensions."""
-    s = silver(spark, source_dir)
+    s = silver_once(spark, source_dir)
     per_key = dims.fact_payment(s).groupBy("date_sk", "nature_sk").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount_usd").alias("amount")
     )
@@ -129,7 +135,7 @@ def spend_by_nature_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def month_end_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per manufacturer, the share of spend paid on the last day of a month."""
-    s = silver(spark, source_dir)
+    s = silver_once(spark, source_dir)
     per_key = dims.fact_payment(s).groupBy("manufacturer_sk", "date_sk").agg(F.sum("amount_usd").alias("amount"))
     joined = per_key.join(dims.dim_date(s).select("date_sk", "is_month_end"), "date_sk", "left").join(
         dims.dim_manufacturer(s).select("manufacturer_sk", "manufacturer_key"), "manufacturer_sk", "left"

@@ -124,9 +124,10 @@ GOLD_STAR_BUILD_SQL = with_star(
 
 
 def _reconciliation_sql() -> str:
-    from paystar.plans.silver_sql import _KEYED_COLUMNS, _PREPARED_SQL, UNION_SOURCES_SQL, _latest
+    from paystar.operators.conform import PAYMENT_COLUMNS
+    from paystar.plans.silver_sql import UNION_SOURCES_SQL, _latest
 
-    ranked = _latest(_PREPARED_SQL, _KEYED_COLUMNS, keep_deletions=True)
+    ranked = _latest(UNION_SOURCES_SQL, list(PAYMENT_COLUMNS), keep_deletions=True)
     counts = (
         "SELECT 'source:general_payments' AS measure, count(*) AS rows FROM general_payments UNION ALL "
         "SELECT 'source:research_payments', count(*) FROM research_payments UNION ALL "

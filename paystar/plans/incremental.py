@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from paystar.operators.cleanse import latest_version
 from paystar.operators.merge import current_rows, merge_versions
-from paystar.plans.silver import conformed_payments, prepare
+from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
 from paystar.sources.scratch import fresh_dir
@@ -17,13 +17,13 @@ from paystar.sources.scratch import fresh_dir
 CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def initial_state(prepared: DataFrame) -> DataFrame:
-    """The Silver state of a full build: current versions, tombstones included."""
-    return latest_version(prepared, keep_deletions=True)
+def initial_state(conformed: DataFrame) -> DataFrame:
+    """The Silver state of a full build: current versions as loaded, tombstones included."""
+    return latest_version(conformed, keep_deletions=True)
 
 
 def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame) -> dict:
-    """Merge prepared ``batch`` rows into the state table at ``state_path`` and publish the
+    """Merge conformed ``batch`` rows into the state table at ``state_path`` and publish the
     new version (partitioned by program year). Returns inserted/updated/deleted counts."""
     state = tables.read_table(spark, state_path)
     new_state, stats = merge_versions(state, batch)
@@ -38,7 +38,7 @@ def silver_incremental_merge(
     """Silver built from loads before ``cutoff``, then the later loads merged in as an upsert."""
     state_path = state_path or fresh_dir(spark, "silver-state")
     general, research = read_payments(spark, source_dir)
-    prepared = prepare(conformed_payments(general, research))
+    prepared = conformed_payments(general, research)
     c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     tables.write_table(initial_state(prepared.where(F.col("_ingest_timestamp") < c)), state_path, partition_by=["program_year"])
     upsert_silver(spark, state_path, prepared.where(~(F.col("_ingest_timestamp") < c)))

@@ -15,7 +15,7 @@ from paystar.operators import cleanse
 from paystar.operators.conform import conform_general as conform_general_rows
 from paystar.operators.conform import conform_research as conform_research_rows
 from paystar.operators.conform import union_sources as union_frames
-from paystar.plans.silver import build_silver, silver
+from paystar.plans.silver import silver
 from paystar.sources.catalog import PEER_MANUFACTURERS, read_payments, read_table
 
 MONEY = "decimal(28,2)"
@@ -225,13 +225,13 @@ STUDY_COLUMNS = ("name_of_study", "clinical_trial_id", "expenditure_category")
 def research_study_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Study attributes of each current research payment, from its winning version.
 
-    The attributes travel through the Silver build as one struct column, which the
-    version ordering ignores, so the winner is the one Silver keeps.
+    The attributes travel through the version ranking as one struct column, which the
+    ordering ignores, so the winner is the one Silver keeps.
     """
     general, research = read_payments(spark, source_dir)
     study = F.struct(*[F.col(c) for c in STUDY_COLUMNS]).alias("_study")
     conformed = union_frames([conform_general_rows(general), conform_research_rows(research, carry=[study])])
-    current = build_silver(conformed)
+    current = cleanse.latest_version(conformed)
     return current.where(F.col("payment_category") == "RESEARCH").select(
         "payment_id", *[F.col("_study")[c].alias(c) for c in STUDY_COLUMNS]
     )

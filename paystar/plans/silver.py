@@ -1,8 +1,9 @@
 """Silver: one typed, cleaned row per current payment, and each step on its own.
 
-The build chains conform -> union -> clean_strings -> cast_types -> recipient_key ->
-company_name_norm -> latest_version. It has exactly one shuffle (the version ranking
-on ``payment_id``), trimmed before the exchange by a per-partition group limit.
+The build chains conform -> union -> latest_version -> clean_strings -> cast_types ->
+recipient_key -> company_name_norm. It has exactly one shuffle (the version ranking
+on ``payment_id``), trimmed before the exchange by a per-partition group limit; the
+text cleaning and parsing run after it, on the surviving versions only.
 """
 
 from __future__ import annotations
@@ -35,18 +36,18 @@ def conformed_payments(
 
 
 def prepare(conformed: DataFrame) -> DataFrame:
-    """Clean, type and key conformed rows (row by row; safe on a stream)."""
-    return (
-        conformed.transform(cleanse.clean_strings)
-        .transform(cleanse.cast_types)
-        .transform(cleanse.add_recipient_key)
-        .transform(cleanse.add_manufacturer_norm)
-    )
+    """Clean, type and key conformed rows (row by row)."""
+    return cleanse.prepare_payments(conformed)
 
 
 def build_silver(conformed: DataFrame) -> DataFrame:
-    """Clean, type, key and reduce the conformed payments to one current row per payment."""
-    return cleanse.latest_version(prepare(conformed))
+    """Reduce the conformed payments to one current version per payment, then clean,
+    type and key the survivors.
+
+    The version ranking reads the raw rows (only the year is parsed to order them), so
+    the per-row text work runs after the shuffle, in parallel and on survivors only.
+    """
+    return prepare(cleanse.latest_version(conformed))
 
 
 def silver_from_tables(general: DataFrame | None, research: DataFrame | None, mapping=LANDED_COLUMNS) -> DataFrame:
@@ -119,9 +120,8 @@ def company_name_norm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version per payment id over the raw conformed rows (year typed)."""
-    rows = union_sources(spark, source_dir).withColumn("program_year", parse_int("program_year"))
-    current = cleanse.latest_version(rows)
-    return current.select(
+    current = cleanse.latest_version(union_sources(spark, source_dir))
+    return current.withColumn("program_year", parse_int("program_year")).select(
         "payment_id",
         "payment_category",
         "change_type",

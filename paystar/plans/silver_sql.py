@@ -95,53 +95,53 @@ _TYPED = {
 }
 _KEYED_COLUMNS = list(PAYMENT_COLUMNS) + ["recipient_key", "manufacturer_name_norm"]
 
-# The typed, cleaned and keyed payment set, before version selection.
-_PREPARED_SQL = (
-    "SELECT "
-    + ", ".join(
-        f"{_TYPED.get(c) or _CLEAN.get(c) or c} AS {c}" for c in PAYMENT_COLUMNS
+
+def _prepared(from_sql: str) -> str:
+    """Cleaned, typed and keyed payment rows of a conformed frame."""
+    return (
+        "SELECT "
+        + ", ".join(f"{_TYPED.get(c) or _CLEAN.get(c) or c} AS {c}" for c in PAYMENT_COLUMNS)
+        + f", {_RECIPIENT_KEY} AS recipient_key, {_norm(_CLEAN['manufacturer_name'])} AS manufacturer_name_norm"
+        + f" FROM ({from_sql})"
     )
-    + f", {_RECIPIENT_KEY} AS recipient_key, {_norm(_CLEAN['manufacturer_name'])} AS manufacturer_name_norm"
-    + f" FROM ({UNION_SOURCES_SQL})"
-)
 
 
 def _latest(frame_sql: str, columns: list[str], keep_deletions: bool = False, carried: tuple[str, ...] = ()) -> str:
-    skip = {"payment_id", "_ingest_timestamp", "program_year"}
+    """Current version per payment id of raw conformed rows (year parsed only to order them)."""
+    skip = {"payment_id", "_ingest_timestamp"}
     tiebreak = ", ".join(f"{c} ASC NULLS FIRST" for c in columns if c not in skip)
-    columns = list(columns) + list(carried)
     deletion = "upper(coalesce(change_type, '')) = 'DELETE'"
     ranked = (
         f"SELECT *, {deletion} AS _is_deletion, row_number() OVER (PARTITION BY payment_id ORDER BY "
-        f"_ingest_timestamp DESC NULLS LAST, program_year DESC NULLS LAST, {deletion} DESC, {tiebreak}) AS _rn "
+        f"_ingest_timestamp DESC NULLS LAST, {_int('program_year')} DESC NULLS LAST, {deletion} DESC, {tiebreak}) AS _rn "
         f"FROM ({frame_sql})"
     )
     where = "_rn = 1" if keep_deletions else "_rn = 1 AND NOT _is_deletion"
-    return f"SELECT {', '.join(columns)} FROM ({ranked}) WHERE {where}"
+    return f"SELECT {', '.join(list(columns) + list(carried))} FROM ({ranked}) WHERE {where}"
 
 
 LATEST_VERSION_SQL = (
-    "SELECT payment_id, payment_category, change_type, _ingest_timestamp, _ingest_run_id, program_year, amount_usd FROM ("
-    + _latest(
-        f"SELECT * REPLACE ({_int('program_year')} AS program_year) FROM ({UNION_SOURCES_SQL})",
-        list(PAYMENT_COLUMNS),
-    )
+    "SELECT payment_id, payment_category, change_type, _ingest_timestamp, _ingest_run_id, "
+    f"{_int('program_year')} AS program_year, amount_usd FROM ("
+    + _latest(UNION_SOURCES_SQL, list(PAYMENT_COLUMNS))
     + ")"
 )
 
-SILVER_PAYMENTS_SQL = _latest(_PREPARED_SQL, _KEYED_COLUMNS)
+SILVER_PAYMENTS_SQL = _prepared(_latest(UNION_SOURCES_SQL, list(PAYMENT_COLUMNS)))
 
 _STUDY = ("name_of_study", "clinical_trial_id", "expenditure_category")
+_GENERAL_WITH_STUDY = CONFORM_GENERAL_SQL.replace(
+    " FROM general_payments", ", " + ", ".join(f"NULL AS {c}" for c in _STUDY) + " FROM general_payments"
+)
+_RESEARCH_WITH_STUDY = CONFORM_RESEARCH_SQL.replace(
+    " FROM research_payments", ", " + ", ".join(_STUDY) + " FROM research_payments"
+)
 
-RESEARCH_STUDY_SATELLITE_SQL = "SELECT payment_id, " + ", ".join(_STUDY) + " FROM (" + _latest(
-    _PREPARED_SQL.replace(
-        f" FROM ({UNION_SOURCES_SQL})",
-        ", " + ", ".join(_STUDY) + f" FROM ({CONFORM_GENERAL_SQL.replace(' FROM general_payments', ', ' + ', '.join('NULL AS ' + c for c in _STUDY) + ' FROM general_payments')}"
-        f" UNION ALL {CONFORM_RESEARCH_SQL.replace(' FROM research_payments', ', ' + ', '.join(_STUDY) + ' FROM research_payments')})",
-    ),
-    _KEYED_COLUMNS,
-    carried=_STUDY,
-) + ") WHERE payment_category = 'RESEARCH'"
+RESEARCH_STUDY_SATELLITE_SQL = (
+    "SELECT payment_id, " + ", ".join(_STUDY) + " FROM ("
+    + _latest(f"{_GENERAL_WITH_STUDY} UNION ALL {_RESEARCH_WITH_STUDY}", list(PAYMENT_COLUMNS), carried=_STUDY)
+    + ") WHERE payment_category = 'RESEARCH'"
+)
 
 
 def with_silver(select_sql: str) -> str:

@@ -16,7 +16,7 @@ from paystar.plans.quality_jobs import CLOCK, RUN_ID, run_gate
 from paystar.plans.silver import conformed_payments, silver
 from paystar.sources import tables
 from paystar.sources.catalog import EXPECTATIONS, read_payments, read_table
-from paystar.sources.scratch import fresh_dir
+from paystar.sources.scratch import fresh_dir, materialize
 
 GOLD_ORDER = ("dim_recipient", "dim_manufacturer", "dim_nature", "dim_date", "fact_payment")
 PARTITIONS = {"fact_payment": ("program_year",)}
@@ -74,24 +74,20 @@ def gold_star_build(spark: SparkSession, source_dir: str, gold_root: str | None
     gold_root = gold_root or fresh_dir(spark, "gold")
     exp = read_table(spark, source_dir, EXPECTATIONS)
     log_path = f"{gold_root}/_quality_log"
-    return build_and_publish_gold(silver(spark, source_dir), gold_root, exp, log_path, RUN_ID, CLOCK)
+    staged_silver = materialize(silver(spark, source_dir), "silver")
+    return build_and_publish_gold(staged_silver, gold_root, exp, log_path, RUN_ID, CLOCK)
 
 
 def reconciliation(general: DataFrame, research: DataFrame) -> DataFrame:
     """Row counts per layer: sources, Silver in/out, deleted, superseded and each Gold table.
 
-    All measures are single-row aggregates stacked in one plan; the Silver shuffle is
-    shared by every branch that needs it.
+    All measures are single-row aggregates stacked in one plan. The ranked versions
+    (tombstones included) are written once, so Silver and every Gold count read them
+    instead of repeating the version ranking.
     """
     conformed = conformed_payments(general, research)
-    prepared = (
-        conformed.transform(cleanse.clean_strings)
-        .transform(cleanse.cast_types)
-        .transform(cleanse.add_recipient_key)
-        .transform(cleanse.add_manufacturer_norm)
-    )
-    ranked = cleanse.latest_version(prepared, keep_deletions=True)
-    current = ranked.where(~F.col("_is_deletion")).drop("_is_deletion")
+    ranked = materialize(cleanse.latest_version(conformed, keep_deletions=True), "silver-state")
+    current = cleanse.prepare_payments(ranked.where(~F.col("_is_deletion")).drop("_is_deletion"))
 
     def measure(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("measure"), "rows")

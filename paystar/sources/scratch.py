@@ -31,3 +31,16 @@ def scratch_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing location under the scratch root."""
     return os.path.join(scratch_root(spark), f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the scratch root and return a reader of it.
+
+    Used where one job reads the same intermediate several times (the star reads Silver
+    once per dimension): every consumer then scans the columns it needs from Parquet
+    instead of recomputing the intermediate, and the lineage is cut, so a lost executor
+    recomputes from the written files rather than from the raw inputs.
+    """
+    location = fresh_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.parquet(location)

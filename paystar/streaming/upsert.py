@@ -1,7 +1,7 @@
 """Maintain Silver from a stream of Bronze rows, one upsert per micro-batch.
 
-Bronze files arriving in the input folders are read with Structured Streaming,
-conformed, cleaned and keyed row by row, and each micro-batch is merged into the
+Bronze files arriving in the input folders are read with Structured Streaming and
+conformed row by row, and each micro-batch is merged into the
 Silver state table with :func:`paystar.operators.merge.merge_versions`. Rows may
 arrive in any order: a late older version changes nothing and a remembered
 tombstone keeps a deleted payment deleted. Progress is checkpointed; every state
@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from paystar.operators.conform import conform_general, conform_research, union_sources
 from paystar.operators.merge import current_rows, merge_versions
-from paystar.plans.silver import prepare
 from paystar.sources import tables
 
 BATCH_KEY = "batch_id"
@@ -40,7 +39,7 @@ def silver_stream_upsert(
     """Process every file available in the two input folders, then return Silver."""
     general = spark.readStream.schema(general_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(general_dir)
     research = spark.readStream.schema(research_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(research_dir)
-    prepared = prepare(union_sources([conform_general(general), conform_research(research)]))
+    prepared = union_sources([conform_general(general), conform_research(research)])
     prepared_schema = prepared.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paystar.operators.conform import PAYMENT_COLUMNS
 from paystar.operators.merge import current_rows, merge_versions
 from paystar.plans import incremental, silver
-from paystar.plans.silver import conformed_payments, prepare
+from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
 from tests.conftest import data_dir
@@ -26,7 +26,7 @@ def test_merge_equals_full_build(spark):
 def test_repeated_batch_is_a_no_op(spark, tmp_path):
     folder = data_dir("sf0.01")
     general, research = read_payments(spark, folder)
-    prepared = prepare(conformed_payments(general, research))
+    prepared = conformed_payments(general, research)
     state_path = str(tmp_path / "state")
     cut = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
     tables.write_table(incremental.initial_state(prepared.where(F.col("_ingest_timestamp") < cut)), state_path)
@@ -48,7 +48,7 @@ def _row(spark, pid, change, ts, amount):
     schema = ", ".join(
         f"{c} {'timestamp_ntz' if c == '_ingest_timestamp' else 'string'}" for c in PAYMENT_COLUMNS
     )
-    return prepare(spark.createDataFrame([tuple(values[c] for c in PAYMENT_COLUMNS)], schema))
+    return spark.createDataFrame([tuple(values[c] for c in PAYMENT_COLUMNS)], schema)
 
 
 def test_late_older_version_does_not_revive_a_deletion(spark):
@@ -60,5 +60,5 @@ def test_late_older_version_does_not_revive_a_deletion(spark):
     assert current_rows(state).count() == 0
     assert stats.first().asDict() == {"inserted": 0, "updated": 0, "deleted": 0}
     state, stats = merge_versions(state, _row(spark, "1", "CHANGED", dt.datetime(2025, 4, 1), "13.00"))
-    assert [r["amount_usd"] for r in current_rows(state).collect()] == [13]
+    assert [float(r["amount_usd"]) for r in current_rows(state).collect()] == [13.0]
     assert stats.first()["inserted"] == 1
