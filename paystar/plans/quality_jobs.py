@@ -26,7 +26,7 @@ from paystar.operators.quality import (
 from paystar.plans.silver import silver
 from paystar.sources import tables
 from paystar.sources.catalog import EXPECTATIONS, read_payments, read_table
-from paystar.sources.scratch import fresh_dir
+from paystar.sources.scratch import fresh_dir, materialize
 
 RUN_ID = "manual-run"
 CLOCK = dt.datetime(2026, 1, 1, 0, 0, 0)
@@ -144,13 +144,15 @@ def bronze_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) ->
 
 
 def silver_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) -> DataFrame:
+    """Suite ``silver`` on Silver, written once so the aggregate and the uniqueness count share it."""
     exp = read_table(spark, source_dir, EXPECTATIONS)
-    return evaluate_suites([("silver", silver(spark, source_dir))], exp, run_id, checked_at)
+    return evaluate_suites([("silver", materialize(silver(spark, source_dir), "silver"))], exp, run_id, checked_at)
 
 
 def gold_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) -> DataFrame:
+    """Suite ``gold_fact`` on the payment fact, written once for the same reason."""
     exp = read_table(spark, source_dir, EXPECTATIONS)
-    fact = dims.fact_payment(silver(spark, source_dir))
+    fact = materialize(dims.fact_payment(silver(spark, source_dir)), "fact")
     return evaluate_suites([("gold_fact", fact)], exp, run_id, checked_at)
 
 
