@@ -107,6 +107,7 @@ def reconciliation(general: DataFrame, research: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = materialize(out, "reconciliation")
     totals = out.groupBy().pivot("measure", ["silver_in", "silver_out", "deleted"]).agg(F.first("rows"))
     superseded = totals.select(
         F.lit("superseded").alias("measure"),
