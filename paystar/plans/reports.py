@@ -257,3 +257,20 @@ def recipient_specialty_history(spark: SparkSession, source_dir: str) -> DataFra
         "valid_to",
         "is_current",
     )
+
+
+def round_amount_spend_by_manufacturer(spark: SparkSession, source_dir: str, unit: int = 100) -> DataFrame:
+    """Per manufacturer: payments and spend, and those paid in whole multiples of ``unit``
+    dollars (a round-number pattern auditors review beside period-end payments)."""
+    amount = F.col("amount_usd")
+    is_round = amount.isNotNull() & (amount != 0) & ((amount % F.lit(unit)) == 0)
+    return (
+        silver(spark, source_dir)
+        .groupBy(F.col("manufacturer_name_norm").alias("manufacturer_key"))
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount_usd").cast(MONEY).alias("total_amount"),
+            F.count_if(is_round).alias("round_payments"),
+            F.coalesce(F.sum(F.when(is_round, amount)).cast(MONEY), _zero()).alias("round_amount"),
+        )
+    )

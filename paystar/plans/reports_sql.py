@@ -85,3 +85,11 @@ RECIPIENT_SPECIALTY_HISTORY_SQL = with_silver(
     "WHERE pos = 1 OR recipient_specialty IS DISTINCT FROM prev "
     "WINDOW w AS (PARTITION BY recipient_key ORDER BY payment_date, payment_id)"
 )
+
+ROUND_AMOUNT_SPEND_SQL = with_silver(
+    "SELECT manufacturer_name_norm AS manufacturer_key, count(*) AS payments, "
+    "CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount, "
+    "count(*) FILTER (WHERE amount_usd <> 0 AND amount_usd % 100 = 0) AS round_payments, "
+    "CAST(coalesce(sum(amount_usd) FILTER (WHERE amount_usd <> 0 AND amount_usd % 100 = 0), 0) AS DECIMAL(28,2)) AS round_amount "
+    "FROM silver GROUP BY manufacturer_name_norm"
+)

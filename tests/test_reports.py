@@ -30,6 +30,7 @@ CASES = [
     ("bronze_duplicate_ids", reports.bronze_duplicate_ids, reports_sql.BRONZE_DUPLICATE_IDS_SQL),
     ("restatement_history", reports.restatement_history, reports_sql.RESTATEMENT_HISTORY_SQL),
     ("recipient_specialty_history", reports.recipient_specialty_history, reports_sql.RECIPIENT_SPECIALTY_HISTORY_SQL),
+    ("round_amount_spend", reports.round_amount_spend_by_manufacturer, reports_sql.ROUND_AMOUNT_SPEND_SQL),
     ("research_study_satellite", reports.research_study_satellite, silver_sql.RESEARCH_STUDY_SATELLITE_SQL),
 ]
 
