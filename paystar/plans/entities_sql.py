@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for entity resolution: transitive closure by a recursive CTE."""
+"""Oracle SQL (DuckDB) for entity resolution: transitive closure by a recursive CTE."""
 
 from __future__ import annotations
 

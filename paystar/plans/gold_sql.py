@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Gold jobs and star reports return."""
+"""Oracle SQL (DuckDB dialect) stating what the Gold jobs and star reports return."""
 
 from __future__ import annotations
 

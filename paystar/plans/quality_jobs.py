@@ -95,14 +95,15 @@ def dq_suite(spark: SparkSession, source_dir: str, run_id: str = RUN_ID, checked
 def append_results(results: DataFrame, log_path: str) -> DataFrame | None:
     """Append results to the quality log; no rows write nothing (and create no table).
 
-    Returns the appended rows read back from their new data folder, so later steps
-    reuse the written evidence instead of recomputing the checks.
+    The results are computed once into scratch Parquet; the emptiness test, the append
+    and the gate summary all read that copy instead of re-running the checks. Returns
+    the appended rows.
     """
-    if results.isEmpty():
+    computed = materialize(results, "quality-results")
+    if computed.isEmpty():
         return None
-    commit = tables.write_table(results, log_path, mode="append", merge_schema=True)
-    spark = results.sparkSession
-    return spark.read.schema(RESULT_SCHEMA).parquet(f"{log_path.rstrip('/')}/{commit.folders[-1]}")
+    tables.write_table(computed, log_path, mode="append", merge_schema=True)
+    return computed
 
 
 def dq_log(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the quality jobs return.
+"""Oracle SQL (DuckDB dialect) stating what the quality jobs return.
 
 The suites are spelled out check by check as declared in the expectations table.
 """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the audit reports return."""
+"""Oracle SQL (DuckDB dialect) stating what the audit reports return."""
 
 from __future__ import annotations
 

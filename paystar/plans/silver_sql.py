@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the Silver jobs return.
+"""Oracle SQL (DuckDB dialect) stating what the Silver jobs return.
 
 Each constant is a complete query over the landed tables registered as views under
 their names; the test suite compares the Spark jobs with them.

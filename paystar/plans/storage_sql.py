@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the table storage jobs: the rows written must read back unchanged."""
+"""Oracle SQL (DuckDB) for the table storage jobs: the rows written must read back unchanged."""
 
 TABLE_OVERWRITE_SQL = "SELECT * FROM general_payments"
 TABLE_COMPACT_SQL = "SELECT * FROM general_payments"

@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_oracle_sql(spark, scale, name, job, sql):
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck(folder), sql)
 

@@ -1,4 +1,4 @@
-"""Silver steps and the Silver build against their reference SQL."""
+"""Silver steps and the Silver build against their oracle SQL."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, scale, name, job, sql):
+def test_matches_oracle_sql(spark, scale, name, job, sql):
     from tests.conftest import data_dir
 
     folder = data_dir(scale)
