@@ -185,3 +185,31 @@ def test_plans_limit_groups_before_the_shuffle_and_fact_adds_no_shuffle(spark):
     assert fact_plan.count("Exchange") == plan.count("Exchange")
     rec_plan = dims.dim_recipient(s)._jdf.queryExecution().executedPlan().toString()
     assert rec_plan.count("WindowGroupLimit") >= 3
+
+
+def _history_brute_force(rows):
+    out, by_key = [], {}
+    for k, spec, d, pid in rows:
+        by_key.setdefault(k, []).append((d, pid, spec))
+    for k, items in by_key.items():
+        items.sort()
+        runs = []
+        for d, pid, spec in items:
+            if not runs or runs[-1][1] != spec:
+                runs.append((d, spec))
+        for i, (d, spec) in enumerate(runs):
+            nxt = runs[i + 1][0] if i + 1 < len(runs) else None
+            out.append((k, i + 1, spec, d, nxt - dt.timedelta(days=1) if nxt else None, nxt is None))
+    return sorted(out, key=str)
+
+
+def test_history_with_one_hot_key_matches_brute_force(spark):
+    from paystar.operators.history import attribute_history
+
+    rnd = random.Random(3)
+    specs = ["A", "B", None]
+    rows = [("HOT", rnd.choice(specs), dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 40)), f"{i:05d}") for i in range(600)]
+    rows += [(f"K{i % 7}", rnd.choice(specs), dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randint(0, 40)), f"x{i:04d}") for i in range(80)]
+    df = spark.createDataFrame(rows, "k string, spec string, d date, pid string").repartition(5)
+    got = attribute_history(df, "k", "spec", ["d", "pid"], "d").collect()
+    assert sorted((tuple(r) for r in got), key=str) == _history_brute_force(rows)
