@@ -1,47 +1,67 @@
 """Upserting new versions into a Silver state that remembers deletions.
 
-The state holds the current version, as loaded, of every payment id seen, tombstones included
-(flagged ``_is_deletion``), so an older version arriving later cannot revive a
-deleted payment. Choosing the newest version is an arg-max under a total order, so
-merging batches in any order and any grouping gives the same state as ranking all
-rows at once, and merging a batch twice changes nothing.
-
-Only payment ids present in the batch are re-ranked: the state rows for those ids
-are found with a semi join and everything else passes through an anti join, so the
-version ranking shuffles the batch and its matches, not the whole state.
+The state holds the current version, as loaded, of every payment id seen,
+tombstones included (flagged ``_is_deletion``), so an older version arriving later
+cannot revive a deleted payment. Choosing the newest version is an arg-max under a
+total order, so merging batches in any order and any grouping gives the same state
+as ranking all rows at once, and merging a batch twice changes nothing.
+
+Only payment ids present in the batch are re-ranked: their state rows are found with
+a semi join, so the ranking shuffles the batch and its matches, not the whole state.
+The state is partitioned by ``_v_part`` (the program year as parsed, or ``none``),
+and an upsert rewrites only the partitions that hold a changed row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystar.functions.parse import parse_int
 from paystar.operators.cleanse import latest_version, prepare_payments
 
 KEY = "payment_id"
+PARTITION = "_v_part"
+
+
+def partition_value() -> Column:
+    """Partition of a state row: its program year as an integer, or ``none``."""
+    return F.coalesce(parse_int("program_year").cast("string"), F.lit("none"))
 
 
 def _on_key(left: DataFrame, right: DataFrame):
     return left[KEY].eqNullSafe(right[KEY])
 
 
-def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new state, one-row counts of inserted, updated and deleted current payments).
+def payment_columns(state: DataFrame) -> list[str]:
+    return [c for c in state.columns if c not in ("_is_deletion", PARTITION)]
+
+
+@dataclass
+class Merge:
+    """The outcome of merging one batch: the new winners of the batch's ids, the state
+    rows they were compared with, and one row of inserted/updated/deleted counts."""
+
+    merged: DataFrame
+    touched: DataFrame
+    stats: DataFrame
 
-    ``batch`` holds conformed rows as loaded (the ordering parses the year itself);
-    ``state`` holds the same columns plus ``_is_deletion``. Among identical versions the
-    state's copy wins, so a repeated batch counts no updates.
+
+def merge_changes(state: DataFrame, batch: DataFrame) -> Merge:
+    """New winners for the ids of ``batch`` (conformed rows as loaded) against ``state``.
+
+    Among identical versions the state's copy wins, so a repeated batch counts no updates.
     """
-    columns = [c for c in state.columns if c != "_is_deletion"]
+    columns = payment_columns(state)
     fresh = latest_version(batch.select(*columns), keep_deletions=True)
     keys = fresh.select(KEY)
     touched = state.join(keys, _on_key(state, keys), "left_semi")
-    untouched = state.join(keys, _on_key(state, keys), "left_anti")
     candidates = touched.select(*columns, F.lit(False).alias("_v_from_batch")).unionByName(
         fresh.select(*columns, F.lit(True).alias("_v_from_batch"))
     )
     merged = latest_version(candidates, keep_deletions=True, then_by=[F.col("_v_from_batch").asc()])
-    new_state = untouched.unionByName(merged.drop("_v_from_batch"))
 
     before = touched.select(F.col(KEY).alias("_k"), (~F.col("_is_deletion")).alias("_was_live"))
     after = merged.select(
@@ -54,9 +74,26 @@ def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
         F.count_if(F.col("_is_live") & was_live & F.col("_changed")).alias("updated"),
         F.count_if(~F.col("_is_live") & was_live).alias("deleted"),
     )
-    return new_state, stats
+    merged = merged.where(F.col("_v_from_batch")).drop("_v_from_batch").withColumn(PARTITION, partition_value())
+    return Merge(merged=merged, touched=touched, stats=stats)
+
+
+def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(whole new state, counts) — the state with the batch's winners in place."""
+    if PARTITION not in state.columns:
+        state = state.withColumn(PARTITION, partition_value())
+    m = merge_changes(state, batch)
+    replaced = m.merged.select(KEY)
+    kept = state.join(replaced, _on_key(state, replaced), "left_anti")
+    return kept.unionByName(m.merged.select(*state.columns)), m.stats
+
+
+def state_of(conformed: DataFrame) -> DataFrame:
+    """The state of a full build: current versions as loaded, tombstones included."""
+    return latest_version(conformed, keep_deletions=True).withColumn(PARTITION, partition_value())
 
 
 def current_rows(state: DataFrame) -> DataFrame:
     """Silver rows of a state: live payments only, cleaned, typed and keyed."""
-    return prepare_payments(state.where(~F.col("_is_deletion")).drop("_is_deletion"))
+    live = state.where(~F.col("_is_deletion")).drop("_is_deletion", PARTITION)
+    return prepare_payments(live)

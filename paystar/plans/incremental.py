@@ -1,4 +1,8 @@
-"""Incremental Silver: apply a new load's versions to the stored Silver state."""
+"""Incremental Silver: apply a new load's versions to the stored Silver state in place.
+
+The state table is partitioned by program year; an upsert rewrites only the
+partitions that gain, lose or change a row and keeps the others by reference.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +11,44 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators.cleanse import latest_version
-from paystar.operators.merge import current_rows, merge_versions
+from paystar.operators.merge import KEY, PARTITION, current_rows, merge_changes, state_of
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
-from paystar.sources.scratch import fresh_dir
+from paystar.sources.scratch import fresh_dir, materialize
 
 CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
 def initial_state(conformed: DataFrame) -> DataFrame:
     """The Silver state of a full build: current versions as loaded, tombstones included."""
-    return latest_version(conformed, keep_deletions=True)
+    return state_of(conformed)
+
+
+def write_state(state: DataFrame, state_path: str, info: dict[str, str] | None = None) -> None:
+    tables.write_table(state, state_path, partition_by=[PARTITION], info=info)
+
 
+def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame, info: dict[str, str] | None = None) -> dict:
+    """Merge conformed ``batch`` rows into the state at ``state_path``; returns the counts.
 
-def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame) -> dict:
-    """Merge conformed ``batch`` rows into the state table at ``state_path`` and publish the
-    new version (partitioned by program year). Returns inserted/updated/deleted counts."""
+    The batch's winners are computed once (written to scratch); the partitions holding
+    a replaced or new row are rewritten from the old partition minus the batch's ids
+    plus the winners, and every other partition is kept as it is.
+    """
     state = tables.read_table(spark, state_path)
-    new_state, stats = merge_versions(state, batch)
-    counts = stats.first().asDict()
-    tables.write_table(new_state, state_path, partition_by=["program_year"])
+    m = merge_changes(state, batch)
+    merged = materialize(m.merged.select(*state.columns), "merge-winners")
+    counts = m.stats.first().asDict()
+    touched_parts = m.touched.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
+    parts = sorted(r[0] for r in touched_parts.collect())
+    if parts:
+        ids = merged.select(KEY)
+        old = state.where(F.col(PARTITION).isin(parts))
+        kept = old.join(ids, old[KEY].eqNullSafe(ids[KEY]), "left_anti")
+        tables.replace_partitions(kept.unionByName(merged), state_path, PARTITION, parts)
+    if info:
+        tables.with_info(spark, state_path, info)
     return counts
 
 
@@ -38,8 +58,8 @@ def silver_incremental_merge(
     """Silver built from loads before ``cutoff``, then the later loads merged in as an upsert."""
     state_path = state_path or fresh_dir(spark, "silver-state")
     general, research = read_payments(spark, source_dir)
-    prepared = conformed_payments(general, research)
+    conformed = conformed_payments(general, research)
     c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    tables.write_table(initial_state(prepared.where(F.col("_ingest_timestamp") < c)), state_path, partition_by=["program_year"])
-    upsert_silver(spark, state_path, prepared.where(~(F.col("_ingest_timestamp") < c)))
+    write_state(initial_state(conformed.where(F.col("_ingest_timestamp") < c)), state_path)
+    upsert_silver(spark, state_path, conformed.where(~(F.col("_ingest_timestamp") < c)))
     return current_rows(tables.read_table(spark, state_path))

@@ -12,6 +12,7 @@ publish the same commit number. A plain Parquet folder without commits reads as
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -157,6 +158,62 @@ def publish_table(spark: SparkSession, staged: str, published: str) -> Commit:
     return commit
 
 
+_SAFE_PARTITION = re.compile(r"^[A-Za-z0-9_.-]+$")
+
+
+def _partition_entries(spark: SparkSession, path: str, commit: Commit) -> list[str]:
+    """Current data folders broken down to one entry per partition directory."""
+    out = []
+    for f in commit.folders:
+        if "/" in f and not (":" in f or f.startswith("/")):
+            out.append(f)
+            continue
+        fs, p = _fs(spark, _folder(path, f))
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if st.isDirectory() and "=" in name:
+                out.append(f"{f}/{name}")
+    return out
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence[str]) -> Commit:
+    """Replace only the partitions ``column=value`` for ``values`` with the rows of ``df``
+    (which must hold rows of those partitions only); every other partition is kept by
+    reference, so the cost is that of the changed partitions, not of the table.
+
+    The table must be partitioned by ``column`` alone, with values that are plain
+    directory names (letters, digits, ``_.-``).
+    """
+    spark = df.sparkSession
+    prev = latest_commit(spark, path)
+    if prev is None or prev.partition_by != (column,):
+        raise ValueError(f"{path} is not a table partitioned by {column!r}")
+    bad = [v for v in values if not _SAFE_PARTITION.match(str(v))]
+    if bad:
+        raise ValueError(f"partition values need escaping: {bad}")
+    replaced = {f"{column}={v}" for v in values}
+    kept = [e for e in _partition_entries(spark, path, prev) if e.split("/")[-1] not in replaced]
+    folder = f"data-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(_join(path, folder))
+    fs, p = _fs(spark, _join(path, folder))
+    written = [f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
+    info = dict(prev.info)
+    commit = Commit(prev.number + 1, tuple(kept + written), prev.schema, prev.partition_by, tuple(sorted(info.items())))
+    _write_commit(spark, path, commit)
+    return commit
+
+
+def with_info(spark: SparkSession, path: str, info: dict[str, str]) -> Commit:
+    """Publish the current version again with extra commit information (no data written)."""
+    prev = latest_commit(spark, path)
+    if prev is None:
+        raise TableNotFoundError(path)
+    merged = {**dict(prev.info), **info}
+    commit = Commit(prev.number + 1, prev.folders, prev.schema, prev.partition_by, tuple(sorted(merged.items())))
+    _write_commit(spark, path, commit)
+    return commit
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current version of a table; a missing location raises ``TableNotFoundError``
     and any other failure (a corrupt file, a non-table) propagates."""
@@ -165,16 +222,23 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     commit = latest_commit(spark, path)
     if commit is None:
         return spark.read.parquet(path)
-    paths = [_folder(path, f) for f in commit.folders]
     reader = spark.read.schema(commit.schema)
     if commit.partition_by:
-        # Each data folder is its own partition root.
-        frames = [reader.option("basePath", p).parquet(p) for p in paths]
+        # Entries are whole data folders or single partition directories of one; rows are
+        # read with their data folder as the partition root.
+        roots: dict[str, list[str]] = {}
+        for f in commit.folders:
+            partition_dir = "/" in f and not (":" in f or f.startswith("/"))
+            base = f.split("/")[0] if partition_dir else f
+            roots.setdefault(_folder(path, base), []).append(_folder(path, f))
+        frames = [reader.option("basePath", base).parquet(*parts) for base, parts in roots.items()]
+        if not frames:
+            return spark.createDataFrame([], commit.schema)
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
     else:
-        out = reader.parquet(*paths)
+        out = reader.parquet(*[_folder(path, f) for f in commit.folders])
     return out.select(*commit.schema.fieldNames())
 
 

@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from paystar.operators.conform import conform_general, conform_research, union_sources
-from paystar.operators.merge import current_rows, merge_versions
+from paystar.operators.merge import current_rows, state_of
+from paystar.plans.incremental import upsert_silver, write_state
 from paystar.sources import tables
 
 BATCH_KEY = "batch_id"
 
 
-def _empty_state(spark: SparkSession, prepared_schema: T.StructType) -> DataFrame:
-    schema = T.StructType(list(prepared_schema.fields) + [T.StructField("_is_deletion", T.BooleanType())])
-    return spark.createDataFrame([], schema)
-
-
 def silver_stream_upsert(
     spark: SparkSession,
     general_dir: str,
@@ -40,15 +36,15 @@ def silver_stream_upsert(
     general = spark.readStream.schema(general_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(general_dir)
     research = spark.readStream.schema(research_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(research_dir)
     prepared = union_sources([conform_general(general), conform_research(research)])
-    prepared_schema = prepared.schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = tables.latest_commit(spark, state_path)
         if last is not None and int(dict(last.info).get(BATCH_KEY, -1)) >= batch_id:
             return
-        state = tables.read_table(spark, state_path) if last is not None else _empty_state(spark, prepared_schema)
-        new_state, _ = merge_versions(state, batch)
-        tables.write_table(new_state, state_path, partition_by=["program_year"], info={BATCH_KEY: str(batch_id)})
+        if last is None:
+            write_state(state_of(batch), state_path, info={BATCH_KEY: str(batch_id)})
+        else:
+            upsert_silver(spark, state_path, batch, info={BATCH_KEY: str(batch_id)})
 
     query = (
         prepared.writeStream.foreachBatch(apply)

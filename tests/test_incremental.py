@@ -29,7 +29,7 @@ def test_repeated_batch_is_a_no_op(spark, tmp_path):
     prepared = conformed_payments(general, research)
     state_path = str(tmp_path / "state")
     cut = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
-    tables.write_table(incremental.initial_state(prepared.where(F.col("_ingest_timestamp") < cut)), state_path)
+    incremental.write_state(incremental.initial_state(prepared.where(F.col("_ingest_timestamp") < cut)), state_path)
     batch = prepared.where(F.col("_ingest_timestamp") >= cut)
     first = incremental.upsert_silver(spark, state_path, batch)
     after_first = spark_rows(tables.read_table(spark, state_path))
@@ -62,3 +62,25 @@ def test_late_older_version_does_not_revive_a_deletion(spark):
     state, stats = merge_versions(state, _row(spark, "1", "CHANGED", dt.datetime(2025, 4, 1), "13.00"))
     assert [float(r["amount_usd"]) for r in current_rows(state).collect()] == [13.0]
     assert stats.first()["inserted"] == 1
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == '_ingest_timestamp' else 'string'}" for c in PAYMENT_COLUMNS)
+
+    def row(pid, year, ts, amount):
+        values = {c: None for c in PAYMENT_COLUMNS}
+        values.update(payment_id=pid, payment_category="GENERAL", program_year=year, change_type="NEW",
+                      amount_usd=amount, _ingest_timestamp=ts, _ingest_run_id="r")
+        return tuple(values[c] for c in PAYMENT_COLUMNS)
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
+    base = spark.createDataFrame([row("1", "2023", t1, "1.00"), row("2", "2024", t1, "2.00")], schema)
+    state_path = str(tmp_path / "state")
+    incremental.write_state(incremental.initial_state(base), state_path)
+    files_2023 = {f for f in tables.data_files(spark, state_path) if "_v_part=2023" in f}
+    counts = incremental.upsert_silver(spark, state_path, spark.createDataFrame([row("2", "2024", t2, "3.00")], schema))
+    assert counts == {"inserted": 0, "updated": 1, "deleted": 0}
+    after = tables.data_files(spark, state_path)
+    assert {f for f in after if "_v_part=2023" in f} == files_2023
+    amounts = sorted(float(r["amount_usd"]) for r in current_rows(tables.read_table(spark, state_path)).collect())
+    assert amounts == [1.0, 3.0]
