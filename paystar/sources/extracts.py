@@ -12,6 +12,7 @@ read by one task (the Bronze Parquet copy is splittable afterwards).
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,20 @@ def header_schema(spark: SparkSession, paths: Sequence[str], options: Mapping[st
     return T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
 
 
+def stored_schema(spark: SparkSession, path: str | None) -> T.StructType | None:
+    """A schema stored as Spark's JSON form, or ``None`` (read as strings) when no path is
+    configured or nothing is stored there. A stored file that does not parse is an error."""
+    if not path:
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    text = "\n".join(r[0] for r in spark.read.text(path, wholetext=True).collect())
+    return T.StructType.fromJson(json.loads(text))
+
+
 def csv_scan(
     spark: SparkSession,
     paths: Sequence[str],

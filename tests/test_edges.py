@@ -213,3 +213,21 @@ def test_history_with_one_hot_key_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, spec string, d date, pid string").repartition(5)
     got = attribute_history(df, "k", "spec", ["d", "pid"], "d").collect()
     assert sorted((tuple(r) for r in got), key=str) == _history_brute_force(rows)
+
+
+def test_csv_read_under_a_stored_schema_or_as_strings(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    csv_path = tmp_path / "OP_DTL_GNRL_PGYR2024_P06302025_06162025.csv"
+    csv_path.write_text("A,B\n1,x\n2,y\n")
+    schema = T.StructType([T.StructField("A", T.IntegerType()), T.StructField("B", T.StringType())])
+    stored = tmp_path / "schema.json"
+    stored.write_text(schema.json())
+    assert extracts.stored_schema(spark, str(tmp_path / "missing.json")) is None
+    assert extracts.stored_schema(spark, None) is None
+    got = extracts.stored_schema(spark, str(stored))
+    assert got == schema
+    typed = extracts.csv_scan(spark, [str(csv_path)], schema=got)
+    assert typed.schema["A"].dataType == T.IntegerType() and sorted(r["A"] for r in typed.collect()) == [1, 2]
+    plain = extracts.csv_scan(spark, [str(csv_path)], schema=extracts.stored_schema(spark, None))
+    assert plain.schema["A"].dataType == T.StringType()
