@@ -17,6 +17,7 @@ from paystar.operators.conform import conform_research as conform_research_rows
 from paystar.operators.conform import union_sources as union_frames
 from paystar.plans.silver import silver
 from paystar.sources.catalog import PEER_MANUFACTURERS, read_payments, read_table
+from paystar.sources.scratch import materialize
 
 MONEY = "decimal(28,2)"
 
@@ -274,3 +275,42 @@ def round_amount_spend_by_manufacturer(spark: SparkSession, source_dir: str, uni
             F.coalesce(F.sum(F.when(is_round, amount)).cast(MONEY), _zero()).alias("round_amount"),
         )
     )
+
+
+def recipient_concentration_by_manufacturer(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Per manufacturer: total spend, recipients paid, and the spend and share of its ``k``
+    largest recipients (concentration of a manufacturer's money in a few recipients).
+
+    Built from per (manufacturer, recipient) partial aggregates; the ranking keeps ``k``
+    rows per manufacturer on each side of the shuffle.
+    """
+    s = materialize(silver(spark, source_dir), "silver")
+    per_manufacturer = s.groupBy(F.col("manufacturer_name_norm").alias("manufacturer_key")).agg(
+        F.sum("amount_usd").cast(MONEY).alias("total_amount"),
+        F.count_distinct("recipient_key").alias("recipients"),
+    )
+    top = top_recipients(s, k).groupBy("manufacturer_key").agg(F.sum("total_amount").cast(MONEY).alias("top_amount"))
+    joined = per_manufacturer.join(top, per_manufacturer["manufacturer_key"].eqNullSafe(top["manufacturer_key"]), "left")
+    total = F.col("total_amount")
+    return joined.select(
+        per_manufacturer["manufacturer_key"],
+        "total_amount",
+        "recipients",
+        F.coalesce(F.col("top_amount"), _zero()).alias("top_amount"),
+        F.when(total.isNotNull() & (total != 0), F.col("top_amount").cast("double") / total.cast("double")).alias(
+            "top_share"
+        ),
+    )
+
+
+def spend_by_form_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments, spend and paying manufacturers per program year and form of payment."""
+    return (
+        silver(spark, source_dir)
+        .groupBy("program_year", "form_of_payment")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("amount_usd").cast(MONEY).alias("total_amount"),
+            F.count_distinct("manufacturer_name_norm").alias("manufacturers"),
+        )
+    )

@@ -93,3 +93,19 @@ ROUND_AMOUNT_SPEND_SQL = with_silver(
     "CAST(coalesce(sum(amount_usd) FILTER (WHERE amount_usd <> 0 AND amount_usd % 100 = 0), 0) AS DECIMAL(28,2)) AS round_amount "
     "FROM silver GROUP BY manufacturer_name_norm"
 )
+
+RECIPIENT_CONCENTRATION_SQL = with_silver(
+    ", pairs AS (SELECT manufacturer_name_norm AS m, recipient_key, CAST(sum(amount_usd) AS DECIMAL(28,2)) AS t "
+    "FROM silver GROUP BY ALL), ranked AS (SELECT m, t, row_number() OVER (PARTITION BY m ORDER BY t DESC, recipient_key) AS rk "
+    "FROM pairs WHERE t IS NOT NULL), top AS (SELECT m, CAST(sum(t) AS DECIMAL(28,2)) AS top_amount FROM ranked WHERE rk <= 10 GROUP BY m), "
+    "per AS (SELECT manufacturer_name_norm AS m, CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount, "
+    "count(DISTINCT recipient_key) AS recipients FROM silver GROUP BY manufacturer_name_norm) "
+    "SELECT per.m AS manufacturer_key, total_amount, recipients, CAST(coalesce(top_amount, 0) AS DECIMAL(28,2)) AS top_amount, "
+    "CASE WHEN total_amount IS NOT NULL AND total_amount <> 0 THEN CAST(top_amount AS DOUBLE) / CAST(total_amount AS DOUBLE) END AS top_share "
+    "FROM per LEFT JOIN top ON per.m IS NOT DISTINCT FROM top.m"
+)
+
+SPEND_BY_FORM_AND_YEAR_SQL = with_silver(
+    "SELECT program_year, form_of_payment, count(*) AS payments, CAST(sum(amount_usd) AS DECIMAL(28,2)) AS total_amount, "
+    "count(DISTINCT manufacturer_name_norm) AS manufacturers FROM silver GROUP BY program_year, form_of_payment"
+)

@@ -31,6 +31,8 @@ CASES = [
     ("restatement_history", reports.restatement_history, reports_sql.RESTATEMENT_HISTORY_SQL),
     ("recipient_specialty_history", reports.recipient_specialty_history, reports_sql.RECIPIENT_SPECIALTY_HISTORY_SQL),
     ("round_amount_spend", reports.round_amount_spend_by_manufacturer, reports_sql.ROUND_AMOUNT_SPEND_SQL),
+    ("recipient_concentration", reports.recipient_concentration_by_manufacturer, reports_sql.RECIPIENT_CONCENTRATION_SQL),
+    ("spend_by_form_and_year", reports.spend_by_form_and_year, reports_sql.SPEND_BY_FORM_AND_YEAR_SQL),
     ("research_study_satellite", reports.research_study_satellite, silver_sql.RESEARCH_STUDY_SATELLITE_SQL),
 ]
 
