@@ -28,3 +28,29 @@ def test_matches_oracle_sql(spark, scale, name, job, sql):
 
     folder = data_dir(scale)
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+def test_silver_does_not_depend_on_input_order_or_partitioning(spark):
+    from pyspark.sql import functions as F
+
+    from paystar.plans.silver import silver_from_tables
+    from paystar.sources.catalog import read_payments
+    from tests.conftest import data_dir
+    from tests.frames import spark_rows
+
+    general, research = read_payments(spark, data_dir("odd"))
+    base = spark_rows(silver_from_tables(general, research))
+    shuffled = silver_from_tables(
+        general.orderBy(F.rand(5)).repartition(7), research.orderBy(F.rand(9)).repartition(3)
+    )
+    assert spark_rows(shuffled) == base
+
+
+def test_rows_in_equal_rows_out_plus_superseded_plus_deleted(spark):
+    from paystar.plans.star_build import row_reconciliation
+    from tests.conftest import data_dir
+
+    m = {r["measure"]: r["rows"] for r in row_reconciliation(spark, data_dir("odd")).collect()}
+    assert m["silver_in"] == m["silver_out"] + m["superseded"] + m["deleted"]
+    assert m["gold:fact_payment"] == m["silver_out"]
+    assert m["silver_in"] == m["source:general_payments"] + m["source:research_payments"]

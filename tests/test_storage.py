@@ -79,3 +79,21 @@ def test_compaction_reduces_files_per_partition(spark, tmp_path):
 
     b, a = per_partition(before), per_partition(after)
     assert set(a) == set(b) and all(1 <= a[k] <= b[k] for k in a) and sum(a.values()) < sum(b.values())
+
+
+def test_interrupted_overwrite_leaves_previous_version_readable(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    tables.write_table(spark.createDataFrame([("1", "2024")], SCHEMA), loc, partition_by=["year"])
+    # An overwrite that wrote its data folder but stopped before publishing its commit.
+    spark.createDataFrame([("9", "2025")], SCHEMA).write.partitionBy("year").parquet(f"{loc}/data-unpublished")
+    assert [tuple(r) for r in tables.read_table(spark, loc).collect()] == [("1", "2024")]
+
+
+def test_append_keeps_earlier_data_folders(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    first = tables.write_table(spark.createDataFrame([("1", "2024")], SCHEMA), loc)
+    files = set(tables.data_files(spark, loc))
+    second = tables.write_table(spark.createDataFrame([("2", "2025")], SCHEMA), loc, mode="append")
+    assert second.folders[: len(first.folders)] == first.folders
+    assert files <= set(tables.data_files(spark, loc))
+    assert sorted(r["id"] for r in tables.read_table(spark, loc).collect()) == ["1", "2"]
