@@ -11,7 +11,6 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystar.operators import dimensional as dims
 from paystar.operators.quality import (

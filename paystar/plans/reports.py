@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.text import peer_match_key
 from paystar.operators import cleanse
 from paystar.operators.conform import conform_general as conform_general_rows
 from paystar.operators.conform import conform_research as conform_research_rows

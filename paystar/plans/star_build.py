@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from paystar.operators import cleanse
 from paystar.operators import dimensional as dims
-from paystar.operators.quality import DataQualityError, load_suite, run_suite
+from paystar.operators.quality import load_suite, run_suite
 from paystar.plans.quality_jobs import CLOCK, RUN_ID, run_gate
 from paystar.plans.silver import conformed_payments, silver
 from paystar.sources import tables
@@ -121,5 +121,3 @@ def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     general, research = read_payments(spark, source_dir)
     return reconciliation(general, research)
 
-
-__all__ = ["DataQualityError", "build_and_publish_gold", "gold_star_build", "reconciliation", "row_reconciliation"]
