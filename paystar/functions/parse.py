@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
-_AMOUNT_TEXT = r"^\s*([+-]?[0-9]+(?:\.[0-9]+)?)\s*$"
+_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+_AMOUNT_TEXT = r"^\s*[+-]?[0-9]+(?:\.[0-9]+)?\s*$"
 _MDY_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# The characters \s matches in the shape checks above (ASCII white space).
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,7 +26,7 @@ def parse_int(c: str | Column) -> Column:
 
     ``'1.0'``, ``'n/a'`` and ``''`` are NULL.
     """
-    digits = F.regexp_extract(_col(c), _INT_TEXT, 1)
+    digits = F.trim(_col(c), F.lit(_WHITE_SPACE))
     return F.when(_col(c).rlike(_INT_TEXT), digits.try_cast("int"))
 
 
@@ -34,7 +36,7 @@ def parse_amount(c: str | Column, precision: int = 18, scale: int = 2) -> Column
     Values that do not fit (more than ``precision - scale`` integer digits) and any
     other text (thousands separators, ``n/a``) are NULL.
     """
-    number = F.regexp_extract(_col(c), _AMOUNT_TEXT, 1)
+    number = F.trim(_col(c), F.lit(_WHITE_SPACE))
     return F.when(_col(c).rlike(_AMOUNT_TEXT), number.try_cast(f"decimal({precision},{scale})"))
 
 
