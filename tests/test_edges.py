@@ -231,3 +231,22 @@ def test_csv_read_under_a_stored_schema_or_as_strings(spark, tmp_path):
     assert typed.schema["A"].dataType == T.IntegerType() and sorted(r["A"] for r in typed.collect()) == [1, 2]
     plain = extracts.csv_scan(spark, [str(csv_path)], schema=extracts.stored_schema(spark, None))
     assert plain.schema["A"].dataType == T.StringType()
+
+
+def test_union_skips_absent_sources_and_needs_one(spark):
+    from paystar.operators.conform import union_sources
+
+    a = spark.createDataFrame([("1", "x")], "id string, a string")
+    b = spark.createDataFrame([("2", "y")], "id string, b string")
+    out = union_sources([a, None, b])
+    assert out.columns == ["id", "a", "b"] and sorted(tuple(r) for r in out.collect()) == [("1", "x", None), ("2", None, "y")]
+    assert union_sources([None, a]).count() == 1
+    with pytest.raises(ValueError):
+        union_sources([None, None])
+
+
+def test_unknown_gold_entity_is_an_error(spark):
+    from paystar.plans.star_build import build_entities
+
+    with pytest.raises(ValueError):
+        build_entities(spark.createDataFrame([], "payment_id string"), ["dim_recipient", "dim_unknown"])
