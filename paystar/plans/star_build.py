@@ -23,13 +23,12 @@ PARTITIONS = {"fact_payment": ("program_year",)}
 
 
 def build_entities(silver_df: DataFrame, entities: Sequence[str] = GOLD_ORDER) -> dict[str, DataFrame]:
-    """The requested Gold entities in order; an unknown name is an error."""
-    out = {}
-    for name in entities:
-        if name not in dims.GOLD_BUILDERS:
-            raise ValueError(f"unknown Gold entity {name!r}; known: {list(dims.GOLD_BUILDERS)}")
-        out[name] = dims.GOLD_BUILDERS[name](silver_df)
-    return out
+    """The requested Gold entities in order; an unknown name is an error, raised before
+    anything is built."""
+    unknown = [n for n in entities if n not in dims.GOLD_BUILDERS]
+    if unknown:
+        raise ValueError(f"unknown Gold entities {unknown}; known: {list(dims.GOLD_BUILDERS)}")
+    return {name: dims.GOLD_BUILDERS[name](silver_df) for name in entities}
 
 
 def build_and_publish_gold(
