@@ -42,6 +42,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder recursively. Only for folders the calling job created in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
