@@ -97,3 +97,15 @@ def test_append_keeps_earlier_data_folders(spark, tmp_path):
     assert second.folders[: len(first.folders)] == first.folders
     assert files <= set(tables.data_files(spark, loc))
     assert sorted(r["id"] for r in tables.read_table(spark, loc).collect()) == ["1", "2"]
+
+
+def test_partition_filter_reaches_the_scan(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    loc = str(tmp_path / "t")
+    rows = [(str(i), str(2020 + i % 4)) for i in range(40)]
+    tables.write_table(spark.createDataFrame(rows, SCHEMA), loc, partition_by=["year"])
+    df = tables.read_table(spark, loc).where(F.col("year") == "2022")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert sorted(r["id"] for r in df.collect()) == sorted(str(i) for i in range(40) if i % 4 == 2)
