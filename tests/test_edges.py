@@ -250,3 +250,19 @@ def test_unknown_gold_entity_is_an_error(spark):
 
     with pytest.raises(ValueError):
         build_entities(spark.createDataFrame([], "payment_id string"), ["dim_recipient", "dim_unknown"])
+
+
+def test_fact_keys_are_never_null_and_unmatched_for_null_nature_and_date(spark):
+    cols = ("payment_id string, recipient_key string, manufacturer_name_norm string, nature_of_payment string, "
+            "payment_date date, program_year int, payment_category string, amount_usd decimal(18,2), "
+            "number_of_payments int, form_of_payment string, related_product_indicator string, "
+            "dispute_indicator string, delay_in_publication string, _ingest_run_id string")
+    silver_rows = spark.createDataFrame(
+        [("1", "UNKNOWN", None, None, None, None, "GENERAL", None, None, None, None, None, None, "r")], cols
+    )
+    fact = dims.fact_payment(silver_rows)
+    row = fact.first()
+    null_key = "7ace431cb61584cb9b8dc7ec08cf38ac0a2d649660be86d349fb43108b542fa4"
+    assert row["nature_sk"] == null_key and row["date_sk"] == null_key and row["manufacturer_sk"] == null_key
+    assert dims.dim_nature(silver_rows).count() == 0 and dims.dim_date(silver_rows).count() == 0
+    assert not any("source_file" in c for c in fact.columns) and tuple(fact.columns) == dims.FACT_COLUMNS
