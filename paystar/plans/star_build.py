@@ -120,3 +120,9 @@ def row_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     general, research = read_payments(spark, source_dir)
     return reconciliation(general, research)
 
+
+
+def published_star(spark: SparkSession, gold_root: str, entities: Sequence[str] = GOLD_ORDER) -> dict[str, DataFrame]:
+    """The published Gold tables under ``gold_root`` as DataFrames, for reports that read the
+    star (each scan reads only the columns and program-year partitions a report uses)."""
+    return {name: tables.read_table(spark, f"{gold_root.rstrip('/')}/{name}") for name in entities}

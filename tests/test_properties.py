@@ -94,3 +94,41 @@ def test_parse_date_matches_python(spark, values):
 @given(st.lists(names, min_size=40, max_size=60))
 def test_company_name_norm_matches_python(spark, values):
     assert _spark(spark, company_name_norm, values) == [py_norm(v) for v in values]
+
+
+def _brute_force_latest(rows):
+    """Newest load, then greatest parsed year (NULL last), deletion first, then the remaining
+    fields ascending (NULL first); dropped when the winner is a deletion."""
+    def year(r):
+        return py_int(r[2]) if r[2] is not None else None
+
+    def key(r):
+        ts, y = r[3], year(r)
+        deletion = (r[1] or "").upper() == "DELETE"
+        rest = tuple((x is not None, x or "") for x in (r[1], r[2], r[4]))
+        return ((-ts.timestamp()), (y is None, -(y or 0)), not deletion, rest)
+
+    out = {}
+    for r in rows:
+        if r[0] not in out or key(r) < key(out[r[0]]):
+            out[r[0]] = r
+    return sorted((r[0], r[4]) for r in out.values() if (r[1] or "").upper() != "DELETE")
+
+
+versions = st.tuples(
+    st.sampled_from(["a", "b", "c", "d"]),
+    st.sampled_from(["NEW", "CHANGED", "DELETE", "delete", " DELETE", None]),
+    st.sampled_from(["2023", "2024", " 2024", "x", None]),
+    st.sampled_from([dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)]),
+    st.sampled_from(["1.00", "2.00", None]),
+)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(versions, min_size=1, max_size=30))
+def test_latest_version_matches_brute_force(spark, rows):
+    from paystar.operators.cleanse import latest_version
+
+    schema = "payment_id string, change_type string, program_year string, _ingest_timestamp timestamp_ntz, amount_usd string"
+    got = latest_version(spark.createDataFrame(rows, schema)).select("payment_id", "amount_usd").collect()
+    assert sorted((r[0], r[1]) for r in got) == _brute_force_latest(rows)

@@ -109,3 +109,17 @@ def test_partition_filter_reaches_the_scan(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     assert sorted(r["id"] for r in df.collect()) == sorted(str(i) for i in range(40) if i % 4 == 2)
+
+
+def test_reports_on_the_published_star_equal_the_direct_job(spark, tmp_path):
+    from paystar.plans import gold
+    from paystar.plans.star_build import published_star
+
+    folder = data_dir("sf0.01")
+    root = str(tmp_path / "gold")
+    star_build.gold_star_build(spark, folder, gold_root=root)
+    star = published_star(spark, root)
+    from_star = gold.high_scrutiny_spend(star["fact_payment"], star["dim_manufacturer"], star["dim_nature"])
+    from tests.frames import spark_rows
+
+    assert spark_rows(from_star) == spark_rows(gold.high_scrutiny_spend_by_manufacturer(spark, folder))
