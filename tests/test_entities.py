@@ -51,3 +51,25 @@ def test_long_chain_star_and_isolated_nodes(spark):
         spark.createDataFrame(edges, "a string, b string"),
     ).collect()
     assert {r["node_id"]: r["component_id"] for r in got} == _union_find(nodes, edges)
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+edge_lists = st.lists(
+    st.tuples(st.integers(0, 25).map(lambda i: f"n{i:02d}"), st.integers(0, 25).map(lambda i: f"n{i:02d}")),
+    min_size=0, max_size=40,
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(edge_lists, st.lists(st.integers(0, 30).map(lambda i: f"n{i:02d}"), max_size=5))
+def test_random_graphs_match_union_find(spark, edges, extra_nodes):
+    nodes = sorted({x for e in edges for x in e} | set(extra_nodes))
+    if not nodes:
+        return
+    got = connected_components(
+        spark.createDataFrame([(n,) for n in nodes], "node string"),
+        spark.createDataFrame(edges, "a string, b string") if edges else spark.createDataFrame([], "a string, b string"),
+    ).collect()
+    assert {r["node_id"]: r["component_id"] for r in got} == _union_find(nodes, edges)
