@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystar.sources.scratch import work_folder
+from paystar.sources.scratch import materialize, work_folder
 
 #: Blocks of all old shards together. Their sizes pass through the driver and their places
 #: go to every task, so this bounds both.
@@ -119,7 +119,8 @@ def _slotted(shards: DataFrame) -> DataFrame:
     file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     ends = shards.select("shard", file.alias("file")).groupBy("shard", "file").agg(F.count("*").alias("rows"))
     before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ends.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    # Written first, so that its size is known and the documents needn't be shuffled to meet it.
+    starts = materialize(ends.select("file", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")), "file-starts")
     return shards.select("*", file.alias("file"), row.alias("index")).join(starts, "file").select(
         "row", "size", F.when(F.col("name") != "", F.substring("name", 2, 1 << 30)).alias("old_shard"), "moved",
         F.col("shard").cast("int").alias("shard"), (F.col("start") + F.col("index")).alias("slot"),
