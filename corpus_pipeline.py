@@ -54,9 +54,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document and the text they decode to."""
-    tokenizer = jobs.tokenizer_json()
-    ids = docs.select("doc_id", "source", "lang", bpe.encode(F.col("text"), tokenizer).alias("token_ids"))
-    return ids.withColumn("text", bpe.decode(F.col("token_ids"), tokenizer))
+    coded = bpe.encode_and_decode(F.col("text"), jobs.tokenizer_json())
+    return docs.select("doc_id", "source", "lang", coded.alias("coded")).select(
+        "doc_id", "source", "lang", F.col("coded.ids").alias("token_ids"), "coded.text"
+    )
 
 
 STAGES = [

@@ -11,10 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -28,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words, pieces and token pairs remembered per Python worker: so many recent ones of each,
 #: and as many older ones that are forgotten if they don't recur.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
 
 NEVER = 1 << 62
 
@@ -72,6 +70,7 @@ class ByteBpe:
         self.token_bytes = {i: bytes(map(to_byte.__getitem__, t)) for t, i in vocabulary.items()}
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.token_bytes |= {i: t.encode() for t, i in self._special.items()}
+        self._packed = {i: np.int32(i).tobytes() for i in self.token_bytes}
         self._special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) + ")"
         ) if self._special else None
@@ -84,7 +83,7 @@ class ByteBpe:
             self._merge[l, r] = rank
             self._made.setdefault(vocabulary[left + right], (rank, l, r))
         self._spines: tuple[dict, dict] = ({}, {})
-        self._beside = _Memory(lambda pair: self._first_merge_across(*pair) == NEVER)
+        self._beside = _Memory(self._may_follow)
 
         # A token counts if merging its own bytes ends in that token.
         reached = {i for t, i in vocabulary.items() if len(self.token_bytes[i]) == 1}
@@ -95,11 +94,11 @@ class ByteBpe:
         for token in reached:
             self._automaton.add_word(self.token_bytes[token].decode("latin-1"), (len(self.token_bytes[token]), token))
         self._automaton.make_automaton()
-        self._whole = {self.token_bytes[t]: [t] for t in reached}
+        self._whole = {self.token_bytes[t]: self._packed[t] for t in reached}
         self._split = regex.compile(SPLIT_PATTERN)
         self._inner_space = re.compile(r"\s \s")
         self._pieces = _Memory(self._encode_piece)
-        self._words = _Memory(lambda word: self._encode_pieces(" " + word))
+        self._words = _Memory(self._encode_word)
 
     def _edge_tokens(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stand at one edge (0: left, 1: right) while ``token`` is merged,
@@ -130,50 +129,61 @@ class ByteBpe:
                     first = rank
         return first
 
-    def _encode_piece(self, piece: str) -> list[int]:
+    def _may_follow(self, pair: int) -> bool:
+        """Whether two tokens, given as one number, can stand side by side."""
+        left, right = pair >> 32, pair & 0xFFFFFFFF
+        merge, beginnings = self._merge, self._edge_tokens(right, 0)
+        for x, x_until in self._edge_tokens(left, 1):
+            for y, y_until in beginnings:
+                rank = merge.get((x, y))
+                if rank is not None and rank < x_until and rank <= y_until:
+                    return False
+        return True
+
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         if whole := self._whole.get(data):
             return whole
         beside = self._beside
-        last: list[tuple[int, int] | None] = [None] * (len(data) + 1)
-        for end, match in self._automaton.iter(data.decode("latin-1")):
+        last = [-1] * (len(data) + 1)
+        lengths = [0] * (len(data) + 1)
+        for end, (length, token) in self._automaton.iter(data.decode("latin-1")):
             end += 1
-            if last[end] is None:
-                start = end - match[0]
-                if not start or beside[last[start][1], match[1]]:
-                    last[end] = match
+            if last[end] < 0 and (end == length or beside[last[end - length] << 32 | token]):
+                last[end] = token
+                lengths[end] = length
         ids, at = [], len(data)
         while at:
-            length, token = last[at]
-            ids.append(token)
-            at -= length
+            ids.append(self._packed[last[at]])
+            at -= lengths[at]
         ids.reverse()
-        return ids
+        return b"".join(ids)
+
+    def _encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self._pieces.__getitem__, self._split.findall(text)))
 
-    def _encode_pieces(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._pieces.__getitem__, self._split.findall(text))))
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a word after a space; one of letters alone is a single piece."""
+        return self._encode_piece(" " + word) if word.isalpha() else self._encode_pieces(" " + word)
 
-    def _encode_plain(self, text: str) -> list[int]:
+    def _encode_plain(self, text: str) -> bytes:
         """A piece begins at each space, except inside longer white space: there the pieces
         depend on what surrounds them. So most texts can be looked up word by word."""
         if self._inner_space.search(text):
             return self._encode_pieces(text)
         first, *words = text.split(" ")
-        return self._encode_pieces(first) + list(chain.from_iterable(map(self._words.__getitem__, words)))
+        return self._encode_pieces(first) + b"".join(map(self._words.__getitem__, words))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids as 32-bit integers."""
         if self._special_pattern is None or not self._special_pattern.search(text):
-            return self._encode_plain(text)
-        ids: list[int] = []
-        for part in self._special_pattern.split(text):
-            if part in self._special:
-                ids.append(self._special[part])
-            else:
-                ids.extend(self._encode_plain(part))
-        return ids
+            return np.frombuffer(self._encode_plain(text), np.int32)
+        parts = self._special_pattern.split(text)
+        packed = (self._packed[self._special[p]] if p in self._special else self._encode_plain(p) for p in parts)
+        return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -181,6 +191,11 @@ def _tokenizer(tokenizer_json: str) -> ByteBpe:
     return ByteBpe(tokenizer_json)
 
 
+def _as_lists(rows: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *rows])))
+
+
 def encode(text: Column, tokenizer_json: str) -> Column:
     """The token ids of ``text`` as ``array<int>``, special tokens recognised in the text and
     none added. ``tokenizer_json`` is the content of the tokenizer's file, so that executors
@@ -190,11 +205,7 @@ def encode(text: Column, tokenizer_json: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(tokenizer_json)
         for texts in batches:
-            ids, ends = array("i"), [0]
-            for value in texts:
-                ids.extend(bpe.encode(value.as_py() or ""))
-                ends.append(len(ids))
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+            yield _as_lists([bpe.encode(t.as_py() or "") for t in texts])
 
     return encoded(text)
 
@@ -206,6 +217,20 @@ def decode(ids: Column, tokenizer_json: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(tokenizer_json)
         for lists in batches:
-            yield pa.array([bpe.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.string())
+            yield pa.array([bpe.decode(x.values.to_numpy()) if x.is_valid else "" for x in lists], pa.string())
 
     return decoded(ids)
+
+
+def encode_and_decode(text: Column, tokenizer_json: str) -> Column:
+    """``struct<ids: array<int>, text: string>``: what ``encode`` gives, and ``decode`` of it, in one
+    pass over the texts."""
+
+    @F.arrow_udf("ids array<int>, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = _tokenizer(tokenizer_json)
+        for texts in batches:
+            ids = [bpe.encode(t.as_py() or "") for t in texts]
+            yield pa.StructArray.from_arrays([_as_lists(ids), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "text"])
+
+    return both(text)

@@ -83,12 +83,12 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text decoded from them."""
-    tokenizer = tokenizer_json()
-    ids = read_table(spark, source_dir, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return ids.select(
+    docs = read_table(spark, source_dir, "documents")
+    coded = docs.select("doc_id", bpe.encode_and_decode(F.col("text"), tokenizer_json()).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokenizer).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
