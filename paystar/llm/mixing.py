@@ -74,7 +74,8 @@ def mix(
                 break
         bounds = materialize(bounds.select("id", "source_size", "target", "passes", F.col("bucket").alias("last")), "mix-bounds")
     extra = F.coalesce(F.col("hash") <= F.col("last"), F.lit(False)).cast("int")
-    return named.join(bounds, "id").select("row", "size", "source_size", "target", (F.col("passes") + extra).alias("copies"))
+    copies = F.least(F.col("passes") + extra, F.lit(most))
+    return named.join(bounds, "id").select("row", "size", "source_size", "target", copies.alias("copies"))
 
 
 def _refined(sizes: DataFrame, bounds: DataFrame, shift: int) -> DataFrame:
