@@ -85,7 +85,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, text: str
         removed = materialize(joined.groupBy("id", "copy").agg(F.collect_list(F.struct("from", "to")).alias("runs")), "repeated-runs")
 
     removed = removed.select(F.col("id").alias("r_id"), F.col("copy").alias("r_copy"), "runs")
-    with_runs = named.join(removed, F.col("id").eqNullSafe(F.col("r_id")) & (F.col("copy") == F.col("r_copy")), "left")
+    # The runs grow with the documents, so they are merged with them at every size.
+    with_runs = named.join(removed.hint("merge"), F.col("id").eqNullSafe(F.col("r_id")) & (F.col("copy") == F.col("r_copy")), "left")
     lines = F.split("text", "\n", -1)
     kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: i.between(r["from"], r["to"])))
     gone = F.aggregate("runs", F.lit(0), lambda n, r: n + r["to"] - r["from"] + 1)
