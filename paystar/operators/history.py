@@ -60,7 +60,8 @@ def attribute_history(df: DataFrame, key: str, attribute: str, order: list[str],
     is_start = F.col("_pk").isNull() | (F.col("_pk") != F.col(key)) | ~F.col(attribute).eqNullSafe(F.col("_pa"))
     starts = flagged.where(is_start).select(key, attribute, date, "_pos")
     runs = dense_positions(starts, ["_pos"], "history-runs").withColumnRenamed("_pos", "_run")
-    first = runs.groupBy(key).agg(F.min("_run").alias("_first"))
+    # Written first: Spark splits a hot key of a join only if no side is an aggregate.
+    first = materialize(runs.groupBy(key).agg(F.min("_run").alias("_first")), "history-first")
     following = runs.select((F.col("_run") - 1).alias("_run"), F.col(key).alias("_nk"), F.col(date).alias("_nd"))
     linked = runs.join(first, key).join(following, "_run", "left")
     same_key_next = F.col("_nk").isNotNull() & (F.col("_nk") == F.col(key))
