@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Words, pieces and token pairs remembered per Python worker: so many recent ones of each,
 #: and as many older ones that are forgotten if they don't recur.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 NEVER = 1 << 62
 

@@ -192,4 +192,5 @@ def identify(docs: DataFrame, learn: Column, text: str = "text", lang: str = "la
                     group, size = [], 0
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    return predicted(F.when(F.col(text).rlike(r"\p{L}"), F.col(text).cast("binary")))
+    # Else a filter on the result would run the network once more.
+    return predicted.asNondeterministic()(F.when(F.col(text).rlike(r"\p{L}"), F.col(text).cast("binary")))
