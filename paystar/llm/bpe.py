@@ -28,6 +28,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: and as many older ones that are forgotten if they don't recur.
 REMEMBERED = 150_000
 
+#: Texts whose ids and decoded forms a worker holds at a time.
+HELD = 256
+
 NEVER = 1 << 62
 
 
@@ -229,8 +232,9 @@ def encode_and_decode(text: Column, tokenizer_json: str) -> Column:
     @F.arrow_udf("ids array<int>, text string")
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = _tokenizer(tokenizer_json)
-        for texts in batches:
-            ids = [bpe.encode(t.as_py() or "") for t in texts]
-            yield pa.StructArray.from_arrays([_as_lists(ids), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "text"])
+        for batch in batches:
+            for start in range(0, len(batch), HELD):
+                ids = [bpe.encode(t.as_py() or "") for t in batch[start : start + HELD]]
+                yield pa.StructArray.from_arrays([_as_lists(ids), pa.array(map(bpe.decode, ids), pa.string())], ["ids", "text"])
 
     return both(text)
