@@ -17,3 +17,10 @@ def hash_key(*cols: str | Column) -> Column:
     """
     parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(NULL_TOKEN)) for c in cols]
     return F.sha2(F.concat_ws(KEY_SEPARATOR, *parts), 256)
+
+
+def row_digest(*cols: str) -> Column:
+    """MD5 of the columns as text, in their order. Each value carries its length and NULL has a
+    sign of its own, so different rows never give the same input."""
+    texts = [F.col(c).cast("string") for c in cols]
+    return F.md5(F.concat(*(F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystar.functions.keys import row_digest
 from paystar.functions.parse import parse_amount, parse_int, parse_mdy_date
 from paystar.functions.text import LEGAL_SUFFIXES, clean_text, company_name_norm, id_present, peer_match_key
 
@@ -85,25 +86,16 @@ def is_deletion(change_type: str | Column = "change_type") -> Column:
     return F.upper(F.coalesce(c, F.lit(""))) == F.lit(DELETION)
 
 
-def version_order(df: DataFrame, key: str = "payment_id") -> list[Column]:
-    """Newest-first ordering of the versions of one key.
-
-    Load time descending, then program year (as an integer) descending with NULL last;
-    among versions tied on both, a deletion first, then every remaining column
-    ascending so that the choice among differing tied versions is repeatable and
-    independent of input order and partitioning. Helper columns named ``_v_*`` and
-    nested values are not compared.
-    """
-    leading = [F.col("_ingest_timestamp").desc_nulls_last(), F.col("_v_year").desc_nulls_last()]
+def compared_columns(df: DataFrame, key: str = "payment_id") -> list[str]:
+    """The columns that tell tied versions of one key apart: all but the key, the load time,
+    helper columns named ``_v_*`` and nested values."""
     skip = {key, "_ingest_timestamp", "_is_deletion"}
-    orderable = [
+    nested = ("map", "array", "struct", "binary")
+    return [
         f.name
         for f in df.schema.fields
-        if f.name not in skip
-        and not f.name.startswith("_v_")
-        and f.dataType.typeName() not in ("map", "array", "struct", "binary")
+        if f.name not in skip and not f.name.startswith("_v_") and f.dataType.typeName() not in nested
     ]
-    return leading + [F.col("_is_deletion").desc()] + [F.col(c).asc_nulls_first() for c in orderable]
 
 
 def latest_version(
@@ -111,6 +103,11 @@ def latest_version(
 ) -> DataFrame:
     """One current version per ``key``; the payment is dropped when that version is a deletion.
 
+    Versions are ordered by load time, then program year (as an integer, NULL oldest);
+    among those tied on both, a deletion wins, then the least digest of the whole row, so
+    the choice does not depend on input order. The digest is taken before the shuffle:
+    only it and the columns that the caller uses move, not every column compared.
+
     An older non-deleted version never replaces a newer deletion. NULL keys form one
     group. Works on raw conformed rows (program year still text) as well as typed ones,
     so it can run before any cleaning: only the year is parsed for the ordering.
@@ -122,10 +119,12 @@ def latest_version(
     """
     year = df.schema["program_year"].dataType
     typed_year = parse_int("program_year") if year.typeName() == "string" else F.col("program_year")
-    flagged = df.withColumns({"_is_deletion": is_deletion(), "_v_year": typed_year})
-    w = Window.partitionBy(key).orderBy(*version_order(flagged, key), *then_by)
+    digest = row_digest(*compared_columns(df, key))
+    flagged = df.withColumns({"_is_deletion": is_deletion(), "_v_year": typed_year, "_v_digest": digest})
+    newest_first = [F.col(c).desc_nulls_last() for c in ("_ingest_timestamp", "_v_year", "_is_deletion")]
+    w = Window.partitionBy(key).orderBy(*newest_first, "_v_digest", *then_by)
     ranked = flagged.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1)
-    ranked = ranked.drop("_version_rank", "_v_year")
+    ranked = ranked.drop("_version_rank", "_v_year", "_v_digest")
     if keep_deletions:
         return ranked
     return ranked.filter(~F.col("_is_deletion")).drop("_is_deletion")

@@ -120,23 +120,22 @@ def _observed_expr(df: DataFrame, e: Expectation, aliases: Mapping[str, str] | N
     raise ValueError(f"not a single-aggregate check: {e.check_type}")
 
 
-def _detail_parts(e: Expectation) -> tuple[str, str]:
-    """Text before and after the observed count in the result's ``detail``."""
-    cols = e.columns_text
-    if e.check_type == "not_null":
-        return "", f" rows with NULL in [{cols}]"
-    if e.check_type == "unique":
-        return "", f" surplus rows on key [{cols}]"
-    if e.check_type == "row_count_min":
-        minimum = "unset" if e.min_value is None else e.min_value
-        return "row count ", f" vs minimum {minimum}"
-    if e.check_type == "accepted_values":
-        return "", f" rows in {e.columns[0]} outside accepted values"
-    return "", f" negative values in {e.columns[0]}"
+def _expected(e: Expectation) -> str:
+    """What the check expects, for the result's ``detail``."""
+    match e.check_type:
+        case "not_null":
+            return f"no row lacking a value in {e.columns_text}"
+        case "unique":
+            return f"no second row for the same {e.columns_text}"
+        case "row_count_min":
+            return "a minimum, which is unset" if e.min_value is None else f"at least {e.min_value} rows"
+        case "accepted_values":
+            return f"no unlisted {e.columns[0]}"
+        case _:
+            return f"no {e.columns[0]} below zero"
 
 
 def _meta(e: Expectation, observed: Column) -> Column:
-    before, after = _detail_parts(e)
     return F.struct(
         F.lit(e.check_no).alias("check_no"),
         F.lit(e.check_type).alias("check_type"),
@@ -144,8 +143,7 @@ def _meta(e: Expectation, observed: Column) -> Column:
         F.lit(e.effective_severity).alias("severity"),
         F.lit(e.min_value).cast("bigint").alias("min_value"),
         observed.cast("bigint").alias("observed"),
-        F.lit(before).alias("_before"),
-        F.lit(after).alias("_after"),
+        F.lit(_expected(e)).alias("_expected"),
     )
 
 
@@ -204,7 +202,7 @@ def run_suite(
         "severity",
         passed.alias("passed"),
         "observed",
-        F.concat(F.col("_before"), F.col("observed").cast("string"), F.col("_after")).alias("detail"),
+        F.format_string("found %d, expected %s", "observed", "_expected").alias("detail"),
         F.lit(checked_at).cast("timestamp").alias("checked_at"),
     )
 

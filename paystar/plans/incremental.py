@@ -33,17 +33,18 @@ def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame, info:
     """Merge conformed ``batch`` rows into the state at ``state_path``; returns the counts.
 
     The batch's winners are computed once (written to scratch); the partitions holding
-    a replaced or new row are rewritten from the old partition minus the batch's ids
+    a replaced or new row (none, if the batch was merged before) are rewritten from the old partition minus the batch's ids
     plus the winners, and every other partition is kept as it is.
     """
     state = tables.read_table(spark, state_path)
     m = merge_changes(state, batch)
     merged = materialize(m.merged.select(*state.columns), "merge-winners")
     counts = m.stats.first().asDict()
-    touched_parts = m.touched.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
-    parts = sorted(r[0] for r in touched_parts.collect())
+    ids = merged.select(KEY)
+    replaced = state.join(ids, state[KEY].eqNullSafe(ids[KEY]), "left_semi")
+    changed_parts = replaced.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
+    parts = sorted(r[0] for r in changed_parts.collect())
     if parts:
-        ids = merged.select(KEY)
         old = state.where(F.col(PARTITION).isin(parts))
         kept = old.join(ids, old[KEY].eqNullSafe(ids[KEY]), "left_anti")
         tables.replace_partitions(kept.unionByName(merged), state_path, PARTITION, parts)

@@ -23,7 +23,7 @@ def _not_null(pipeline, table, cols, severity):
     cond = " OR ".join(f"{c} IS NULL" for c in cols)
     text = ",".join(cols)
     return _row(pipeline, "not_null", text, severity, f"(SELECT count(*) FILTER (WHERE {cond}) FROM {table})",
-                "o = 0", f"CAST(o AS VARCHAR) || ' rows with NULL in [{text}]'")
+                "o = 0", f"'found ' || o || ', expected no row lacking a value in {text}'")
 
 
 def _unique(pipeline, table, cols, severity):
@@ -31,26 +31,26 @@ def _unique(pipeline, table, cols, severity):
     keys = ", ".join(cols)
     return _row(pipeline, "unique", text, severity,
                 f"(SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table})) FROM {table})",
-                "o = 0", f"CAST(o AS VARCHAR) || ' surplus rows on key [{text}]'")
+                "o = 0", f"'found ' || o || ', expected no second row for the same {text}'")
 
 
 def _row_count_min(pipeline, table, check_no, severity):
     minimum = f"(SELECT min(min_value) FROM expectations WHERE suite = '{pipeline}' AND check_no = {check_no})"
     return _row(pipeline, "row_count_min", "-", severity, f"(SELECT count(*) FROM {table})",
                 f"coalesce(o >= {minimum}, false)",
-                f"'row count ' || CAST(o AS VARCHAR) || ' vs minimum ' || coalesce(CAST({minimum} AS VARCHAR), 'unset')")
+                f"'found ' || o || ', expected ' || coalesce('at least ' || {minimum} || ' rows', 'a minimum, which is unset')")
 
 
 def _accepted(pipeline, table, col, values, severity):
     allowed = ", ".join(f"'{v}'" for v in values)
     return _row(pipeline, "accepted_values", col, severity,
                 f"(SELECT count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ({allowed})) FROM {table})",
-                "o = 0", f"CAST(o AS VARCHAR) || ' rows in {col} outside accepted values'")
+                "o = 0", f"'found ' || o || ', expected no unlisted {col}'")
 
 
 def _non_negative(pipeline, table, col, severity):
     return _row(pipeline, "non_negative", col, severity, f"(SELECT count(*) FILTER (WHERE {col} < 0) FROM {table})",
-                "o = 0", f"CAST(o AS VARCHAR) || ' negative values in {col}'")
+                "o = 0", f"'found ' || o || ', expected no {col} below zero'")
 
 
 def _single(sql: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paystar.functions.keys import row_digest
 from paystar.operators import cleanse
 from paystar.operators.conform import conform_general as conform_general_rows
 from paystar.operators.conform import conform_research as conform_research_rows
@@ -190,10 +191,12 @@ def bronze_duplicate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Record ids occurring more than once in Bronze general payments.
 
     First collapses exact repeats (partial aggregation keeps copies map-side), then
-    rolls the distinct versions up per record id.
+    rolls the distinct versions up per record id. A digest stands for the whole row, so
+    its free text is not shuffled.
     """
     general, _ = read_payments(spark, source_dir)
-    versions = general.groupBy(*general.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = general.select("record_id", "ingest_run_id", "ingest_source_file", row_digest(*general.columns).alias("_row"))
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("record_id").agg(
         F.sum("_copies").cast("bigint").alias("rows"),
         F.count_distinct("ingest_run_id").alias("loads"),
@@ -231,7 +234,7 @@ def research_study_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     general, research = read_payments(spark, source_dir)
     study = F.struct(*[F.col(c) for c in STUDY_COLUMNS]).alias("_study")
     conformed = union_frames([conform_general_rows(general), conform_research_rows(research, carry=[study])])
-    current = cleanse.latest_version(conformed)
+    current = cleanse.latest_version(conformed, then_by=[F.col(f"_study.{c}").asc_nulls_first() for c in STUDY_COLUMNS])
     return current.where(F.col("payment_category") == "RESEARCH").select(
         "payment_id", *[F.col("_study")[c].alias(c) for c in STUDY_COLUMNS]
     )

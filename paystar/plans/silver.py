@@ -19,7 +19,7 @@ from paystar.operators.conform import conform_research as conform_research_rows
 from paystar.operators.conform import union_sources as union_frames
 from paystar.functions.text import company_name_norm as name_norm_expr
 from paystar.functions.parse import parse_int
-from paystar.sources.catalog import read_payments
+from paystar.sources.catalog import GENERAL_PAYMENTS, RESEARCH_PAYMENTS, present_payments, read_table
 
 
 def conformed_payments(
@@ -56,7 +56,7 @@ def silver_from_tables(general: DataFrame | None, research: DataFrame | None, ma
 
 def silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver over the landed payment tables of ``source_dir``."""
-    general, research = read_payments(spark, source_dir)
+    general, research = present_payments(spark, source_dir)
     return silver_from_tables(general, research)
 
 
@@ -65,19 +65,17 @@ def silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_general(spark: SparkSession, source_dir: str) -> DataFrame:
     """General-payment rows on the payment grain, values unchanged."""
-    general, _ = read_payments(spark, source_dir)
-    return conform_general_rows(general)
+    return conform_general_rows(read_table(spark, source_dir, GENERAL_PAYMENTS))
 
 
 def conform_research(spark: SparkSession, source_dir: str) -> DataFrame:
     """Research-payment rows on the payment grain, values unchanged."""
-    _, research = read_payments(spark, source_dir)
-    return conform_research_rows(research)
+    return conform_research_rows(read_table(spark, source_dir, RESEARCH_PAYMENTS))
 
 
 def union_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Conformed general and research rows stacked by column name (bag union)."""
-    general, research = read_payments(spark, source_dir)
+    general, research = present_payments(spark, source_dir)
     return conformed_payments(general, research)
 
 

@@ -5,7 +5,7 @@ rows in a new data folder and only then creates the next numbered commit record
 naming the data folders, the schema and the partition columns. Readers follow the
 newest commit, so an interrupted overwrite leaves the previous table readable, a
 string partition column reads back as a string, and an empty table still reads with
-its schema. Commit records are created exclusively, so two writers cannot both
+its schema. Commit records appear whole, by a rename that replaces nothing, so two writers cannot both
 publish the same commit number. A plain Parquet folder without commits reads as is.
 """
 
@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
@@ -91,18 +92,45 @@ def latest_commit(spark: SparkSession, path: str) -> Commit | None:
 
 
 def _write_commit(spark: SparkSession, path: str, commit: Commit) -> None:
-    fs, f = _fs(spark, _join(path, COMMITS, f"{commit.number:010d}.json"))
+    """The record is written aside and then renamed, so readers see all of it or nothing. The
+    rename fails if another writer has published this number."""
     doc = {
         "folders": list(commit.folders),
         "schema": commit.schema.jsonValue(),
         "partition_by": list(commit.partition_by),
         "info": dict(commit.info),
     }
-    out = fs.create(f, False)  # exclusive: fails if another writer published this number
+    fs, aside = _fs(spark, _join(path, COMMITS, f".{uuid.uuid4().hex}"))
+    _, record = _fs(spark, _join(path, COMMITS, f"{commit.number:010d}.json"))
+    out = fs.create(aside, False)
     try:
         out.write(bytearray(json.dumps(doc).encode("utf-8")))
     finally:
         out.close()
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(aside, record, no_overwrite)
+    finally:
+        fs.delete(aside, False)
+
+
+#: Partition folders can't tell empty text from NULL, so empty text gets this character, and
+#: text that begins with it gets one more.
+_MARK = "\x01"
+
+
+def _mark_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    marked = {c: F.when((F.col(c) == "") | F.col(c).startswith(_MARK), F.concat(F.lit(_MARK), c)).otherwise(F.col(c)) for c in texts}
+    return df.withColumns(marked) if marked else df
+
+
+def _unmark_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
+    plain = {c: F.when(F.col(c).startswith(_MARK), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts}
+    return df.withColumns(plain) if plain else df
 
 
 def _merge_schema(old: T.StructType, new: T.StructType) -> T.StructType:
@@ -142,7 +170,7 @@ def write_table(
     else:
         schema, folders = df.schema, ()
     folder = f"data-{uuid.uuid4().hex}"
-    writer = df.write.mode("errorifexists")
+    writer = _mark_empty(df, parts).write.mode("errorifexists")
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(_join(path, folder))
@@ -200,7 +228,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence[s
     replaced = {f"{column}={v}" for v in values}
     kept = [e for e in _partition_entries(spark, path, prev) if e.split("/")[-1] not in replaced]
     folder = f"data-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(_join(path, folder))
+    _mark_empty(df, [column]).write.mode("errorifexists").partitionBy(column).parquet(_join(path, folder))
     fs, p = _fs(spark, _join(path, folder))
     written = [f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
     info = dict(prev.info)
@@ -245,7 +273,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
             out = out.unionByName(f)
     else:
         out = reader.parquet(*[_folder(path, f) for f in commit.folders])
-    return out.select(*commit.schema.fieldNames())
+    return _unmark_empty(out, commit.partition_by).select(*commit.schema.fieldNames())
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

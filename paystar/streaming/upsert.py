@@ -30,11 +30,14 @@ def silver_stream_upsert(
     research_schema: T.StructType,
     state_path: str,
     checkpoint_path: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every file available in the two input folders, then return Silver."""
-    general = spark.readStream.schema(general_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(general_dir)
-    research = spark.readStream.schema(research_schema).option("maxFilesPerTrigger", files_per_trigger).parquet(research_dir)
+    """Process every file available in the two input folders, then return Silver.
+
+    A micro-batch takes all new files, or ``files_per_trigger`` of each folder."""
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
+    general = spark.readStream.schema(general_schema).options(**limit).parquet(general_dir)
+    research = spark.readStream.schema(research_schema).options(**limit).parquet(research_dir)
     prepared = union_sources([conform_general(general), conform_research(research)])
 
     def apply(batch: DataFrame, batch_id: int) -> None:

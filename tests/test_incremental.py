@@ -84,3 +84,7 @@ def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
     assert {f for f in after if "_v_part=2023" in f} == files_2023
     amounts = sorted(float(r["amount_usd"]) for r in current_rows(tables.read_table(spark, state_path)).collect())
     assert amounts == [1.0, 3.0]
+
+    again = incremental.upsert_silver(spark, state_path, spark.createDataFrame([row("2", "2024", t2, "3.00")], schema))
+    assert again == {"inserted": 0, "updated": 0, "deleted": 0}
+    assert tables.data_files(spark, state_path) == after

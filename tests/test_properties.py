@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
@@ -97,15 +98,16 @@ def test_company_name_norm_matches_python(spark, values):
 
 
 def _brute_force_latest(rows):
-    """Newest load, then greatest parsed year (NULL last), deletion first, then the remaining
-    fields ascending (NULL first); dropped when the winner is a deletion."""
+    """Newest load, then greatest parsed year (NULL last), deletion first, then the least
+    digest of the remaining fields; dropped when the winner is a deletion."""
     def year(r):
         return py_int(r[2]) if r[2] is not None else None
 
     def key(r):
         ts, y = r[3], year(r)
         deletion = (r[1] or "").upper() == "DELETE"
-        rest = tuple((x is not None, x or "") for x in (r[1], r[2], r[4]))
+        fields = "".join("-" if x is None else f"{len(x)}:{x}" for x in (r[1], r[2], r[4]))
+        rest = hashlib.md5(fields.encode()).hexdigest()
         return ((-ts.timestamp()), (y is None, -(y or 0)), not deletion, rest)
 
     out = {}

@@ -54,3 +54,25 @@ def test_rows_in_equal_rows_out_plus_superseded_plus_deleted(spark):
     assert m["silver_in"] == m["silver_out"] + m["superseded"] + m["deleted"]
     assert m["gold:fact_payment"] == m["silver_out"]
     assert m["silver_in"] == m["source:general_payments"] + m["source:research_payments"]
+
+
+def test_absent_source_is_skipped(spark, tmp_path):
+    from paystar.sources.catalog import read_payments
+    from tests.conftest import data_dir
+
+    general, _ = read_payments(spark, data_dir("odd"))
+    general.write.parquet(str(tmp_path / "general_payments.parquet"))
+    assert silver.union_sources(spark, str(tmp_path)).count() == general.count()
+
+
+def test_dates_shuffle_only_what_ranks_versions_and_the_date(spark):
+    from paystar.plans import gold
+    from tests.conftest import data_dir
+
+    node = gold.dim_date(spark, data_dir("odd"))._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    shuffled = node.children().head().output()
+    assert {shuffled.apply(i).name() for i in range(shuffled.size())} == {
+        "payment_id", "payment_date", "_ingest_timestamp", "_is_deletion", "_v_year", "_v_digest"
+    }

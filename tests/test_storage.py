@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import types as T
 
@@ -107,7 +109,7 @@ def test_partition_filter_reaches_the_scan(spark, tmp_path):
     tables.write_table(spark.createDataFrame(rows, SCHEMA), loc, partition_by=["year"])
     df = tables.read_table(spark, loc).where(F.col("year") == "2022")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year#", plan)
     assert sorted(r["id"] for r in df.collect()) == sorted(str(i) for i in range(40) if i % 4 == 2)
 
 
@@ -123,3 +125,20 @@ def test_reports_on_the_published_star_equal_the_direct_job(spark, tmp_path):
     from tests.frames import spark_rows
 
     assert spark_rows(from_star) == spark_rows(gold.high_scrutiny_spend_by_manufacturer(spark, folder))
+
+
+def test_partition_column_keeps_empty_text_and_null_apart(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    rows = [("1", ""), ("2", None), ("3", "\x01"), ("4", " "), ("5", "2024")]
+    tables.write_table(spark.createDataFrame(rows, SCHEMA), loc, partition_by=["year"])
+    tables.compact_table(spark, loc)
+    assert sorted(tuple(r) for r in tables.read_table(spark, loc).collect()) == rows
+
+
+def test_commit_record_appears_whole_and_only_once(spark, tmp_path):
+    loc = tmp_path / "t"
+    first = tables.write_table(spark.createDataFrame([("1", "2024")], SCHEMA), str(loc))
+    (loc / "_commits" / ".unfinished").write_text('{"folders": [')  # made up for the test: a writer that stopped midway
+    with pytest.raises(Exception, match="exist"):
+        tables._write_commit(spark, str(loc), first)
+    assert [tuple(r) for r in tables.read_table(spark, str(loc)).collect()] == [("1", "2024")]
