@@ -184,7 +184,8 @@ def test_plans_limit_groups_before_the_shuffle_and_fact_adds_no_shuffle(spark):
     fact_plan = dims.fact_payment(s)._jdf.queryExecution().executedPlan().toString()
     assert fact_plan.count("Exchange") == plan.count("Exchange")
     rec_plan = dims.dim_recipient(s)._jdf.queryExecution().executedPlan().toString()
-    assert rec_plan.count("WindowGroupLimit") >= 3
+    # Versions are limited before their shuffle, recipients are aggregated before theirs.
+    assert rec_plan.count("WindowGroupLimit") == 2 and "partial_max_by" in rec_plan
 
 
 def _history_brute_force(rows):
