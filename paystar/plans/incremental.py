@@ -1,12 +1,14 @@
 """Incremental Silver: apply a new load's versions to the stored Silver state in place.
 
-The state table is partitioned by program year; an upsert rewrites only the
-partitions that gain, lose or change a row and keeps the others by reference.
+Silver is a typed table partitioned by program year. Beside it, a table of the current
+versions as loaded remembers deletions and what versions are ranked by. An upsert rewrites
+only the partitions of both that gain, lose or change a row and keeps the others by reference.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +17,14 @@ from paystar.operators.merge import KEY, PARTITION, current_rows, merge_changes,
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
-from paystar.sources.scratch import fresh_dir, materialize
+from paystar.sources.scratch import fresh_dir, work_folder
 
+log = logging.getLogger(__name__)
 CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
+#: Spark's folder name for rows without a partition value.
+_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
+
 
 def initial_state(conformed: DataFrame) -> DataFrame:
     """The Silver state of a full build: current versions as loaded, tombstones included."""
@@ -29,8 +35,25 @@ def write_state(state: DataFrame, state_path: str, info: dict[str, str] | None =
     tables.write_table(state, state_path, partition_by=[PARTITION], info=info)
 
 
-def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame, info: dict[str, str] | None = None) -> dict:
-    """Merge conformed ``batch`` rows into the state at ``state_path``; returns the counts.
+def versions_path(silver_path: str) -> str:
+    """Where the versions behind a Silver table are kept."""
+    return f"{silver_path.rstrip('/')}_versions"
+
+
+def start_silver(conformed: DataFrame, silver_path: str, info: dict[str, str] | None = None) -> None:
+    """Write the first Silver table and its versions. The versions come last: their commit
+    says that the load is complete."""
+    with work_folder(conformed.sparkSession, "first-versions") as work:
+        state = work.store(initial_state(conformed))
+        tables.write_table(current_rows(state), silver_path, partition_by=["program_year"])
+        write_state(state, versions_path(silver_path), info)
+
+
+def upsert_silver(
+    spark: SparkSession, state_path: str, batch: DataFrame, info: dict[str, str] | None = None, silver_path: str | None = None
+) -> dict:
+    """Merge conformed ``batch`` rows into the versions at ``state_path``, and into the typed
+    table at ``silver_path`` if given; returns the rows inserted, updated and deleted.
 
     The batch's winners are computed once (written to scratch); the partitions holding
     a replaced or new row (none, if the batch was merged before) are rewritten from the old partition minus the batch's ids
@@ -38,29 +61,37 @@ def upsert_silver(spark: SparkSession, state_path: str, batch: DataFrame, info:
     """
     state = tables.read_table(spark, state_path)
     m = merge_changes(state, batch)
-    merged = materialize(m.merged.select(*state.columns), "merge-winners")
-    counts = m.stats.first().asDict()
-    ids = merged.select(KEY)
-    replaced = state.join(ids, state[KEY].eqNullSafe(ids[KEY]), "left_semi")
-    changed_parts = replaced.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
-    parts = sorted(r[0] for r in changed_parts.collect())
-    if parts:
-        old = state.where(F.col(PARTITION).isin(parts))
-        kept = old.join(ids, old[KEY].eqNullSafe(ids[KEY]), "left_anti")
-        tables.replace_partitions(kept.unionByName(merged), state_path, PARTITION, parts)
+    with work_folder(spark, "merge-winners") as work:
+        merged = work.store(m.merged.select(*state.columns))
+        counts = m.stats.first().asDict()
+        ids = merged.select(KEY)
+        replaced = state.join(ids, state[KEY].eqNullSafe(ids[KEY]), "left_semi")
+        changed_parts = replaced.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
+        parts = sorted(r[0] for r in changed_parts.collect())
+        if parts:
+            old = state.where(F.col(PARTITION).isin(parts))
+            rows = old.join(ids, old[KEY].eqNullSafe(ids[KEY]), "left_anti").unionByName(merged)
+            if silver_path:
+                # Silver first: if the job fails before the versions are written, the same batch
+                # finds the same changes again.
+                years = [_NO_YEAR if p == "none" else p for p in parts]
+                tables.replace_partitions(current_rows(rows), silver_path, "program_year", years)
+            tables.replace_partitions(rows, state_path, PARTITION, parts)
     if info:
         tables.with_info(spark, state_path, info)
+    log.info("upsert into %s: %s", silver_path or state_path, counts)
     return counts
 
 
 def silver_incremental_merge(
-    spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF, state_path: str | None = None
+    spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF, silver_path: str | None = None
 ) -> DataFrame:
     """Silver built from loads before ``cutoff``, then the later loads merged in as an upsert."""
-    state_path = state_path or fresh_dir(spark, "silver-state")
+    silver_path = silver_path or fresh_dir(spark, "silver")
     general, research = read_payments(spark, source_dir)
     conformed = conformed_payments(general, research)
     c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    write_state(initial_state(conformed.where(F.col("_ingest_timestamp") < c)), state_path)
-    upsert_silver(spark, state_path, conformed.where(~(F.col("_ingest_timestamp") < c)))
-    return current_rows(tables.read_table(spark, state_path))
+    start_silver(conformed.where(F.col("_ingest_timestamp") < c), silver_path)
+    later = conformed.where(~(F.col("_ingest_timestamp") < c))
+    upsert_silver(spark, versions_path(silver_path), later, silver_path=silver_path)
+    return tables.read_table(spark, silver_path)

@@ -8,7 +8,8 @@ failed ``warn`` check is reported and the run continues.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,9 @@ from paystar.operators.quality import (
 from paystar.plans.silver import silver
 from paystar.sources import tables
 from paystar.sources.catalog import EXPECTATIONS, read_payments, read_table
-from paystar.sources.scratch import fresh_dir, materialize
+from paystar.sources.scratch import fresh_dir, materialize, work_folder
 
+log = logging.getLogger(__name__)
 RUN_ID = "manual-run"
 CLOCK = dt.datetime(2026, 1, 1, 0, 0, 0)
 CHANGE_TYPES = ("NEW", "CHANGED", "UNCHANGED", "DELETE")
@@ -94,15 +96,17 @@ def dq_suite(spark: SparkSession, source_dir: str, run_id: str = RUN_ID, checked
 def append_results(results: DataFrame, log_path: str) -> DataFrame | None:
     """Append results to the quality log; no rows write nothing (and create no table).
 
-    The results are computed once into scratch Parquet; the emptiness test, the append
-    and the gate summary all read that copy instead of re-running the checks. Returns
-    the appended rows.
+    The results are computed once into scratch Parquet; the emptiness test and the append
+    read that copy instead of re-running the checks. Returns the appended rows.
     """
-    computed = materialize(results, "quality-results")
-    if computed.isEmpty():
-        return None
-    tables.write_table(computed, log_path, mode="append", merge_schema=True)
-    return computed
+    spark = results.sparkSession
+    before = tables.latest_commit(spark, log_path)
+    with work_folder(spark, "quality-results") as work:
+        computed = work.store(results)
+        if computed.isEmpty():
+            return None
+        tables.write_table(computed, log_path, mode="append", merge_schema=True)
+    return tables.rows_since(spark, log_path, before)
 
 
 def dq_log(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
@@ -115,7 +119,8 @@ def dq_log(spark: SparkSession, source_dir: str, log_path: str | None = None) ->
 
 
 def run_gate(results: DataFrame, log_path: str, fail_on_error: bool = True) -> dict:
-    """Log the results, then summarise them and raise when an error check failed."""
+    """Log the results, then summarise them and raise when an error check failed; without
+    ``fail_on_error`` such a failure is only reported."""
     written = append_results(results, log_path)
     if written is None:
         return {"checks": 0, "passed_checks": 0, "summary": "0/0 checks passed", "raises": False}
@@ -124,17 +129,27 @@ def run_gate(results: DataFrame, log_path: str, fail_on_error: bool = True) -> d
         raise DataQualityError(
             f"{len(summary['failed_errors'])} error check(s) failed: {', '.join(summary['failed_errors'])}"
         )
+    if summary["failed_errors"]:
+        log.warning("failed error checks, run goes on: %s", ", ".join(summary["failed_errors"]))
     return summary
 
 
-def _gated(results: DataFrame, log_path: str | None) -> DataFrame:
+def evidence_since(spark: SparkSession, log_path: str, before: tables.Commit | None) -> DataFrame:
+    """The results logged after version ``before`` of the quality log."""
+    rows = tables.rows_since(spark, log_path, before)
+    return spark.createDataFrame([], RESULT_SCHEMA) if rows is None else rows
+
+
+def _gated(results: DataFrame, log_path: str | None, fail_on_error: bool) -> DataFrame:
     spark = results.sparkSession
     log_path = log_path or fresh_dir(spark, "quality-log")
-    try:
-        run_gate(results, log_path)
-    except DataQualityError:
-        pass
-    return tables.read_table(spark, log_path)
+    before = tables.latest_commit(spark, log_path)
+    run_gate(results, log_path, fail_on_error)
+    return evidence_since(spark, log_path, before)
+
+
+def _keep(label: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda df: materialize(df, label)
 
 
 def bronze_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) -> DataFrame:
@@ -143,32 +158,55 @@ def bronze_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) ->
     return evaluate_suites([("bronze_general", general), ("bronze_research", research)], exp, run_id, checked_at)
 
 
-def silver_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) -> DataFrame:
+def silver_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK, store=_keep("silver")) -> DataFrame:
     """Suite ``silver`` on Silver, written once so the aggregate and the uniqueness count share it."""
     exp = read_table(spark, source_dir, EXPECTATIONS)
-    return evaluate_suites([("silver", materialize(silver(spark, source_dir), "silver"))], exp, run_id, checked_at)
+    return evaluate_suites([("silver", store(silver(spark, source_dir)))], exp, run_id, checked_at)
 
 
-def gold_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK) -> DataFrame:
+def gold_suite_results(spark, source_dir, run_id=RUN_ID, checked_at=CLOCK, store=_keep("fact")) -> DataFrame:
     """Suite ``gold_fact`` on the payment fact, written once for the same reason."""
     exp = read_table(spark, source_dir, EXPECTATIONS)
-    fact = materialize(dims.fact_payment(silver(spark, source_dir)), "fact")
+    fact = store(dims.fact_payment(silver(spark, source_dir)))
     return evaluate_suites([("gold_fact", fact)], exp, run_id, checked_at)
 
 
-def bronze_quality_gate(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
-    """Gate both Bronze tables; returns the logged results (the gate's error is raised and handled)."""
-    return _gated(bronze_suite_results(spark, source_dir), log_path)
+def bronze_quality_gate(
+    spark: SparkSession, source_dir: str, log_path: str | None = None, fail_on_error: bool = True
+) -> DataFrame:
+    """Log the checks of both Bronze tables and return them; raises if an error check failed."""
+    return _gated(bronze_suite_results(spark, source_dir), log_path, fail_on_error)
+
+
+def silver_quality_gate(
+    spark: SparkSession, source_dir: str, log_path: str | None = None, fail_on_error: bool = True
+) -> DataFrame:
+    """Log the checks of Silver and return them; raises if an error check failed."""
+    with work_folder(spark, "silver-gate") as work:
+        return _gated(silver_suite_results(spark, source_dir, store=work.store), log_path, fail_on_error)
+
+
+def gold_quality_gate(
+    spark: SparkSession, source_dir: str, log_path: str | None = None, fail_on_error: bool = True
+) -> DataFrame:
+    """Log the checks of the payment fact and return them; raises if an error check failed."""
+    with work_folder(spark, "gold-gate") as work:
+        return _gated(gold_suite_results(spark, source_dir, store=work.store), log_path, fail_on_error)
+
+
+def bronze_gate_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the Bronze gate logs, whether or not it would stop a run."""
+    return bronze_quality_gate(spark, source_dir, fail_on_error=False)
 
 
-def silver_quality_gate(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
-    """Gate Silver with suite ``silver``; returns the logged results."""
-    return _gated(silver_suite_results(spark, source_dir), log_path)
+def silver_gate_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the Silver gate logs, whether or not it would stop a run."""
+    return silver_quality_gate(spark, source_dir, fail_on_error=False)
 
 
-def gold_quality_gate(spark: SparkSession, source_dir: str, log_path: str | None = None) -> DataFrame:
-    """Gate the payment fact with suite ``gold_fact``; returns the logged results."""
-    return _gated(gold_suite_results(spark, source_dir), log_path)
+def gold_gate_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the Gold gate logs, whether or not it would stop a run."""
+    return gold_quality_gate(spark, source_dir, fail_on_error=False)
 
 
 def dq_gate(spark: SparkSession, source_dir: str) -> DataFrame:

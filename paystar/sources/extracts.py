@@ -1,10 +1,10 @@
 """Reading headed CSV extracts into Bronze: parse, quarantine, stamp lineage, bound.
 
-Every field is read as a string under a schema built from the header plus a
+Every field is read as a string under a schema built from the file's own header plus a
 corrupt-record column, so a record with too few or too many fields is captured with
-its raw text instead of being padded or cut silently. ``enforceSchema`` is off, so a
-file whose header names differ from the schema (a reordered header) is an error
-rather than a silent column swap. Quoted fields may hold commas, doubled quotes and
+its raw text instead of being padded or cut silently. Files with different headers are
+stacked by column name. ``enforceSchema`` is off, so under a stored schema a file whose
+header names differ from it is an error rather than a silent column swap. Quoted fields may hold commas, doubled quotes and
 line breaks; ``multiLine`` keeps such a record whole, at the price that a file is
 read by one task (the Bronze Parquet copy is splittable afterwards).
 """
@@ -13,12 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 CORRUPT = "_corrupt_record"
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
@@ -39,6 +42,11 @@ def header_schema(spark: SparkSession, paths: Sequence[str], options: Mapping[st
     return T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
 
 
+def store_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
+    """Store a schema in Spark's JSON form at a new location, for ``stored_schema``."""
+    spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(path)
+
+
 def stored_schema(spark: SparkSession, path: str | None) -> T.StructType | None:
     """A schema stored as Spark's JSON form, or ``None`` (read as strings) when no path is
     configured or nothing is stored there. A stored file that does not parse is an error."""
@@ -62,18 +70,29 @@ def csv_scan(
     """Parsed records of the files, all strings, with ``_source_file`` (bare name),
     ``_record_id`` (increasing within a file, in file order) and the corrupt column.
 
-    ``schema`` (for example ``StructType.fromJson`` of a stored schema) replaces the
-    header-derived one; a corrupt-record column is added when it lacks one.
+    Each file is read under its own header; a column that only other files have is NULL.
+    ``schema`` (for example a stored one) replaces the headers'; a corrupt-record column is
+    added when it lacks one.
     """
     paths = list(paths)
     if not paths:
         raise FileNotFoundError("no input files")
-    if schema is None:
-        schema = header_schema(spark, paths, options)
-    elif CORRUPT not in schema.fieldNames():
-        schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    opts = {**CSV_OPTIONS, **(options or {})}
-    df = spark.read.options(**opts).schema(schema).csv(paths)
+    if schema is not None:
+        if CORRUPT not in schema.fieldNames():
+            schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+        return _scan(spark, paths, schema, options)
+    layouts: dict[str, list[str]] = {}
+    for path in paths:
+        layouts.setdefault(header_schema(spark, [path], options).json(), []).append(path)
+    scans = [_scan(spark, same, T.StructType.fromJson(json.loads(s)), options) for s, same in layouts.items()]
+    out = scans[0]
+    for other in scans[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
+def _scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType, options: Mapping[str, str] | None) -> DataFrame:
+    df = spark.read.options(**{**CSV_OPTIONS, **(options or {})}).schema(schema).csv(list(paths))
     return df.select(
         "*",
         F.col("_metadata.file_name").alias("_source_file"),
@@ -116,6 +135,15 @@ def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_quarantine(bad: DataFrame, location: str) -> int:
+    """Write quarantined records as JSON lines, unless there are none; returns their number."""
+    count = bad.count()
+    if count:
+        bad.write.mode("overwrite").json(location)
+    log.info("%d records quarantined at %s", count, location)
+    return count
+
+
 def quarantine_counts(records: DataFrame) -> DataFrame:
     """Per file: records read, well-formed and quarantined (records = well_formed + quarantined)."""
     return records.groupBy(F.col("_source_file").alias("file_name")).agg(

@@ -276,6 +276,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return _unmark_empty(out, commit.partition_by).select(*commit.schema.fieldNames())
 
 
+def rows_since(spark: SparkSession, path: str, before: Commit | None) -> DataFrame | None:
+    """Rows appended to an unpartitioned table after version ``before`` (None: all rows);
+    None if there are no new ones."""
+    now = latest_commit(spark, path)
+    known = set(before.folders) if before else set()
+    added = [_folder(path, f) for f in now.folders if f not in known] if now else []
+    return spark.read.schema(now.schema).parquet(*added) if added else None
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Only a missing location counts as absent."""
     return path_exists(spark, path)

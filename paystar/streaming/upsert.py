@@ -2,7 +2,7 @@
 
 Bronze files arriving in the input folders are read with Structured Streaming and
 conformed row by row, and each micro-batch is merged into the
-Silver state table with :func:`paystar.operators.merge.merge_versions`. Rows may
+Silver table with :func:`paystar.plans.incremental.upsert_silver`. Rows may
 arrive in any order: a late older version changes nothing and a remembered
 tombstone keeps a deleted payment deleted. Progress is checkpointed; every state
 version records the id of the batch that produced it, so a batch replayed after a
@@ -15,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from paystar.operators.conform import conform_general, conform_research, union_sources
-from paystar.operators.merge import current_rows, state_of
-from paystar.plans.incremental import upsert_silver, write_state
+from paystar.plans.incremental import start_silver, upsert_silver, versions_path
 from paystar.sources import tables
 
 BATCH_KEY = "batch_id"
@@ -28,11 +27,11 @@ def silver_stream_upsert(
     research_dir: str,
     general_schema: T.StructType,
     research_schema: T.StructType,
-    state_path: str,
+    silver_path: str,
     checkpoint_path: str,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Process every file available in the two input folders, then return Silver.
+    """Process every file available in the two input folders into the table at ``silver_path``.
 
     A micro-batch takes all new files, or ``files_per_trigger`` of each folder."""
     limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
@@ -40,14 +39,16 @@ def silver_stream_upsert(
     research = spark.readStream.schema(research_schema).options(**limit).parquet(research_dir)
     prepared = union_sources([conform_general(general), conform_research(research)])
 
+    versions = versions_path(silver_path)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = tables.latest_commit(spark, state_path)
+        last = tables.latest_commit(spark, versions)
         if last is not None and int(dict(last.info).get(BATCH_KEY, -1)) >= batch_id:
             return
         if last is None:
-            write_state(state_of(batch), state_path, info={BATCH_KEY: str(batch_id)})
+            start_silver(batch, silver_path, info={BATCH_KEY: str(batch_id)})
         else:
-            upsert_silver(spark, state_path, batch, info={BATCH_KEY: str(batch_id)})
+            upsert_silver(spark, versions, batch, info={BATCH_KEY: str(batch_id)}, silver_path=silver_path)
 
     query = (
         prepared.writeStream.foreachBatch(apply)
@@ -56,4 +57,4 @@ def silver_stream_upsert(
         .start()
     )
     query.awaitTermination()
-    return current_rows(tables.read_table(spark, state_path))
+    return tables.read_table(spark, silver_path)

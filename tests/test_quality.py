@@ -23,9 +23,9 @@ CASES = [
     ("dq_suite", q.dq_suite, qs.DQ_SUITE_SQL),
     ("dq_log", q.dq_log, qs.DQ_LOG_SQL),
     ("dq_gate", q.dq_gate, qs.DQ_GATE_SQL),
-    ("bronze_quality_gate", q.bronze_quality_gate, qs.BRONZE_GATE_SQL),
-    ("silver_quality_gate", q.silver_quality_gate, qs.SILVER_GATE_SQL),
-    ("gold_quality_gate", q.gold_quality_gate, qs.GOLD_GATE_SQL),
+    ("bronze_quality_gate", q.bronze_gate_evidence, qs.BRONZE_GATE_SQL),
+    ("silver_quality_gate", q.silver_gate_evidence, qs.SILVER_GATE_SQL),
+    ("gold_quality_gate", q.gold_gate_evidence, qs.GOLD_GATE_SQL),
 ]
 
 
@@ -36,6 +36,15 @@ def test_matches_oracle_sql(spark, scale, name, job, sql):
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
+def test_gate_raises_by_default_and_returns_only_its_own_rows(spark, tmp_path):
+    folder, log_path = data_dir("sf0.001"), str(tmp_path / "log")
+    checks = q.bronze_quality_gate(spark, folder, log_path, fail_on_error=False).count()
+    assert q.bronze_quality_gate(spark, folder, log_path, fail_on_error=False).count() == checks
+    with pytest.raises(DataQualityError):
+        q.bronze_quality_gate(spark, folder, log_path)
+    assert tables.read_table(spark, log_path).count() == 3 * checks
+
+
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.StringType())])
 
 
