@@ -2,11 +2,13 @@
 
 Some vectors serve as pivots. Every vector is described by its nearest pivots in order, and
 stands in the inverted lists of these. Near vectors see nearly the same pivots, so a pair is
-a candidate if it shares enough of them; its cosine is then checked. A pair is judged in the
-list of the first pivot it shares, hence once.
+a candidate if it shares one of them; its cosine is then checked. Pivots lie apart: many of
+them inside one dense group would share its members out among lists that don't meet.
 
-Equal vectors are compared as one. Long lists are split into blocks, and each task compares
-two blocks as matrices, handing on only sums per vector and the links that connect it.
+A pair is judged once: in the list of the pivot nearest to both, or if these differ, of the
+first pivot it shares. Equal vectors are compared as one. Long lists are split into blocks,
+and each task compares two blocks as matrices, handing on only sums per vector and the links
+that connect it.
 """
 
 from __future__ import annotations
@@ -22,15 +24,19 @@ from paystar.llm.vectors import filled, matrix, usable
 from paystar.operators.graph import component_labels
 from paystar.sources.scratch import materialize, work_folder
 
-#: Pivots by which a vector is described, and how many of them a candidate pair shares.
+#: Pivots by which a vector is described.
 NEAREST = 10
-SHARED = 2
 
-#: Pivots for n vectors: this many times the square root of n. Lists then grow as slowly.
+#: Vectors tried as pivots, of n: this many times the square root of n. Lists then grow as slowly.
 PIVOTS = 2.0
 
-#: Vectors of a list in one block.
+#: Least angle between pivots, relative to the widest angle of a link. Groups held together by
+#: links are then not much wider than the surroundings of one pivot.
+APART = 1.5
+
+#: Vectors of a list in one block, and the part of a list that holds vectors of several homes.
 BLOCK = 2_000
+MIXED = -1
 
 
 def _connecting(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +53,17 @@ def _connecting(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndar
             return others, label[others]
 
 
+def _apart(vecs: np.ndarray, threshold: float) -> np.ndarray:
+    """Those of ``vecs``, of length 1, that lie apart from all kept before them."""
+    limit = math.cos(min(math.pi, APART * math.acos(max(-1.0, min(1.0, threshold)))))
+    free, kept = np.ones(len(vecs), bool), []
+    for i in range(len(vecs)):
+        if free[i]:
+            kept.append(i)
+            free &= vecs @ vecs[i] < limit
+    return vecs[kept]
+
+
 def near_vectors(vectors: DataFrame, threshold: float, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """One row per row of ``vectors``: ``row`` (its columns), ``n_links`` (other rows found with a
     cosine of ``threshold`` or more) and ``component_id`` (the least ``key`` that links reach,
@@ -100,9 +117,8 @@ def _links(distinct: DataFrame, count: int, size: int, threshold: float, work) -
     spark = distinct.sparkSession
     chosen = distinct.orderBy(F.col("same.a"), "same").limit(math.ceil(PIVOTS * math.sqrt(count))).select("vec").toArrow()
     pivots = matrix(chosen["vec"].combine_chunks(), size)
-    pivots = spark.sparkContext.broadcast(pivots / np.linalg.norm(pivots, axis=1, keepdims=True))
+    pivots = spark.sparkContext.broadcast(_apart(pivots / np.linalg.norm(pivots, axis=1, keepdims=True), threshold))
     nearest = min(NEAREST, len(pivots.value))
-    shared = min(SHARED, nearest)
 
     def describe(batches):
         for batch in batches:
@@ -114,12 +130,23 @@ def _links(distinct: DataFrame, count: int, size: int, threshold: float, work) -
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], ["node", "times", "vec", "pivots"])
 
     described = work.store(distinct.select("node", "times", "vec").mapInArrow(describe, "node long, times long, vec array<double>, pivots array<int>"))
-    entries = described.select("*", F.explode("pivots").alias("pivot"))
-    blocks = work.store(entries.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    paired = entries.join(blocks, "pivot").select("*", own.alias("block")).select(
-        "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("node", "times", "vec", "pivots", "pivot", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    entries = described.select("*", F.col("pivots")[0].cast("long").alias("home"), F.explode("pivots").alias("pivot"))
+    # Vectors with the same nearest pivot, their home, meet in its list. Where many of them stand
+    # in another list, they get blocks of their own, which aren't compared with each other.
+    apart = (F.col("home") != F.col("pivot")) & (F.col("count") > BLOCK)
+    parts = entries.groupBy("pivot", "home").count().groupBy("pivot", F.when(apart, F.col("home")).otherwise(MIXED).alias("part")).agg(
+        F.ceil(F.sum("count") / BLOCK).alias("blocks")
+    )
+    numbers = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.shiftleft("part", 32) + i)
+    lists = work.store(parts.groupBy("pivot").agg(
+        F.map_from_entries(F.collect_list(F.struct("part", "blocks"))).alias("parts"), F.flatten(F.collect_list(numbers)).alias("all")
+    ))
+    part = F.when(F.map_contains_key("parts", F.col("home")), F.col("home")).otherwise(MIXED)
+    own = F.shiftleft("part", 32) + F.pmod(F.xxhash64("node"), F.col("parts")[F.col("part")])
+    others = F.filter("all", lambda b: (F.col("part") == MIXED) | (F.shiftright(b, 32) != F.col("part")))
+    paired = entries.join(lists, "pivot").withColumn("part", part).select("*", own.alias("block"), F.explode(others).alias("other")).select(
+        "node", "times", "vec", "pivots", "pivot", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
 
     def compare(group: pa.Table) -> pa.Table:
         group = group.combine_chunks()
@@ -134,7 +161,9 @@ def _links(distinct: DataFrame, count: int, size: int, threshold: float, work) -
         marks[np.arange(len(node))[:, None], at.reshape(seen.shape)] = 1
         a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
         earlier = int(np.searchsorted(names, pivot))
-        near = (vecs[a] @ vecs[b].T >= threshold) & (marks[a] @ marks[b].T >= shared) & (marks[a, :earlier] @ marks[b, :earlier].T == 0)
+        home = seen[:, 0]
+        here = np.where(home[a, None] == home[b], home[a, None] == pivot, marks[a, :earlier] @ marks[b, :earlier].T == 0)
+        near = (vecs[a] @ vecs[b].T >= threshold) & here
         if low == high:
             np.fill_diagonal(near, False)
         links = np.zeros(len(node), np.int64)

@@ -49,6 +49,18 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(r.component_id == r.vec_id for r in got if r.n_links == 0)
 
 
+def test_dense_groups_keep_all_links(spark):
+    rng = np.random.default_rng(5)
+    group = rng.normal(size=64) + rng.normal(scale=0.28, size=(2_600, 64))
+    vecs = np.concatenate([group, rng.normal(size=(400, 64))])
+    unit = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    want = near.sum(axis=1) - 1
+    assert 0.5 < near[:2_600, :2_600].mean() < 1
+    got = near_vectors(spark.createDataFrame(list(enumerate(vecs.tolist())), "vec_id long, embedding array<double>"), 0.9)
+    assert {r.vec_id: r.n_links for r in got.select("row.vec_id", "n_links").collect()} == dict(enumerate(want.tolist()))
+
+
 def test_top_k_matches_all_products(spark):
     rows = _vectors()
     used = _used(rows)
