@@ -37,9 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     rows that share it the one with the least hash."""
     named = docs.withColumn("_hash", F.xxhash64("text"))
     groups = near_duplicates(named, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_DISTANCE, keep=["_hash"])
-    group = F.when(F.col("component_id").isNotNull(), F.struct(F.col("component_id"), F.lit(None).cast("long").alias("fp")))
-    group = F.coalesce(group, F.struct(F.lit(None).cast("long").alias("component_id"), F.col("fp")))
-    first = groups.groupBy(group.alias("g")).agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "_hash")).alias("kept"))
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "_hash")).alias("kept"))
     kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept._hash").alias("_kept"))
     found = named.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_hash").eqNullSafe(F.col("_kept")), "left_semi")
     copy = F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("_hash"))

@@ -148,8 +148,9 @@ def near_duplicates(
     docs: DataFrame, shingle: int, max_distance: int, text: str = "text", key: str = "doc_id", keep: list[str] = ()
 ) -> DataFrame:
     """One row per row of ``docs``: ``key``, the columns in ``keep``, ``fp`` (the SimHash as a
-    long) and ``component_id``, the least ``key`` among all documents that chains of
-    fingerprints at most ``max_distance`` bits apart connect, itself included.
+    long), ``component_id``, the least ``key`` among all documents that chains of
+    fingerprints at most ``max_distance`` bits apart connect, itself included, and ``root``,
+    a fingerprint of the component that tells it from others whose least ``key`` is the same.
 
     Rows with equal fingerprints are linked, whatever their text. A NULL ``key`` names no
     component; one made of such rows alone has component NULL. Copies count once: only
@@ -162,5 +163,5 @@ def near_duplicates(
         labels = component_labels(near_links(first, max_distance)).withColumnsRenamed({"node_id": "fp", "component_id": "root"})
         rooted = first.join(labels, "fp", "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
         least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-        named = materialize(rooted.join(least, "root").select("fp", "component_id"), "simhash-components")
-    return prints.join(named, "fp").select(*columns, "fp", "component_id")
+        named = materialize(rooted.join(least, "root").select("fp", "component_id", "root"), "simhash-components")
+    return prints.join(named, "fp").select(*columns, "fp", "component_id", "root")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_near_duplicates
 from paystar.llm.bpe import ByteBpe, encode_and_decode
 from paystar.llm.language_id import identify
 from paystar.llm.line_dedup import remove_repeated_lines
@@ -19,7 +21,7 @@ from paystar.llm.mixing import mix
 from paystar.llm.resharding import cheapest_flow, reshard
 from paystar.llm.simhash import near_duplicates
 from paystar.sources.scratch import fresh_dir
-from tests.llm.corpus import SCHEMA, documents
+from tests.llm.corpus import SCHEMA, documents, sentence
 
 ROWS = documents()
 
@@ -118,6 +120,19 @@ def test_simhash_groups_match_all_pairs(docs):
     assert {(r.doc_id, r.fp % 2**64): r.component_id for r in got} == want
 
 
+def test_unrelated_documents_of_one_id_stay(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, 300) for _ in range(4)]
+    nameless = sentence(rng, 3_000)
+    rows = [(1, t) for t in texts] + [(2, texts[0]), (None, nameless), (None, nameless + " end end0")]
+    made = spark.createDataFrame(rows, "doc_id long, text string")
+    prints = {r.fp for r in near_duplicates(made.where("doc_id is null"), 4, 4).collect()}
+    assert len(prints) == 2
+    kept = without_near_duplicates(spark, made, "").collect()
+    assert sorted(r.text for r in kept if r.doc_id == 1) == sorted(texts)
+    assert [r.doc_id for r in kept if r.doc_id != 1] == [None]
+
+
 def test_language_of_held_out_texts(docs):
     learn = F.col("doc_id") % 5 != 1
     got = docs.select("doc_id", "text", "lang", identify(docs, learn).alias("p")).select("*", "p.*").collect()
