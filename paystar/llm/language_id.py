@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.llm.text import ASCII_LOWER
@@ -124,12 +124,12 @@ def _cut(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded.translate(ASCII_LOWER), np.uint8).reshape(-1, WINDOW), np.array(counts, np.int64)
 
 
-def training_sample(docs: DataFrame, text: str, lang: str, key: Column) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Windows and labels of at most TEXTS_PER_LANGUAGE texts of each language, chosen by the
-    hash of ``key``. Only these windows leave the executors."""
+def training_sample(docs: DataFrame, text: str, lang: str) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Windows and labels of at most TEXTS_PER_LANGUAGE different texts of each language, chosen
+    by their hash. Only these windows leave the executors."""
     labelled = docs.where(F.col(lang).isNotNull() & (F.octet_length(text) > 0))
-    chance = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
+    chance = F.pmod(F.xxhash64(text), F.lit(1 << 30)) / float(1 << 30)
+    counts = {r[0]: r[1] for r in labelled.groupBy(lang).agg(F.approx_count_distinct(F.xxhash64(text))).collect()}
     if not counts:
         return np.zeros((0, WINDOW), np.uint8), np.zeros(0, np.int64), []
     shares = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, 1.5 * TEXTS_PER_LANGUAGE / n))))
@@ -138,15 +138,15 @@ def training_sample(docs: DataFrame, text: str, lang: str, key: Column) -> tuple
     spread = F.array(*(
         F.substring(body, (last * i / max(1, WINDOWS_PER_TEXT - 1)).cast("int") + 1, F.lit(WINDOW)) for i in range(WINDOWS_PER_TEXT)
     ))
-    sample = labelled.where(chance <= shares[F.col(lang)]).select(
+    chosen = labelled.where(chance <= shares[F.col(lang)]).select(
         F.col(lang).alias("lang"), F.array_distinct(spread).alias("windows"), chance.alias("chance")
-    ).orderBy("chance", "lang", "windows").collect()
-    languages, parts, labels, taken = sorted(counts), [], [], dict.fromkeys(counts, 0)
+    ).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "windows"))
+    sample = chosen.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE).orderBy("chance", "lang", "windows").collect()
+    languages, parts, labels = sorted(counts), [], []
     for row in sample:
-        if taken[row.lang] < TEXTS_PER_LANGUAGE:
-            taken[row.lang] += 1
-            parts += map(bytes, row.windows)
-            labels += [languages.index(row.lang)] * len(row.windows)
+        parts += map(bytes, row.windows)
+        labels += [languages.index(row.lang)] * len(row.windows)
     return _cut(parts)[0], np.array(labels, np.int64), languages
 
 
@@ -163,14 +163,14 @@ def _predict(net: ByteConvNet, texts: list[bytes]) -> tuple[np.ndarray, np.ndarr
     return shares.argmax(axis=1), shares.max(axis=1)
 
 
-def identify(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang", key: str = "doc_id") -> Column:
+def identify(docs: DataFrame, learn: Column, text: str = "text", lang: str = "lang") -> Column:
     """``struct<lang_pred: string, score: double>`` for the text of each row.
 
     The network learns from the rows of ``docs`` that ``learn`` marks and whose ``lang`` is
-    known; ``key`` only spreads the training sample over them. A NULL text, one without any
-    letter, and every text if there is nothing to learn from, is ``und`` with score 0.
+    known. A NULL text, one without any letter, and every text if there is nothing to learn
+    from, is ``und`` with score 0.
     """
-    windows, labels, languages = training_sample(docs.where(F.coalesce(learn, F.lit(False))), text, lang, F.col(key))
+    windows, labels, languages = training_sample(docs.where(F.coalesce(learn, F.lit(False))), text, lang)
     if not languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     net = train(windows, labels, languages)

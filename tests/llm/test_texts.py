@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import without_near_duplicates
 from paystar.llm.bpe import ByteBpe, encode_and_decode
-from paystar.llm.language_id import identify
+from paystar.llm.language_id import TEXTS_PER_LANGUAGE, identify, training_sample
 from paystar.llm.line_dedup import remove_repeated_lines
 from paystar.llm.lm_score import Lattice, score_texts
 from paystar.llm.mixing import mix
@@ -144,6 +144,16 @@ def test_language_of_held_out_texts(docs):
     assert sum(r.lang == r.lang_pred for r in judged) >= 0.9 * len(judged)
 
 
+def test_texts_without_id_leave_places_in_the_sample(spark):
+    rows = [(None, f"nameless {i}", "en") for i in range(400)] + [(i, f"named {i}", "en") for i in range(400)]
+    rows += [(None, "copied", "en")] * 400
+    made = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    windows, labels, languages = training_sample(made, "text", "lang")
+    texts = [bytes(w).rstrip(b"\0") for w in windows]
+    assert languages == ["en"] and len(labels) == len(set(texts)) == TEXTS_PER_LANGUAGE
+    assert 100 < sum(t.startswith(b"named") for t in texts) < 200
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b" ab"]
     weights = np.log(np.array([0.1, 0.2, 0.1, 0.2, 0.1, 0.1, 0.2]))
