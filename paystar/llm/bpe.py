@@ -99,7 +99,7 @@ class ByteBpe:
         self._automaton.make_automaton()
         self._whole = {self.token_bytes[t]: self._packed[t] for t in reached}
         self._split = regex.compile(SPLIT_PATTERN)
-        self._inner_space = re.compile(r"\s \s")
+        self._inner_space = re.compile(r"\s (?:\s|\Z)")
         self._pieces = _Memory(self._encode_piece)
         self._words = _Memory(self._encode_word)
 
@@ -170,8 +170,8 @@ class ByteBpe:
         return self._encode_piece(" " + word) if word.isalpha() else self._encode_pieces(" " + word)
 
     def _encode_plain(self, text: str) -> bytes:
-        """A piece begins at each space, except inside longer white space: there the pieces
-        depend on what surrounds them. So most texts can be looked up word by word."""
+        """A piece begins at each space, except inside longer white space and at its end
+        where the text ends: there the pieces depend on what surrounds them. So most texts can be looked up word by word."""
         if self._inner_space.search(text):
             return self._encode_pieces(text)
         first, *words = text.split(" ")

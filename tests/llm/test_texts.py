@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -202,6 +203,18 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark, docs):
         assert list(bpe.encode(text)) == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_spaces_at_the_end_are_one_piece():
+    from tokenizers import Tokenizer
+
+    content = json.loads(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read())
+    letters = sorted(t for t in content["model"]["vocab"] if len(t) == 1)
+    content["model"] |= {"vocab": {t: i for i, t in enumerate([*letters, "ĠĠ"])}, "merges": [["Ġ", "Ġ"]]}
+    content["added_tokens"] = []
+    bpe, reference = ByteBpe(json.dumps(content)), Tokenizer.from_str(json.dumps(content))
+    for text in ("a  ", "a ", "  ", "a   ", "a\n ", "a  \n", "  a", "a  b"):
+        assert list(bpe.encode(text)) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_cheapest_flow_moves_no_more_than_it_must():
     supply, capacity = [50, 30, 10, 10], [25, 25, 25, 25]
     flow = cheapest_flow(supply, capacity, [[int(i != j) for j in range(4)] for i in range(4)])
