@@ -16,9 +16,11 @@ from paystar.llm import bpe
 from paystar.llm.language_id import identify
 from paystar.llm.line_dedup import remove_repeated_lines
 from paystar.llm.lm_score import score_texts
+from paystar.llm.manifest import fold, leaf_digest, witness_digest, witnessed
 from paystar.llm.mixing import mix
 from paystar.llm.resharding import reshard
 from paystar.llm.simhash import near_duplicates
+from paystar.llm.text import lower_ascii
 from paystar.llm.top_k import top_k
 from paystar.llm.url_filter import judge_urls
 from paystar.llm.vector_near_dups import near_vectors
@@ -33,7 +35,7 @@ SIMHASH_SHINGLE, SIMHASH_DISTANCE = 4, 4
 URL_RULES = (
     ("org/", "allow"),
     ("example.org/es/", "block"),
-    ("example.org/en/1", "allow"),
+    ("example.org/en/1", "block"),
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
@@ -118,3 +120,19 @@ def resharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "row.doc_id", "size", F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "moved",
     )
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The place of each document in a hash tree of the corpus, and whether the text as it is now
+    still leads to the root. One in three documents is checked with its text in lower case,
+    as a change that the tree must notice."""
+    docs = read_table(spark, source_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, leaf_digest(*fields, lower_ascii(F.col("text"))))
+    leaves = docs.select("doc_id", "lang", leaf_digest(*fields, F.col("text")).alias("leaf"), changed.alias("changed"))
+    found = witnessed(leaves, "lang", ["doc_id"])
+    folded = found.withColumn("folded_root", fold(F.coalesce("row.changed", "digest"), F.col("witness")))
+    return folded.select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

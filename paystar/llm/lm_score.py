@@ -68,21 +68,21 @@ class Lattice:
     def add_expected_use(self, word: bytes, times: int, use: list[float]) -> None:
         """Add to ``use`` how often each piece is expected in ``times`` occurrences."""
         edges = [(end + 1 - m[0], end + 1, m[1], m[2]) for end, m in self._automaton.iter((b" " + word).decode("latin-1"))]
-        size = len(word) + 1
-        before, after = [0.0] * (size + 1), [0.0] * (size + 1)
-        # Weights are relative to one per byte, so that long words don't underflow.
-        scale = self.log_probability(word) / size
-        weights = [math.exp(e[3] - scale * (e[1] - e[0])) for e in edges]
-        before[0] = after[size] = 1.0
-        for (start, end, _, _), w in zip(edges, weights, strict=True):
-            before[end] += before[start] * w
-        for (start, end, _, _), w in zip(reversed(edges), reversed(weights), strict=True):
-            after[start] += after[end] * w
-        if not 0 < before[size] < math.inf:
-            return
-        times = times / before[size]
-        for (start, end, piece, _), w in zip(edges, weights, strict=True):
-            use[piece] += times * before[start] * w * after[end]
+        before, after = [-math.inf] * (len(word) + 2), [-math.inf] * (len(word) + 2)
+        before[0] = after[-1] = 0.0
+        for start, end, _, weight in edges:
+            before[end] = _log_sum(before[end], before[start] + weight)
+        for start, end, _, weight in reversed(edges):
+            after[start] = _log_sum(after[start], weight + after[end])
+        for start, end, piece, weight in edges:
+            use[piece] += times * math.exp(before[start] + weight + after[end] - before[-1])
+
+
+def _log_sum(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers given by their logarithms."""
+    if a < b:
+        a, b = b, a
+    return a if b == -math.inf else a + math.log1p(math.exp(b - a))
 
 
 def read_pieces(model_file: str) -> tuple[list[bytes], np.ndarray]:
