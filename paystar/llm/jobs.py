@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.llm import bpe
+from paystar.llm.centroids import cluster
 from paystar.llm.language_id import identify
 from paystar.llm.line_dedup import remove_repeated_lines
 from paystar.llm.lm_score import score_texts
 from paystar.llm.manifest import fold, leaf_digest, witness_digest, witnessed
 from paystar.llm.mixing import mix
 from paystar.llm.resharding import reshard
+from paystar.llm.secret_scan import find_secrets
 from paystar.llm.simhash import near_duplicates
 from paystar.llm.text import lower_ascii
 from paystar.llm.top_k import top_k
@@ -136,3 +138,26 @@ def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "row.doc_id", F.col("digest").alias("leaf"), "subroot", "root", witness_digest(F.col("witness")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Embeddings grouped around forty centroids, with distances and a digest of each centroid."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = cluster(vectors, "embedding", size=64, clusters=40, rounds=5, scale=256, start=start, keep=["vec_id"])
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets per document: how many stand there plainly, by kind, and where all of them are."""
+    found = find_secrets(read_table(spark, source_dir, "documents"), keep=["doc_id"])
+    plain = F.filter("findings", lambda f: f["encoding"] == "")
+
+    def spans(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+
+    def plain_ones(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda f: f["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(plain_ones, ("assign", "access", "hex")), F.sha2(spans(plain), 256).alias("base_sha256"), spans(F.col("findings")).alias("spans"))
