@@ -40,6 +40,7 @@ def build_and_publish_gold(
     checked_at: dt.datetime,
     entities: Sequence[str] = GOLD_ORDER,
     compact: bool = False,
+    fail_on_error: bool = True,
 ) -> DataFrame:
     """Write every entity to this run's staging folder, gate the fact with suite
     ``gold_fact`` (results logged first), and only then publish all entities.
@@ -61,7 +62,7 @@ def build_and_publish_gold(
         results = run_suite(
             fact, load_suite(expectations, "gold_fact"), run_id=run_id, pipeline="gold_fact", checked_at=checked_at
         )
-        run_gate(results, log_path)
+        run_gate(results, log_path, fail_on_error)
     for name, _ in counts:
         tables.publish_table(spark, f"{staged_root}/{name}", f"{gold_root.rstrip('/')}/{name}")
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])

@@ -3,10 +3,9 @@
 Every field is read as a string under a schema built from the file's own header plus a
 corrupt-record column, so a record with too few or too many fields is captured with
 its raw text instead of being padded or cut silently. Files with different headers are
-stacked by column name. ``enforceSchema`` is off, so under a stored schema a file whose
-header names differ from it is an error rather than a silent column swap. Quoted fields may hold commas, doubled quotes and
-line breaks; ``multiLine`` keeps such a record whole, at the price that a file is
-read by one task (the Bronze Parquet copy is splittable afterwards).
+stacked by column name. Under a stored schema a file whose header names differ from it is an
+error rather than a silent column swap. Quoted fields may hold commas, doubled quotes and
+line breaks; a large file is still read by many tasks (see :mod:`paystar.sources.csv_records`).
 """
 
 from __future__ import annotations
@@ -15,11 +14,15 @@ import datetime as dt
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystar.sources import csv_records
+from paystar.sources.scratch import WorkFolder
+
 log = logging.getLogger(__name__)
 
 CORRUPT = "_corrupt_record"
@@ -27,19 +30,19 @@ CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
-    "enforceSchema": "false",
 }
 
 
+def _string_schema(names: Sequence[str]) -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in (*names, CORRUPT)])
+
+
 def header_schema(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str] | None = None) -> T.StructType:
     """All-string schema named by the first file's header, plus the corrupt-record column."""
     opts = {**CSV_OPTIONS, **(options or {})}
-    opts.pop("enforceSchema", None)
-    names = spark.read.options(**opts).option("inferSchema", "false").csv(paths[0]).columns
-    return T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())])
+    return _string_schema(spark.read.options(**opts).option("inferSchema", "false").csv(paths[0]).columns)
 
 
 def store_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
@@ -66,66 +69,54 @@ def csv_scan(
     paths: Sequence[str],
     options: Mapping[str, str] | None = None,
     schema: T.StructType | None = None,
+    work: WorkFolder | None = None,
 ) -> DataFrame:
-    """Parsed records of the files, all strings, with ``_source_file`` (bare name),
-    ``_record_id`` (increasing within a file, in file order) and the corrupt column.
+    """Parsed records of the files, all strings, with the corrupt column, ``_source_file`` (bare
+    name) and ``_record_no`` (1 for the first record after a file's header).
 
     Each file is read under its own header; a column that only other files have is NULL.
     ``schema`` (for example a stored one) replaces the headers'; a corrupt-record column is
-    added when it lacks one.
+    added when it lacks one. Lines are stored in ``work``, which must outlive the result, or
+    else stay in the shared scratch folder.
     """
-    paths = list(paths)
     if not paths:
         raise FileNotFoundError("no input files")
+    opts = {**CSV_OPTIONS, **(options or {})}
+    records = csv_records.read_records(spark, paths, opts, work or WorkFolder(spark, "csv-lines"))
+    found = csv_records.headers(records, opts)
     if schema is not None:
         if CORRUPT not in schema.fieldNames():
             schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-        return _scan(spark, paths, schema, options)
-    layouts: dict[str, list[str]] = {}
-    for path in paths:
-        layouts.setdefault(header_schema(spark, [path], options).json(), []).append(path)
-    scans = [_scan(spark, same, T.StructType.fromJson(json.loads(s)), options) for s, same in layouts.items()]
-    out = scans[0]
-    for other in scans[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
-
-
-def _scan(spark: SparkSession, paths: Sequence[str], schema: T.StructType, options: Mapping[str, str] | None) -> DataFrame:
-    df = spark.read.options(**{**CSV_OPTIONS, **(options or {})}).schema(schema).csv(list(paths))
-    return df.select(
-        "*",
-        F.col("_metadata.file_name").alias("_source_file"),
-        F.monotonically_increasing_id().alias("_record_id"),
-    )
+        expected = [n.lower() for n in schema.fieldNames() if n != CORRUPT]
+        for file, names in found.items():
+            if [n.lower() for n in names] != expected:
+                raise ValueError(f"the header of {file} differs from the stored schema: {list(names)}")
+        return _parse(records, schema, opts)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file, names in sorted(found.items()):
+        layouts.setdefault(names, []).append(file)
+    if not layouts:
+        return _parse(records, _string_schema([]), opts)
+    alone = len(layouts) == 1
+    parsed = [_parse(records if alone else records.where(F.col("file").isin(same)), _string_schema(names), opts) for names, same in layouts.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parsed)
+
+
+def _parse(records: DataFrame, schema: T.StructType, options: Mapping[str, str]) -> DataFrame:
+    fields = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema)
+    given = {k: v for k, v in options.items() if k not in ("header", "encoding")}
+    data = records.where(F.col("record_no") > 0)
+    parsed = data.select(F.from_csv("text", fields, given).alias("r"), F.col("file_name").alias("_source_file"), F.col("record_no").alias("_record_no"))
+    return parsed.select("r.*", "_source_file", "_record_no")
 
 
 def stage(records: DataFrame, location: str) -> DataFrame:
-    """Write the parse once to Parquet and read it back.
-
-    The CSV parse (one task per file under ``multiLine``) then happens exactly once;
-    quarantine, counts, lineage and numbering read the splittable, columnar copy, and
-    the record ids stay fixed however often it is read. Spark also refuses queries
-    that touch only the corrupt-record column of a raw CSV scan, which this avoids.
-    """
+    """Write the parse once to Parquet and read it back, for steps that each read all of it:
+    quarantine, counts, lineage."""
     records.write.mode("errorifexists").parquet(location)
     return records.sparkSession.read.parquet(location)
 
 
-def with_record_numbers(records: DataFrame) -> DataFrame:
-    """Adds ``record_no``, 1 for the first record after a file's header.
-
-    Under ``multiLine`` a file is never split, so its records are consecutive within one
-    partition and their increasing ids differ from the file's first id by the record's
-    offset. Only the per-file minimum id (one row per file) is aggregated and joined
-    back; records are not shuffled.
-    """
-    firsts = records.groupBy("_source_file").agg(F.min("_record_id").alias("_first_id"))
-    return records.join(firsts, "_source_file").withColumn(
-        "record_no", F.col("_record_id") - F.col("_first_id") + F.lit(1)
-    ).drop("_first_id")
-
-
 def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(well-formed records without the marker column, quarantined file_name + raw_record)."""
     good = records.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
@@ -168,5 +159,4 @@ def stamp_lineage(df: DataFrame, run_id: str, loaded_at: dt.datetime | None = No
 
 def head_sample(records: DataFrame, n: int) -> DataFrame:
     """The first ``n`` parsed records of each file (malformed ones count); 0 keeps all."""
-    numbered = with_record_numbers(records)
-    return numbered if n == 0 else numbered.where(F.col("record_no") <= n)
+    return records if n == 0 else records.where(F.col("_record_no") <= n)

@@ -163,15 +163,19 @@ def test_csv_quotes_newlines_and_wrong_widths(spark, tmp_path):
         ("1", "x, y", "3"), ("2", "line\nbreak", "3"), ("3", 'say "hi"', None),
     ]
     assert sorted(r["raw_record"] for r in bad.collect()) == ["4,short", "5,a,b,c"]
-    numbered = extracts.with_record_numbers(staged).orderBy("record_no").collect()
+    numbered = staged.orderBy("_record_no").collect()
     assert [r["A"] for r in numbered] == ["1", "2", "3", "4", "5"]
 
 
-def test_reordered_header_is_an_error(spark, tmp_path):
+def test_reordered_headers_are_read_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text("A,B\n1,2\n")
     (tmp_path / "b.csv").write_text("B,A\n3,4\n")
-    with pytest.raises(Exception):
-        extracts.csv_scan(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]).collect()
+    paths = [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    rows = extracts.csv_scan(spark, paths).select("_source_file", "A", "B").collect()
+    assert sorted(tuple(r) for r in rows) == [("a.csv", "1", "2"), ("b.csv", "4", "3")]
+    stored = extracts.header_schema(spark, paths)
+    with pytest.raises(ValueError, match="b.csv differs"):
+        extracts.csv_scan(spark, paths, schema=stored)
 
 
 def test_plans_limit_groups_before_the_shuffle_and_fact_adds_no_shuffle(spark):
