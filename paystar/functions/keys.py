@@ -20,7 +20,7 @@ def hash_key(*cols: str | Column) -> Column:
 
 
 def row_digest(*cols: str) -> Column:
-    """MD5 of the columns as text, in their order. Each value carries its length and NULL has a
-    sign of its own, so different rows never give the same input."""
-    texts = [F.col(c).cast("string") for c in cols]
-    return F.md5(F.concat(*(F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)))
+    """MD5 of the columns as text, in their order, joined by U+001F; NULL is written as U+0001.
+    Rows without these control characters only share a digest if they are equal."""
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("\x01")) for c in cols]
+    return F.md5(F.concat_ws("\x1f", *texts))

@@ -106,10 +106,7 @@ def _observed_expr(df: DataFrame, e: Expectation, aliases: Mapping[str, str] | N
         return F.count(F.lit(1))
     cols = [resolve_column(df, c, aliases) for c in e.columns or ()]
     if e.check_type == "not_null":
-        any_null = F.lit(False)
-        for c in cols:
-            any_null = any_null | F.col(c).isNull()
-        return F.count_if(any_null)
+        return F.count(F.lit(1)) - F.expr(f"count({', '.join(f'`{c}`' for c in cols)})")
     first = cols[0]
     if e.check_type == "accepted_values":
         allowed = list(e.accepted or ())

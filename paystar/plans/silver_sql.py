@@ -109,8 +109,8 @@ def _prepared(from_sql: str) -> str:
 def _latest(frame_sql: str, columns: list[str], keep_deletions: bool = False, carried: tuple[str, ...] = ()) -> str:
     """Current version per payment id of raw conformed rows (year parsed only to order them)."""
     skip = {"payment_id", "_ingest_timestamp"}
-    digest = " || ".join(f"coalesce(length({c}) || ':' || {c}, '-')" for c in columns if c not in skip)
-    tiebreak = ", ".join([f"md5({digest})", *(f"{c} ASC NULLS FIRST" for c in carried)])
+    texts = ", ".join(f"coalesce({c}, chr(1))" for c in columns if c not in skip)
+    tiebreak = ", ".join([f"md5(concat_ws(chr(31), {texts}))", *(f"{c} ASC NULLS FIRST" for c in carried)])
     deletion = "upper(coalesce(change_type, '')) = 'DELETE'"
     ranked = (
         f"SELECT *, {deletion} AS _is_deletion, row_number() OVER (PARTITION BY payment_id ORDER BY "

@@ -106,7 +106,7 @@ def _brute_force_latest(rows):
     def key(r):
         ts, y = r[3], year(r)
         deletion = (r[1] or "").upper() == "DELETE"
-        fields = "".join("-" if x is None else f"{len(x)}:{x}" for x in (r[1], r[2], r[4]))
+        fields = "\x1f".join("\x01" if x is None else x for x in (r[1], r[2], r[4]))
         rest = hashlib.md5(fields.encode()).hexdigest()
         return ((-ts.timestamp()), (y is None, -(y or 0)), not deletion, rest)
 
