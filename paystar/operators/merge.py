@@ -1,99 +1,51 @@
-"""Upserting new versions into a Silver state that remembers deletions.
+"""Which payments of a new load are newer than those already known.
 
-The state holds the current version, as loaded, of every payment id seen,
-tombstones included (flagged ``_is_deletion``), so an older version arriving later
-cannot revive a deleted payment. Choosing the newest version is an arg-max under a
-total order, so merging batches in any order and any grouping gives the same state
-as ranking all rows at once, and merging a batch twice changes nothing.
-
-Only payment ids present in the batch are re-ranked: their state rows are found with
-a semi join, so the ranking shuffles the batch and its matches, not the whole state.
-The state is partitioned by ``_v_part`` (the program year as parsed, or ``none``),
-and an upsert rewrites only the partitions that hold a changed row.
+Beside Silver, a narrow table remembers for every payment id what its current version was
+ranked by, deletions included. So a load meets a few columns instead of all of Silver, and an
+older version that arrives late can't revive a deleted payment. Choosing the newest version is an
+arg-max under a total order: merging loads in any order and grouping gives the same payments
+as ranking all rows at once, and merging a load twice changes nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystar.functions.parse import parse_int
-from paystar.operators.cleanse import latest_version, prepare_payments
+from paystar.operators.cleanse import RANK_COLUMNS, latest_version
 
 KEY = "payment_id"
-PARTITION = "_v_part"
-
-
-def partition_value() -> Column:
-    """Partition of a state row: its program year as an integer, or ``none``."""
-    return F.coalesce(parse_int("program_year").cast("string"), F.lit("none"))
-
-
-def _on_key(left: DataFrame, right: DataFrame):
-    return left[KEY].eqNullSafe(right[KEY])
-
-
-def payment_columns(state: DataFrame) -> list[str]:
-    return [c for c in state.columns if c not in ("_is_deletion", PARTITION)]
-
-
-@dataclass
-class Merge:
-    """The outcome of merging one batch: the new winners of the batch's ids, the state
-    rows they were compared with, and one row of inserted/updated/deleted counts."""
-
-    merged: DataFrame
-    touched: DataFrame
-    stats: DataFrame
-
 
-def merge_changes(state: DataFrame, batch: DataFrame) -> Merge:
-    """New winners for the ids of ``batch`` (conformed rows as loaded) against ``state``.
+#: The columns of the table of versions, which is partitioned by the last one.
+PARTITION = "year"
+VERSION_COLUMNS = (KEY, *RANK_COLUMNS, PARTITION)
 
-    Among identical versions the state's copy wins, so a repeated batch counts no updates.
-    """
-    columns = payment_columns(state)
-    fresh = latest_version(batch.select(*columns), keep_deletions=True)
-    keys = fresh.select(KEY)
-    touched = state.join(keys, _on_key(state, keys), "left_semi")
-    candidates = touched.select(*columns, F.lit(False).alias("_v_from_batch")).unionByName(
-        fresh.select(*columns, F.lit(True).alias("_v_from_batch"))
-    )
-    merged = latest_version(candidates, keep_deletions=True, then_by=[F.col("_v_from_batch").asc()])
 
-    before = touched.select(F.col(KEY).alias("_k"), (~F.col("_is_deletion")).alias("_was_live"))
-    after = merged.select(
-        F.col(KEY).alias("_k"), (~F.col("_is_deletion")).alias("_is_live"), F.col("_v_from_batch").alias("_changed")
-    )
-    diff = after.join(before, after["_k"].eqNullSafe(before["_k"]), "left")
-    was_live = F.coalesce(F.col("_was_live"), F.lit(False))
-    stats = diff.agg(
-        F.count_if(F.col("_is_live") & ~was_live).alias("inserted"),
-        F.count_if(F.col("_is_live") & was_live & F.col("_changed")).alias("updated"),
-        F.count_if(~F.col("_is_live") & was_live).alias("deleted"),
-    )
-    merged = merged.where(F.col("_v_from_batch")).drop("_v_from_batch").withColumn(PARTITION, partition_value())
-    return Merge(merged=merged, touched=touched, stats=stats)
+def ranked(rows: DataFrame) -> DataFrame:
+    """The current version of each payment in conformed ``rows``, deletions included, with what it was
+    ranked by and its partition: the program year, or ``none``."""
+    newest = latest_version(rows, keep_deletions=True, keep_rank=True)
+    return newest.withColumn(PARTITION, F.coalesce(F.col("_v_year").cast("string"), F.lit("none")))
 
 
-def merge_versions(state: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(whole new state, counts) — the state with the batch's winners in place."""
-    if PARTITION not in state.columns:
-        state = state.withColumn(PARTITION, partition_value())
-    m = merge_changes(state, batch)
-    replaced = m.merged.select(KEY)
-    kept = state.join(replaced, _on_key(state, replaced), "left_anti")
-    return kept.unionByName(m.merged.select(*state.columns)), m.stats
+def _is_newer() -> Column:
+    """Whether a version outranks the ``known`` one."""
+    own = F.struct("_ingest_timestamp", "_v_year", "_is_deletion")
+    known = F.struct("known._ingest_timestamp", "known._v_year", "known._is_deletion")
+    return (own > known) | (own.eqNullSafe(known) & (F.col("_v_digest") < F.col("known._v_digest")))
 
 
-def state_of(conformed: DataFrame) -> DataFrame:
-    """The state of a full build: current versions as loaded, tombstones included."""
-    return latest_version(conformed, keep_deletions=True).withColumn(PARTITION, partition_value())
+def newer_versions(versions: DataFrame, batch: DataFrame) -> DataFrame:
+    """The :func:`ranked` versions of ``batch`` that are newer than those in ``versions`` or of payments not
+    seen yet, each with the ``known`` version that it replaces (NULL if none)."""
+    fresh = ranked(batch)
+    known = versions.select(F.struct(*VERSION_COLUMNS).alias("known"))
+    joined = fresh.join(known, fresh[KEY].eqNullSafe(known["known"][KEY]), "left")
+    return joined.where(F.col("known").isNull() | _is_newer())
 
 
-def current_rows(state: DataFrame) -> DataFrame:
-    """Silver rows of a state: live payments only, cleaned, typed and keyed."""
-    live = state.where(~F.col("_is_deletion")).drop("_is_deletion", PARTITION)
-    return prepare_payments(live)
+def merge_counts(newer: DataFrame) -> dict[str, int]:
+    """Payments that :func:`newer_versions` add to Silver, change in it and take from it."""
+    live, was_live = ~F.col("_is_deletion"), F.coalesce(~F.col("known._is_deletion"), F.lit(False))
+    cases = {"inserted": live & ~was_live, "updated": live & was_live, "deleted": ~live & was_live}
+    return newer.agg(*(F.count_if(c).alias(name) for name, c in cases.items())).first().asDict()

@@ -3,13 +3,15 @@
 A suite is a list of expectations on one table. Every not-null, row-count,
 accepted-values and non-negative check of the suite is computed in one aggregate
 over one scan; each uniqueness check is one grouped aggregate (rows minus distinct
-key combinations, NULL counting as a value). The results are one row per
+key combinations, NULL counting as a value). A ``references`` check counts rows whose key has
+no row in another table, which ``accepted`` names. The results are one row per
 expectation, ready to append to the quality log.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,9 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paystar.functions.keys import NULL_TOKEN
 from paystar.operators.conform import resolve_column
 
-CHECK_TYPES = ("not_null", "unique", "row_count_min", "accepted_values", "non_negative")
+CHECK_TYPES = ("not_null", "unique", "row_count_min", "accepted_values", "non_negative", "references")
+
+#: The hash key of a missing value, which refers to nothing.
+NO_REFERENCE = hashlib.sha256(NULL_TOKEN.encode()).hexdigest()
 SEVERITIES = ("error", "warn")
 
 RESULT_SCHEMA = T.StructType(
@@ -66,6 +72,8 @@ class Expectation:
             raise ValueError(f"unknown severity {self.severity!r}; known: {list(SEVERITIES)}")
         if self.check_type != "row_count_min" and not self.columns:
             raise ValueError(f"{self.check_type} needs columns")
+        if self.check_type == "references" and (len(self.columns) != 1 or len(self.accepted or ()) != 1):
+            raise ValueError("references needs one column, and the name of one table as accepted value")
 
 
 def load_suite(expectations: DataFrame, suite: str) -> list[Expectation]:
@@ -128,6 +136,8 @@ def _expected(e: Expectation) -> str:
             return "a minimum, which is unset" if e.min_value is None else f"at least {e.min_value} rows"
         case "accepted_values":
             return f"no unlisted {e.columns[0]}"
+        case "references":
+            return f"no {e.columns[0]} without a row in {e.accepted[0]}"
         case _:
             return f"no {e.columns[0]} below zero"
 
@@ -144,14 +154,21 @@ def _meta(e: Expectation, observed: Column) -> Column:
     )
 
 
+def _unmatched(df: DataFrame, key: str, table: DataFrame) -> DataFrame:
+    """One row with the rows of ``df`` whose ``key`` is in no row of ``table``. Keys are counted first,
+    so one that many rows share meets the table once."""
+    used = df.where(F.col(key).isNotNull() & (F.col(key) != NO_REFERENCE)).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return used.join(table.select(F.col(key)), key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_unmatched"))
+
+
 def observed_counts(
-    df: DataFrame, expectations: Sequence[Expectation], aliases: Mapping[str, str] | None = None
+    df: DataFrame, expectations: Sequence[Expectation], aliases: Mapping[str, str] | None = None, references: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """One row per expectation with its observed count (a union of tiny aggregates).
 
     Declared column names match the table's regardless of case, or through ``aliases``.
     """
-    single = [e for e in expectations if e.check_type != "unique"]
+    single = [e for e in expectations if e.check_type not in ("unique", "references")]
     unique = [e for e in expectations if e.check_type == "unique"]
     parts: list[DataFrame] = []
     if single:
@@ -162,6 +179,11 @@ def observed_counts(
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         surplus = per_key.agg(F.coalesce(F.sum("_n") - F.count(F.lit(1)), F.lit(0)).alias("_surplus"))
         parts.append(surplus.select(F.inline(F.array(_meta(e, F.col("_surplus"))))))
+    for e in (e for e in expectations if e.check_type == "references"):
+        if e.accepted[0] not in (references or {}):
+            raise ValueError(f"no table {e.accepted[0]!r} to check {e.columns_text} against")
+        unmatched = _unmatched(df, resolve_column(df, e.columns[0], aliases), references[e.accepted[0]])
+        parts.append(unmatched.select(F.inline(F.array(_meta(e, F.col("_unmatched"))))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -176,18 +198,19 @@ def run_suite(
     pipeline: str,
     checked_at: dt.datetime,
     aliases: Mapping[str, str] | None = None,
+    references: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Result rows of a suite in ``check_no`` order; all share ``checked_at``.
 
     A ``row_count_min`` without a minimum fails: a control with no threshold must
-    not pass silently.
+    not pass silently. ``references`` holds the tables that keys may refer to, by name.
     """
     spark: SparkSession = df.sparkSession
     for e in expectations:
         e.validate()
     if not expectations:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    counts = observed_counts(df, expectations, aliases)
+    counts = observed_counts(df, expectations, aliases, references)
     passed = F.when(
         F.col("check_type") == "row_count_min", F.coalesce(F.col("observed") >= F.col("min_value"), F.lit(False))
     ).otherwise(F.col("observed") == 0)

@@ -123,6 +123,28 @@ GOLD_STAR_BUILD_SQL = with_star(
 )
 
 
+def _references_sql() -> str:
+    """Keys of the fact that are in no dimension of the loads before 2026."""
+    from paystar.operators.conform import PAYMENT_COLUMNS
+    from paystar.plans.silver_sql import UNION_SOURCES_SQL, _latest, _prepared
+
+    earlier = _prepared(_latest(f"SELECT * FROM ({UNION_SOURCES_SQL}) WHERE _ingest_timestamp < TIMESTAMP '2026-01-01'", list(PAYMENT_COLUMNS)))
+    dimensions = {"recipient": _DIM_RECIPIENT, "manufacturer": _DIM_MANUFACTURER, "nature": _DIM_NATURE, "date": _DIM_DATE}
+    checks = " UNION ALL ".join(
+        f"SELECT '{name}_sk' AS columns, 'dim_{name}' AS dimension, count(*) AS observed FROM ({_FACT}) f WHERE {name}_sk <> sha256('~') "
+        f"AND {name}_sk NOT IN (SELECT {name}_sk FROM (WITH silver AS (SELECT * FROM earlier) {sql}))"
+        for name, sql in dimensions.items()
+    )
+    return with_silver(
+        f", earlier AS ({earlier}), checks AS ({checks}) "
+        "SELECT 'manual-run' AS run_id, 'gold_references' AS pipeline, 'references' AS check_type, columns, 'error' AS severity, observed = 0 AS passed, observed, "
+        "'found ' || observed || ', expected no ' || columns || ' without a row in ' || dimension AS detail, TIMESTAMP '2026-01-01' AS checked_at FROM checks"
+    )
+
+
+GOLD_REFERENCES_SQL = _references_sql()
+
+
 def _reconciliation_sql() -> str:
     from paystar.operators.conform import PAYMENT_COLUMNS
     from paystar.plans.silver_sql import UNION_SOURCES_SQL, _latest

@@ -1,8 +1,8 @@
-"""Incremental Silver: apply a new load's versions to the stored Silver state in place.
+"""Incremental Silver: apply a new load's versions to the stored Silver table in place.
 
-Silver is a typed table partitioned by program year. Beside it, a table of the current
-versions as loaded remembers deletions and what versions are ranked by. An upsert rewrites
-only the partitions of both that gain, lose or change a row and keeps the others by reference.
+Silver is a typed table partitioned by program year, with a narrow table of versions beside it
+(see :mod:`paystar.operators.merge`). An upsert rewrites only the partitions of both that gain, lose
+or change a row.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.operators.merge import KEY, PARTITION, current_rows, merge_changes, state_of
+from paystar.operators.cleanse import RANK_COLUMNS, prepare_payments
+from paystar.operators.merge import KEY, PARTITION, VERSION_COLUMNS, merge_counts, newer_versions, ranked
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
@@ -26,60 +27,53 @@ CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
 _NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
 
 
-def initial_state(conformed: DataFrame) -> DataFrame:
-    """The Silver state of a full build: current versions as loaded, tombstones included."""
-    return state_of(conformed)
-
-
-def write_state(state: DataFrame, state_path: str, info: dict[str, str] | None = None) -> None:
-    tables.write_table(state, state_path, partition_by=[PARTITION], info=info)
-
-
 def versions_path(silver_path: str) -> str:
     """Where the versions behind a Silver table are kept."""
     return f"{silver_path.rstrip('/')}_versions"
 
 
-def start_silver(conformed: DataFrame, silver_path: str, info: dict[str, str] | None = None) -> None:
-    """Write the first Silver table and its versions. The versions come last: their commit
-    says that the load is complete."""
+def _silver_rows(versions: DataFrame) -> DataFrame:
+    """Silver's rows of ranked versions: live payments, cleaned, typed and keyed."""
+    extra = [c for c in (*RANK_COLUMNS, PARTITION, "known") if c != "_ingest_timestamp"]
+    return prepare_payments(versions.where(~F.col("_is_deletion")).drop(*extra))
+
+
+def start_silver(conformed: DataFrame, silver_path: str) -> None:
+    """Write the first Silver table and its versions. The versions come last: once they are
+    there, the load is complete."""
     with work_folder(conformed.sparkSession, "first-versions") as work:
-        state = work.store(initial_state(conformed))
-        tables.write_table(current_rows(state), silver_path, partition_by=["program_year"])
-        write_state(state, versions_path(silver_path), info)
+        newest = work.store(ranked(conformed))
+        tables.write_table(_silver_rows(newest), silver_path, partition_by=["program_year"])
+        tables.write_table(newest.select(*VERSION_COLUMNS), versions_path(silver_path), partition_by=[PARTITION])
 
 
-def upsert_silver(
-    spark: SparkSession, state_path: str, batch: DataFrame, info: dict[str, str] | None = None, silver_path: str | None = None
-) -> dict:
-    """Merge conformed ``batch`` rows into the versions at ``state_path``, and into the typed
-    table at ``silver_path`` if given; returns the rows inserted, updated and deleted.
+def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> dict[str, int]:
+    """Merge conformed ``batch`` rows into the Silver table; returns the rows inserted, updated and deleted.
 
-    The batch's winners are computed once (written to scratch); the partitions holding
-    a replaced or new row (none, if the batch was merged before) are rewritten from the old partition minus the batch's ids
-    plus the winners, and every other partition is kept as it is.
+    Versions newer than the known ones are found first and written to scratch. Silver is read once, and
+    only in the partitions that they touch (none, if the batch was merged before).
     """
-    state = tables.read_table(spark, state_path)
-    m = merge_changes(state, batch)
-    with work_folder(spark, "merge-winners") as work:
-        merged = work.store(m.merged.select(*state.columns))
-        counts = m.stats.first().asDict()
-        ids = merged.select(KEY)
-        replaced = state.join(ids, state[KEY].eqNullSafe(ids[KEY]), "left_semi")
-        changed_parts = replaced.select(PARTITION).unionByName(merged.select(PARTITION)).distinct()
-        parts = sorted(r[0] for r in changed_parts.collect())
-        if parts:
-            old = state.where(F.col(PARTITION).isin(parts))
-            rows = old.join(ids, old[KEY].eqNullSafe(ids[KEY]), "left_anti").unionByName(merged)
-            if silver_path:
-                # Silver first: if the job fails before the versions are written, the same batch
-                # finds the same changes again.
-                years = [_NO_YEAR if p == "none" else p for p in parts]
-                tables.replace_partitions(current_rows(rows), silver_path, "program_year", years)
-            tables.replace_partitions(rows, state_path, PARTITION, parts)
-    if info:
-        tables.with_info(spark, state_path, info)
-    log.info("upsert into %s: %s", silver_path or state_path, counts)
+    versions = tables.read_table(spark, versions_path(silver_path))
+    with work_folder(spark, "newer-versions") as work:
+        newer = work.store(newer_versions(versions, batch))
+        counts = merge_counts(newer)
+        touched = newer.select(F.explode(F.array_compact(F.array(PARTITION, f"known.{PARTITION}")))).distinct()
+        years = sorted(r[0] for r in touched.collect())
+        if years:
+            ids = newer.select(F.col(KEY).alias("_id"))
+
+            def kept(table: DataFrame, year: str) -> DataFrame:
+                in_years = table.where(F.coalesce(F.col(year).cast("string"), F.lit("none")).isin(years))
+                return in_years.join(ids, in_years[KEY].eqNullSafe(ids["_id"]), "left_anti")
+
+            # Silver first: if the job fails before the versions are written, the same batch finds the
+            # same changes again.
+            silver = kept(tables.read_table(spark, silver_path), "program_year")
+            folders = [_NO_YEAR if y == "none" else y for y in years]
+            tables.replace_partitions(silver.unionByName(_silver_rows(newer)), silver_path, folders)
+            rest = kept(versions, PARTITION)
+            tables.replace_partitions(rest.unionByName(newer.select(*VERSION_COLUMNS)), versions_path(silver_path), years)
+    log.info("upsert into %s: %s", silver_path, counts)
     return counts
 
 
@@ -90,8 +84,7 @@ def silver_incremental_merge(
     silver_path = silver_path or fresh_dir(spark, "silver")
     general, research = read_payments(spark, source_dir)
     conformed = conformed_payments(general, research)
-    c = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    start_silver(conformed.where(F.col("_ingest_timestamp") < c), silver_path)
-    later = conformed.where(~(F.col("_ingest_timestamp") < c))
-    upsert_silver(spark, versions_path(silver_path), later, silver_path=silver_path)
+    is_new = F.col("_ingest_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
+    start_silver(conformed.where(~is_new), silver_path)
+    upsert_silver(spark, silver_path, conformed.where(is_new))
     return tables.read_table(spark, silver_path)

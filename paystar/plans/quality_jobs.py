@@ -100,7 +100,7 @@ def append_results(results: DataFrame, log_path: str) -> DataFrame | None:
     read that copy instead of re-running the checks. Returns the appended rows.
     """
     spark = results.sparkSession
-    before = tables.latest_commit(spark, log_path)
+    before = tables.current_table(spark, log_path)
     with work_folder(spark, "quality-results") as work:
         computed = work.store(results)
         if computed.isEmpty():
@@ -134,8 +134,8 @@ def run_gate(results: DataFrame, log_path: str, fail_on_error: bool = True) -> d
     return summary
 
 
-def evidence_since(spark: SparkSession, log_path: str, before: tables.Commit | None) -> DataFrame:
-    """The results logged after version ``before`` of the quality log."""
+def evidence_since(spark: SparkSession, log_path: str, before: tables.Table | None) -> DataFrame:
+    """The results logged since the quality log was ``before``."""
     rows = tables.rows_since(spark, log_path, before)
     return spark.createDataFrame([], RESULT_SCHEMA) if rows is None else rows
 
@@ -143,7 +143,7 @@ def evidence_since(spark: SparkSession, log_path: str, before: tables.Commit | N
 def _gated(results: DataFrame, log_path: str | None, fail_on_error: bool) -> DataFrame:
     spark = results.sparkSession
     log_path = log_path or fresh_dir(spark, "quality-log")
-    before = tables.latest_commit(spark, log_path)
+    before = tables.current_table(spark, log_path)
     run_gate(results, log_path, fail_on_error)
     return evidence_since(spark, log_path, before)
 

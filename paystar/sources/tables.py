@@ -1,18 +1,15 @@
 """Tables by location: overwrite, append, scan, existence and compaction on Parquet.
 
-A table location holds data folders and a ``_commits`` folder. Each write puts its
-rows in a new data folder and only then creates the next numbered commit record
-naming the data folders, the schema and the partition columns. Readers follow the
-newest commit, so an interrupted overwrite leaves the previous table readable, a
-string partition column reads back as a string, and an empty table still reads with
-its schema. Commit records appear whole, by a rename that replaces nothing, so two writers cannot both
-publish the same commit number. A plain Parquet folder without commits reads as is.
+Each write puts its rows in a new folder with Spark, and then replaces one small file that names
+the table's folders, its schema and its partition columns. Readers follow that file, so an
+interrupted write leaves the previous table readable, a string partition column reads back as a
+string, and an empty table still reads with its schema. One writer per table is assumed. A plain
+Parquet folder without such a file reads as is.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -21,7 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
+POINTER = "_current.json"
+
+#: Partition folders can't tell empty text from NULL, so text in partition columns gets this prefix
+#: where it is empty or begins with it.
+_MARK = "\x01"
 
 
 class TableNotFoundError(FileNotFoundError):
@@ -29,24 +30,17 @@ class TableNotFoundError(FileNotFoundError):
 
 
 @dataclass(frozen=True)
-class Commit:
-    number: int
+class Table:
+    """What a location holds: folders of rows (a partition's own folder after it was replaced)."""
+
     folders: tuple[str, ...]
     schema: T.StructType
     partition_by: tuple[str, ...]
-    info: tuple[tuple[str, str], ...] = ()
 
 
 def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder recursively. Only for folders the calling job created in the same run."""
-    fs, p = _fs(spark, path)
-    fs.delete(p, True)
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -54,98 +48,61 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _join(*parts: str) -> str:
-    return "/".join(s.rstrip("/") for s in parts)
-
-
-def _folder(path: str, folder: str) -> str:
-    """Data folders are relative to the table, or absolute when published from elsewhere."""
-    return folder if (":" in folder or folder.startswith("/")) else _join(path, folder)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder recursively. Only for folders the calling job created in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
 
 
-def latest_commit(spark: SparkSession, path: str) -> Commit | None:
-    fs, p = _fs(spark, _join(path, COMMITS))
+def read_pointer(spark: SparkSession, path: str) -> dict | None:
+    """The small JSON file at ``path``, None if there is none."""
+    fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
-    names = [s.getPath().getName() for s in fs.listStatus(p)]
-    numbers = sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-    if not numbers:
-        return None
-    n = numbers[-1]
-    fs2, f = _fs(spark, _join(path, COMMITS, f"{n:010d}.json"))
-    stream = fs2.open(f)
+    stream = fs.open(p)
     try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        text = "".join(iter(reader.readLine, None))
+        return json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
-    doc = json.loads(text)
-    return Commit(
-        number=n,
-        folders=tuple(doc["folders"]),
-        schema=T.StructType.fromJson(doc["schema"]),
-        partition_by=tuple(doc["partition_by"]),
-        info=tuple(sorted((doc.get("info") or {}).items())),
-    )
-
-
-def _write_commit(spark: SparkSession, path: str, commit: Commit) -> None:
-    """The record is written aside and then renamed, so readers see all of it or nothing. The
-    rename fails if another writer has published this number."""
-    doc = {
-        "folders": list(commit.folders),
-        "schema": commit.schema.jsonValue(),
-        "partition_by": list(commit.partition_by),
-        "info": dict(commit.info),
-    }
-    fs, aside = _fs(spark, _join(path, COMMITS, f".{uuid.uuid4().hex}"))
-    _, record = _fs(spark, _join(path, COMMITS, f"{commit.number:010d}.json"))
-    out = fs.create(aside, False)
+
+
+def replace_pointer(spark: SparkSession, path: str, content: dict) -> None:
+    """Write the file aside and rename it, so readers see all of the old one or of the new one."""
+    fs, aside = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(aside)
     try:
-        out.write(bytearray(json.dumps(doc).encode("utf-8")))
+        out.write(bytearray(json.dumps(content).encode()))
     finally:
         out.close()
-    sc = spark.sparkContext
-    hadoop = sc._jvm.org.apache.hadoop.fs
-    no_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-    try:
-        hadoop.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration()).rename(aside, record, no_overwrite)
-    finally:
-        fs.delete(aside, False)
-
-
-#: Partition folders can't tell empty text from NULL, so empty text gets this character, and
-#: text that begins with it gets one more.
-_MARK = "\x01"
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(aside, _fs(spark, path)[1], options)
 
 
-def _mark_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
-    marked = {c: F.when((F.col(c) == "") | F.col(c).startswith(_MARK), F.concat(F.lit(_MARK), c)).otherwise(F.col(c)) for c in texts}
-    return df.withColumns(marked) if marked else df
+def current_table(spark: SparkSession, path: str) -> Table | None:
+    found = read_pointer(spark, f"{path}/{POINTER}")
+    return found and Table(tuple(found["folders"]), T.StructType.fromJson(found["schema"]), tuple(found["partition_by"]))
 
 
-def _unmark_empty(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    texts = [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)]
-    plain = {c: F.when(F.col(c).startswith(_MARK), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts}
-    return df.withColumns(plain) if plain else df
+def _publish(spark: SparkSession, path: str, table: Table) -> Table:
+    replace_pointer(spark, f"{path}/{POINTER}", {"folders": table.folders, "schema": table.schema.jsonValue(), "partition_by": table.partition_by})
+    return table
 
 
-def _merge_schema(old: T.StructType, new: T.StructType) -> T.StructType:
-    names = {f.name for f in old.fields}
-    return T.StructType(list(old.fields) + [f for f in new.fields if f.name not in names])
+def _write_folder(df: DataFrame, path: str, partition_by: Sequence[str]) -> str:
+    """Write rows to a new folder of the table at ``path``; returns its name."""
+    folder = f"data-{uuid.uuid4().hex}"
+    texts = [c for c in partition_by if isinstance(df.schema[c].dataType, T.StringType)]
+    marked = {c: F.when((F.col(c) == "") | F.col(c).startswith(_MARK), F.concat(F.lit(_MARK), c)).otherwise(F.col(c)) for c in texts}
+    df.withColumns(marked).write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{path}/{folder}")
+    return folder
 
 
 def write_table(
-    df: DataFrame,
-    path: str,
-    mode: str = "overwrite",
-    partition_by: Sequence[str] | None = None,
-    merge_schema: bool = False,
-    info: dict[str, str] | None = None,
-) -> Commit:
+    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] | None = None, merge_schema: bool = False
+) -> Table:
     """Write ``df`` as a new data folder and publish it.
 
     ``overwrite`` replaces rows and schema; requested partition columns that the frame
@@ -154,135 +111,69 @@ def write_table(
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
+    old = current_table(df.sparkSession, path) if mode == "append" else None
+    if old is None:
+        parts = tuple(c for c in (partition_by or ()) if c in df.columns)
+        return _publish(df.sparkSession, path, Table((_write_folder(df, path, parts),), df.schema, parts))
+    extra = [f for f in df.schema if f.name not in old.schema.names]
+    if extra and not merge_schema:
+        raise ValueError(f"append adds columns {[f.name for f in extra]}; pass merge_schema=True")
+    folder = _write_folder(df, path, old.partition_by)
+    return _publish(df.sparkSession, path, Table((*old.folders, folder), T.StructType([*old.schema, *extra]), old.partition_by))
+
+
+def replace_partitions(df: DataFrame, path: str, values: Sequence[str]) -> Table:
+    """Replace the partitions whose folders are named ``values`` with the rows of ``df``, which must
+    belong to them. The others stay where they are, so the cost is that of the changed ones.
+    The table has one partition column, whose values are plain folder names."""
     spark = df.sparkSession
-    prev = latest_commit(spark, path)
-    parts = tuple(c for c in (partition_by or ()) if c in df.columns)
-    if mode == "append" and prev is not None:
-        parts = prev.partition_by
-        if merge_schema:
-            schema = _merge_schema(prev.schema, df.schema)
-        else:
-            extra = [c for c in df.columns if c not in prev.schema.fieldNames()]
-            if extra:
-                raise ValueError(f"append adds columns {extra}; pass merge_schema=True")
-            schema = prev.schema
-        folders = prev.folders
-    else:
-        schema, folders = df.schema, ()
-    folder = f"data-{uuid.uuid4().hex}"
-    writer = _mark_empty(df, parts).write.mode("errorifexists")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(_join(path, folder))
-    commit = Commit((prev.number + 1) if prev else 1, folders + (folder,), schema, parts, tuple(sorted((info or {}).items())))
-    _write_commit(spark, path, commit)
-    return commit
-
-
-def publish_table(spark: SparkSession, staged: str, published: str) -> Commit:
-    """Make the current version of ``staged`` the current version of ``published``
-    without copying data: one new commit naming the staged data folders."""
-    src = latest_commit(spark, staged)
-    if src is None:
-        raise TableNotFoundError(staged)
-    prev = latest_commit(spark, published)
-    folders = tuple(_folder(staged, f) for f in src.folders)
-    commit = Commit((prev.number + 1) if prev else 1, folders, src.schema, src.partition_by, src.info)
-    _write_commit(spark, published, commit)
-    return commit
-
-
-_SAFE_PARTITION = re.compile(r"^[A-Za-z0-9_.-]+$")
-
-
-def _partition_entries(spark: SparkSession, path: str, commit: Commit) -> list[str]:
-    """Current data folders broken down to one entry per partition directory."""
-    out = []
-    for f in commit.folders:
-        if "/" in f and not (":" in f or f.startswith("/")):
-            out.append(f)
-            continue
-        fs, p = _fs(spark, _folder(path, f))
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and "=" in name:
-                out.append(f"{f}/{name}")
-    return out
-
-
-def replace_partitions(df: DataFrame, path: str, column: str, values: Sequence[str]) -> Commit:
-    """Replace only the partitions ``column=value`` for ``values`` with the rows of ``df``
-    (which must hold rows of those partitions only); every other partition is kept by
-    reference, so the cost is that of the changed partitions, not of the table.
-
-    The table must be partitioned by ``column`` alone, with values that are plain
-    directory names (letters, digits, ``_.-``).
-    """
-    spark = df.sparkSession
-    prev = latest_commit(spark, path)
-    if prev is None or prev.partition_by != (column,):
-        raise ValueError(f"{path} is not a table partitioned by {column!r}")
-    bad = [v for v in values if not _SAFE_PARTITION.match(str(v))]
-    if bad:
-        raise ValueError(f"partition values need escaping: {bad}")
+    old = current_table(spark, path)
+    (column,) = old.partition_by
     replaced = {f"{column}={v}" for v in values}
-    kept = [e for e in _partition_entries(spark, path, prev) if e.split("/")[-1] not in replaced]
-    folder = f"data-{uuid.uuid4().hex}"
-    _mark_empty(df, [column]).write.mode("errorifexists").partitionBy(column).parquet(_join(path, folder))
-    fs, p = _fs(spark, _join(path, folder))
-    written = [f"{folder}/{st.getPath().getName()}" for st in fs.listStatus(p) if st.isDirectory()]
-    info = dict(prev.info)
-    commit = Commit(prev.number + 1, tuple(kept + written), prev.schema, prev.partition_by, tuple(sorted(info.items())))
-    _write_commit(spark, path, commit)
-    return commit
-
-
-def with_info(spark: SparkSession, path: str, info: dict[str, str]) -> Commit:
-    """Publish the current version again with extra commit information (no data written)."""
-    prev = latest_commit(spark, path)
-    if prev is None:
-        raise TableNotFoundError(path)
-    merged = {**dict(prev.info), **info}
-    commit = Commit(prev.number + 1, prev.folders, prev.schema, prev.partition_by, tuple(sorted(merged.items())))
-    _write_commit(spark, path, commit)
-    return commit
+
+    def partitions(folder: str) -> list[str]:
+        fs, p = _fs(spark, f"{path}/{folder}")
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return [f"{folder}/{n}" for n in names if n.startswith(f"{column}=")]
+
+    kept = [p for f in old.folders for p in ([f] if "/" in f else partitions(f)) if p.split("/")[1] not in replaced]
+    new = _write_folder(df, path, old.partition_by)
+    return _publish(spark, path, Table((*kept, *partitions(new)), old.schema, old.partition_by))
+
+
+def _read(spark: SparkSession, path: str, table: Table, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], table.schema)
+    reader = spark.read.schema(table.schema)
+    roots: dict[str, list[str]] = {}
+    for f in folders:
+        roots.setdefault(f.split("/")[0], []).append(f"{path}/{f}")
+    if table.partition_by:
+        rows = [reader.option("basePath", f"{path}/{root}").parquet(*parts) for root, parts in roots.items()]
+    else:
+        rows = [reader.parquet(*(f"{path}/{f}" for f in folders))]
+    out = rows[0]
+    for other in rows[1:]:
+        out = out.unionByName(other)
+    texts = [c for c in table.partition_by if isinstance(table.schema[c].dataType, T.StringType)]
+    plain = {c: F.when(F.col(c).startswith(_MARK), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in texts}
+    return out.withColumns(plain).select(*table.schema.names)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the current version of a table; a missing location raises ``TableNotFoundError``
+    """Read a table; a missing location raises ``TableNotFoundError``
     and any other failure (a corrupt file, a non-table) propagates."""
     if not path_exists(spark, path):
         raise TableNotFoundError(path)
-    commit = latest_commit(spark, path)
-    if commit is None:
-        return spark.read.parquet(path)
-    reader = spark.read.schema(commit.schema)
-    if commit.partition_by:
-        # Entries are whole data folders or single partition directories of one; rows are
-        # read with their data folder as the partition root.
-        roots: dict[str, list[str]] = {}
-        for f in commit.folders:
-            partition_dir = "/" in f and not (":" in f or f.startswith("/"))
-            base = f.split("/")[0] if partition_dir else f
-            roots.setdefault(_folder(path, base), []).append(_folder(path, f))
-        frames = [reader.option("basePath", base).parquet(*parts) for base, parts in roots.items()]
-        if not frames:
-            return spark.createDataFrame([], commit.schema)
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-    else:
-        out = reader.parquet(*[_folder(path, f) for f in commit.folders])
-    return _unmark_empty(out, commit.partition_by).select(*commit.schema.fieldNames())
+    table = current_table(spark, path)
+    return spark.read.parquet(path) if table is None else _read(spark, path, table, table.folders)
 
 
-def rows_since(spark: SparkSession, path: str, before: Commit | None) -> DataFrame | None:
-    """Rows appended to an unpartitioned table after version ``before`` (None: all rows);
-    None if there are no new ones."""
-    now = latest_commit(spark, path)
-    known = set(before.folders) if before else set()
-    added = [_folder(path, f) for f in now.folders if f not in known] if now else []
-    return spark.read.schema(now.schema).parquet(*added) if added else None
+def rows_since(spark: SparkSession, path: str, before: Table | None) -> DataFrame | None:
+    """Rows appended since the table was ``before`` (None: all rows); None if there are no new ones."""
+    now = current_table(spark, path)
+    added = [f for f in now.folders if before is None or f not in before.folders] if now else []
+    return _read(spark, path, now, added) if added else None
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -290,27 +181,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def compact_table(spark: SparkSession, path: str) -> Commit:
-    """Rewrite the current rows as fewer, larger files in a new data folder, keeping the
-    partition layout, then publish. ``rebalance`` lets adaptive execution split a hot
-    partition value over several tasks instead of funnelling it through one."""
-    commit = latest_commit(spark, path)
-    df = read_table(spark, path)
-    parts = commit.partition_by if commit else ()
-    compacted = df.hint("rebalance", *parts) if parts else df.hint("rebalance")
-    return write_table(compacted, path, mode="overwrite", partition_by=parts)
+def compact_table(spark: SparkSession, path: str) -> Table:
+    """Rewrite the rows as fewer, larger files in a new folder, keeping the partition layout.
+    ``rebalance`` lets adaptive execution split a hot partition value over several tasks."""
+    table = current_table(spark, path)
+    parts = table.partition_by if table else ()
+    return write_table(read_table(spark, path).hint("rebalance", *parts), path, partition_by=parts)
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
-    """Parquet data files of the current version (for layout checks)."""
-    commit = latest_commit(spark, path)
-    folders = [_folder(path, f) for f in commit.folders] if commit else [path]
-    out: list[str] = []
-    for folder in folders:
-        fs, p = _fs(spark, folder)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            name = it.next().getPath().toString()
-            if name.endswith(".parquet"):
-                out.append(name)
-    return out
+    """The table's Parquet files."""
+    return read_table(spark, path).inputFiles()

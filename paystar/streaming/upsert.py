@@ -4,9 +4,8 @@ Bronze files arriving in the input folders are read with Structured Streaming an
 conformed row by row, and each micro-batch is merged into the
 Silver table with :func:`paystar.plans.incremental.upsert_silver`. Rows may
 arrive in any order: a late older version changes nothing and a remembered
-tombstone keeps a deleted payment deleted. Progress is checkpointed; every state
-version records the id of the batch that produced it, so a batch replayed after a
-restart is recognised and skipped instead of being applied twice.
+tombstone keeps a deleted payment deleted. Progress is checkpointed, and merging a batch twice
+changes nothing, so one that is replayed after a restart does no harm.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from paystar.operators.conform import conform_general, conform_research, union_s
 from paystar.plans.incremental import start_silver, upsert_silver, versions_path
 from paystar.sources import tables
 
-BATCH_KEY = "batch_id"
-
 
 def silver_stream_upsert(
     spark: SparkSession,
@@ -39,16 +36,11 @@ def silver_stream_upsert(
     research = spark.readStream.schema(research_schema).options(**limit).parquet(research_dir)
     prepared = union_sources([conform_general(general), conform_research(research)])
 
-    versions = versions_path(silver_path)
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        last = tables.latest_commit(spark, versions)
-        if last is not None and int(dict(last.info).get(BATCH_KEY, -1)) >= batch_id:
-            return
-        if last is None:
-            start_silver(batch, silver_path, info={BATCH_KEY: str(batch_id)})
+        if tables.table_exists(spark, versions_path(silver_path)):
+            upsert_silver(spark, silver_path, batch)
         else:
-            upsert_silver(spark, versions, batch, info={BATCH_KEY: str(batch_id)}, silver_path=silver_path)
+            start_silver(batch, silver_path)
 
     query = (
         prepared.writeStream.foreachBatch(apply)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from paystar.operators.conform import PAYMENT_COLUMNS
-from paystar.operators.merge import current_rows, merge_versions
+from paystar.operators.merge import VERSION_COLUMNS
 from paystar.plans import incremental, silver
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
@@ -15,76 +15,67 @@ from paystar.sources.catalog import read_payments
 from tests.conftest import data_dir
 from tests.frames import spark_rows
 
+T = [dt.datetime(2025, month, 1) for month in range(1, 6)]
+NOTHING = {"inserted": 0, "updated": 0, "deleted": 0}
 
-def test_merge_equals_full_build(spark):
-    folder = data_dir("odd")
-    assert spark_rows(incremental.silver_incremental_merge(spark, folder)) == spark_rows(
-        silver.silver_payments_build(spark, folder)
-    )
+
+@pytest.mark.parametrize("cutoff", [incremental.CUTOFF, dt.datetime(2025, 3, 1)])
+def test_merge_equals_full_build(spark, odd, cutoff):
+    merged = incremental.silver_incremental_merge(spark, odd, cutoff)
+    full = silver.silver_payments_build(spark, odd)
+    assert merged.dtypes == full.dtypes and spark_rows(merged) == spark_rows(full)
 
 
 def test_repeated_batch_is_a_no_op(spark, tmp_path):
-    folder = data_dir("sf0.01")
-    general, research = read_payments(spark, folder)
-    prepared = conformed_payments(general, research)
-    state_path = str(tmp_path / "state")
-    cut = F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")
-    incremental.write_state(incremental.initial_state(prepared.where(F.col("_ingest_timestamp") < cut)), state_path)
-    batch = prepared.where(F.col("_ingest_timestamp") >= cut)
-    first = incremental.upsert_silver(spark, state_path, batch)
-    after_first = spark_rows(tables.read_table(spark, state_path))
-    second = incremental.upsert_silver(spark, state_path, batch)
-    assert first["inserted"] + first["updated"] + first["deleted"] > 0
-    assert second == {"inserted": 0, "updated": 0, "deleted": 0}
-    assert spark_rows(tables.read_table(spark, state_path)) == after_first
-
-
-def _row(spark, pid, change, ts, amount):
-    values = {c: None for c in PAYMENT_COLUMNS}
-    values.update(
-        payment_id=pid, payment_category="GENERAL", program_year="2024", change_type=change,
-        amount_usd=amount, _ingest_timestamp=ts, _ingest_run_id="r",
-    )
-    schema = ", ".join(
-        f"{c} {'timestamp_ntz' if c == '_ingest_timestamp' else 'string'}" for c in PAYMENT_COLUMNS
-    )
-    return spark.createDataFrame([tuple(values[c] for c in PAYMENT_COLUMNS)], schema)
-
-
-def test_late_older_version_does_not_revive_a_deletion(spark):
-    t1, t2, t3 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1), dt.datetime(2025, 3, 1)
-    state = incremental.initial_state(_row(spark, "1", "NEW", t1, "10.00"))
-    state, _ = merge_versions(state, _row(spark, "1", "DELETE", t3, "10.00"))
-    assert current_rows(state).count() == 0
-    state, stats = merge_versions(state, _row(spark, "1", "CHANGED", t2, "12.00"))
-    assert current_rows(state).count() == 0
-    assert stats.first().asDict() == {"inserted": 0, "updated": 0, "deleted": 0}
-    state, stats = merge_versions(state, _row(spark, "1", "CHANGED", dt.datetime(2025, 4, 1), "13.00"))
-    assert [float(r["amount_usd"]) for r in current_rows(state).collect()] == [13.0]
-    assert stats.first()["inserted"] == 1
+    path = str(tmp_path / "silver")
+    rows = conformed_payments(*read_payments(spark, data_dir("sf0.001")))
+    is_new = rows["_ingest_timestamp"] >= incremental.CUTOFF
+    incremental.start_silver(rows.where(~is_new), path)
+    assert sum(incremental.upsert_silver(spark, path, rows.where(is_new)).values()) > 0
+    before = tables.current_table(spark, path)
+    assert incremental.upsert_silver(spark, path, rows.where(is_new)) == NOTHING
+    assert incremental.upsert_silver(spark, path, rows) == NOTHING
+    assert tables.current_table(spark, path) == before
+
+
+def _rows(spark, *rows):
+    """Conformed rows of (payment id, change type, load time, amount, program year)."""
+    schema = ", ".join(f"{c} {'timestamp_ntz' if c == '_ingest_timestamp' else 'string'}" for c in PAYMENT_COLUMNS)
+    given = ("payment_id", "change_type", "_ingest_timestamp", "amount_usd", "program_year")
+    return spark.createDataFrame([tuple(dict(zip(given, r, strict=True)).get(c) for c in PAYMENT_COLUMNS) for r in rows], schema)
 
 
-def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
-    schema = ", ".join(f"{c} {'timestamp_ntz' if c == '_ingest_timestamp' else 'string'}" for c in PAYMENT_COLUMNS)
+def _amounts(spark, path):
+    return {r["payment_id"]: float(r["amount_usd"]) for r in tables.read_table(spark, path).collect()}
 
-    def row(pid, year, ts, amount):
-        values = {c: None for c in PAYMENT_COLUMNS}
-        values.update(payment_id=pid, payment_category="GENERAL", program_year=year, change_type="NEW",
-                      amount_usd=amount, _ingest_timestamp=ts, _ingest_run_id="r")
-        return tuple(values[c] for c in PAYMENT_COLUMNS)
-
-    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
-    base = spark.createDataFrame([row("1", "2023", t1, "1.00"), row("2", "2024", t1, "2.00")], schema)
-    state_path = str(tmp_path / "state")
-    incremental.write_state(incremental.initial_state(base), state_path)
-    files_2023 = {f for f in tables.data_files(spark, state_path) if "_v_part=2023" in f}
-    counts = incremental.upsert_silver(spark, state_path, spark.createDataFrame([row("2", "2024", t2, "3.00")], schema))
-    assert counts == {"inserted": 0, "updated": 1, "deleted": 0}
-    after = tables.data_files(spark, state_path)
-    assert {f for f in after if "_v_part=2023" in f} == files_2023
-    amounts = sorted(float(r["amount_usd"]) for r in current_rows(tables.read_table(spark, state_path)).collect())
-    assert amounts == [1.0, 3.0]
-
-    again = incremental.upsert_silver(spark, state_path, spark.createDataFrame([row("2", "2024", t2, "3.00")], schema))
-    assert again == {"inserted": 0, "updated": 0, "deleted": 0}
-    assert tables.data_files(spark, state_path) == after
+
+def test_late_older_version_does_not_revive_a_deletion(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    incremental.start_silver(_rows(spark, ("1", "NEW", T[0], "10", "2024"), ("2", "NEW", T[0], "1", None)), path)
+    assert incremental.upsert_silver(spark, path, _rows(spark, ("1", "DELETE", T[2], "10", "2024")))["deleted"] == 1
+    assert incremental.upsert_silver(spark, path, _rows(spark, ("1", "CHANGED", T[1], "12", "2024"))) == NOTHING
+    assert _amounts(spark, path) == {"2": 1.0}
+    assert incremental.upsert_silver(spark, path, _rows(spark, ("1", "CHANGED", T[3], "13", "2024"), ("2", "DELETE", T[3], "1", None))) == {
+        "inserted": 1, "updated": 0, "deleted": 1,
+    }
+    assert _amounts(spark, path) == {"1": 13.0}
+
+
+def test_upsert_rewrites_only_touched_partitions(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    incremental.start_silver(_rows(spark, ("1", "NEW", T[0], "1", "2023"), ("2", "NEW", T[0], "2", "2024"), ("3", "NEW", T[0], "3", "2025")), path)
+    untouched = {f for f in tables.data_files(spark, path) if "=2023" in f}
+    # A payment that moves to another year leaves the one that it was in.
+    assert incremental.upsert_silver(spark, path, _rows(spark, ("2", "CHANGED", T[1], "4", "2025")))["updated"] == 1
+    assert {f for f in tables.data_files(spark, path) if "=2023" in f} == untouched
+    assert _amounts(spark, path) == {"1": 1.0, "2": 4.0, "3": 3.0}
+
+
+def test_versions_are_narrow_and_silver_is_read_once(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "silver")
+    incremental.start_silver(_rows(spark, ("1", "NEW", T[0], "1", "2023")), path)
+    read, read_table = [], tables.read_table
+    monkeypatch.setattr(tables, "read_table", lambda s, p: read.append(p) or read_table(s, p))
+    incremental.upsert_silver(spark, path, _rows(spark, ("1", "CHANGED", T[1], "2", "2023")))
+    assert read.count(path) == 1 and read.count(incremental.versions_path(path)) == 1
+    assert tuple(read_table(spark, incremental.versions_path(path)).columns) == VERSION_COLUMNS

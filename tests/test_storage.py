@@ -135,10 +135,44 @@ def test_partition_column_keeps_empty_text_and_null_apart(spark, tmp_path):
     assert sorted(tuple(r) for r in tables.read_table(spark, loc).collect()) == rows
 
 
-def test_commit_record_appears_whole_and_only_once(spark, tmp_path):
+def test_a_writer_that_stopped_leaves_the_table_readable(spark, tmp_path):
     loc = tmp_path / "t"
-    first = tables.write_table(spark.createDataFrame([("1", "2024")], SCHEMA), str(loc))
-    (loc / "_commits" / ".unfinished").write_text('{"folders": [')  # made up for the test: a writer that stopped midway
-    with pytest.raises(Exception, match="exist"):
-        tables._write_commit(spark, str(loc), first)
+    tables.write_table(spark.createDataFrame([("1", "2024")], SCHEMA), str(loc))
+    (loc / f"{tables.POINTER}.unfinished").write_text('{"folders": [')  # made up for the test
     assert [tuple(r) for r in tables.read_table(spark, str(loc)).collect()] == [("1", "2024")]
+
+
+def test_replaced_partitions_may_become_empty(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    tables.write_table(spark.createDataFrame([("1", "2023"), ("2", "2024"), ("3", None)], SCHEMA), loc, partition_by=["year"])
+    tables.replace_partitions(spark.createDataFrame([("4", "2024")], SCHEMA), loc, ["2023", "2024"])
+    assert sorted(r["id"] for r in tables.read_table(spark, loc).collect()) == ["3", "4"]
+    tables.replace_partitions(spark.createDataFrame([], SCHEMA), loc, ["2024", "__HIVE_DEFAULT_PARTITION__"])
+    assert tables.read_table(spark, loc).count() == 0
+
+
+def test_star_is_published_at_once_or_not_at_all(spark, tmp_path, monkeypatch):
+    folder, root = data_dir("sf0.001"), str(tmp_path / "gold")
+    star_build.gold_star_build(spark, folder, gold_root=root)
+    before = {name: table.count() for name, table in star_build.published_star(spark, root).items()}
+    assert sorted(before) == sorted(star_build.GOLD_ORDER)
+
+    def crash(*_):
+        raise RuntimeError("stopped while publishing")
+
+    monkeypatch.setattr(tables, "replace_pointer", crash)
+    with pytest.raises(RuntimeError):
+        star_build.gold_star_build(spark, data_dir("odd"), gold_root=root)
+    monkeypatch.undo()
+    assert {name: table.count() for name, table in star_build.published_star(spark, root).items()} == before
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reference_gate_keeps_an_orphaned_fact_from_being_published(spark, tmp_path, scale):
+    from paystar.operators.quality import DataQualityError
+
+    folder, root = data_dir(scale), str(tmp_path / "gold")
+    assert_same_rows(star_build.gold_referential_check(spark, folder, gold_root=root, fail_on_error=False), duck(folder), gold_sql.GOLD_REFERENCES_SQL)
+    assert "fact_payment" not in star_build.published_star(spark, root)
+    with pytest.raises(DataQualityError):
+        star_build.gold_referential_check(spark, folder)
