@@ -49,7 +49,8 @@ def mix(
     Sources in order of their names, NULL last, have ``weights`` in turn and share ``share`` times
     all words; none exceeds ``most`` times its size. What is taken of a source misses its
     target by half a document at most, or by half of the rows that agree in key and text, as
-    these go together. Reruns take the same documents. Sources without words have target 0.
+    these go together. Reruns take the same documents. A NULL text has no words;
+    sources without words have target 0.
     """
     # A prefix keeps the NULL source apart from all names.
     named = docs.select(

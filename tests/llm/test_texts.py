@@ -171,6 +171,15 @@ def test_lattice_sums_over_all_segmentations():
         assert sum(n * len(p) for n, p in zip(use, pieces, strict=True)) == pytest.approx(3 * (len(word) + 1))
 
 
+def test_long_words_count_in_learning():
+    """Expected uses of the pieces of a word, weighted by their lengths, make up the word."""
+    pieces = [bytes([i]) for i in range(256)] + [b" ab", b"ab", b"bc"]
+    lattice, use = Lattice(pieces, np.log(np.r_[np.full(256, 1e-6), 0.3, 0.3, 0.3])), [0.0] * len(pieces)
+    word = ("abcé" * 250).encode()
+    lattice.add_expected_use(word, 3, use)
+    assert sum(len(p) * u for p, u in zip(pieces, use, strict=True)) == pytest.approx(3 * (len(word) + 1))
+
+
 def test_text_scores(docs):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     got = score_texts(docs, model, F.col("doc_id") % 4 != 1, keep=["doc_id", "text"]).collect()

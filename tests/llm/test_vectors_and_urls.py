@@ -8,6 +8,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from paystar.llm import jobs
 from paystar.llm.text import LOWER, UPPER
 from paystar.llm.top_k import top_k
 from paystar.llm.url_filter import judge_urls
@@ -90,13 +91,13 @@ def test_huge_components_have_exact_scores(spark):
 RULES = [("org/", "allow"), ("a.org/x/", "block"), ("a.org/x/1", "allow"), ("com/é", "block")]
 
 
-def _judge(url):
+def _judge(url, rules=RULES):
     """Host, path, rule and verdict by trying every rule."""
     if url is None or "://" not in url:
         return "", "", None, "allow"
     host, path = re.match(r"([^/?#]*)([^?#]*)", url.split("://", 1)[1]).groups()
     host = host.translate(str.maketrans(UPPER, LOWER))
-    fits = [(len(k), k, v) for k, v in RULES if ("." + host).endswith("." + k.split("/")[0]) and path.startswith("/" + k.split("/", 1)[1])]
+    fits = [(len(k), k, v) for k, v in rules if ("." + host).endswith("." + k.split("/")[0]) and path.startswith("/" + k.split("/", 1)[1])]
     return host, path, *(max(fits)[1:] if fits else (None, "allow"))
 
 
@@ -112,3 +113,13 @@ def test_url_rules_match_trying_each(spark):
         assert (r.host, r.path, r.rule, r.verdict) == _judge(r.url)
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_rules_of_the_job(spark, tmp_path):
+    """These rules, spelled out again here, decide on the pages of a corpus."""
+    rules = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
+    hosts, paths = ["example.org", "www.Example.org", "other.org", "a.com", "com", "a.net"], ["", "/en/", "/en/12", "/es/x", "/fr/1", "/de/1", "/de"]
+    urls = [f"https://{h}{p}" for h in hosts for p in paths] + [None, "example.org/en/1"]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: tuple(r)[1:] for r in jobs.url_rules(spark, str(tmp_path)).collect()}
+    assert got == {i: _judge(u, rules) for i, u in enumerate(urls)}
