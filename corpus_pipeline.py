@@ -35,23 +35,25 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the least id, and among
     rows that share it the one with the least hash."""
-    named = docs.withColumn("_hash", F.xxhash64("text"))
-    groups = near_duplicates(named, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_DISTANCE, keep=["_hash"])
-    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("n"), "doc_id", "_hash")).alias("kept"))
-    kept = first.select(F.col("kept.doc_id").alias("_id"), F.col("kept._hash").alias("_kept"))
-    found = named.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_hash").eqNullSafe(F.col("_kept")), "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id", "_hash").orderBy("_hash"))
-    return found.withColumn("_copy", copy).where(F.col("_copy") == 1).select(*docs.columns)
+    named = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    groups = near_duplicates(named, jobs.SIMHASH_SHINGLE, jobs.SIMHASH_DISTANCE, key="id", keep=["hash"])
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "hash")).alias("kept"))
+    kept = first.select(F.col("kept.id").alias("kept_id"), F.col("kept.hash").alias("kept_hash"))
+    found = named.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & F.col("hash").eqNullSafe(F.col("kept_hash")), "left_semi")
+    copies = found.select("row", F.row_number().over(Window.partitionBy("id", "hash").orderBy("hash")).alias("copy"))
+    return copies.where(F.col("copy") == 1).select("row.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as a weighted mix of their sources takes them."""
+    """Documents as often as a weighted mix of their sources takes them. Texts that are NULL have no
+    words, and documents without a source form one of their own."""
     taken = mix(docs, jobs.MIX_WEIGHTS, jobs.MIX_SHARE).where(F.col("copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document and the text they decode to."""
+    """The token ids of each document and the text they decode to; a NULL text has none and decodes
+    to an empty one."""
     coded = bpe.encode_and_decode(F.col("text"), jobs.tokenizer_json())
     return docs.select("doc_id", "source", "lang", coded.alias("coded")).select(
         "doc_id", "source", "lang", F.col("coded.ids").alias("token_ids"), "coded.text"
