@@ -44,6 +44,15 @@ def newer_versions(versions: DataFrame, batch: DataFrame) -> DataFrame:
     return joined.where(F.col("known").isNull() | _is_newer())
 
 
+def changed_versions(versions: DataFrame, rows: DataFrame) -> DataFrame:
+    """The :func:`ranked` versions of ``rows`` where they differ from those in ``versions``, each with the
+    ``known`` one. Where only one side has the payment, the other side's columns are NULL."""
+    now = ranked(rows)
+    known = versions.select(F.struct(*VERSION_COLUMNS).alias("known"))
+    joined = now.join(known, now[KEY].eqNullSafe(known["known"][KEY]), "full")
+    return joined.where(~F.struct(*RANK_COLUMNS).eqNullSafe(F.struct(*(F.col(f"known.{c}") for c in RANK_COLUMNS))))
+
+
 def merge_counts(newer: DataFrame) -> dict[str, int]:
     """Payments that :func:`newer_versions` add to Silver, change in it and take from it."""
     live, was_live = ~F.col("_is_deletion"), F.coalesce(~F.col("known._is_deletion"), F.lit(False))

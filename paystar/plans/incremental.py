@@ -14,18 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.operators.cleanse import RANK_COLUMNS, prepare_payments
-from paystar.operators.merge import KEY, PARTITION, VERSION_COLUMNS, merge_counts, newer_versions, ranked
+from paystar.operators.merge import KEY, PARTITION, VERSION_COLUMNS, changed_versions, merge_counts, newer_versions, ranked
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
-from paystar.sources.scratch import fresh_dir, work_folder
+from paystar.sources.scratch import fresh_dir, materialize, work_folder
 
 log = logging.getLogger(__name__)
 CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
-#: Spark's folder name for rows without a partition value.
-_NO_YEAR = "__HIVE_DEFAULT_PARTITION__"
-
 
 def versions_path(silver_path: str) -> str:
     """Where the versions behind a Silver table are kept."""
@@ -47,6 +44,29 @@ def start_silver(conformed: DataFrame, silver_path: str) -> None:
         tables.write_table(newest.select(*VERSION_COLUMNS), versions_path(silver_path), partition_by=[PARTITION])
 
 
+def _replace_versions(spark: SparkSession, silver_path: str, versions: DataFrame, changed: DataFrame) -> None:
+    """Put ranked versions in the place of the ``known`` ones beside them, in Silver and among its
+    ``versions``. A payment with nothing but a known version goes."""
+    touched = changed.select(F.explode(F.array_compact(F.array(PARTITION, f"known.{PARTITION}")))).distinct()
+    years = sorted(r[0] for r in touched.collect())
+    if not years:
+        return
+    ids = changed.select(F.coalesce(KEY, f"known.{KEY}").alias("_id"))
+    current = changed.where(F.col("_is_deletion").isNotNull())
+
+    def kept(table: DataFrame, year: str) -> DataFrame:
+        in_years = table.where(F.coalesce(F.col(year).cast("string"), F.lit("none")).isin(years))
+        return in_years.join(ids, in_years[KEY].eqNullSafe(ids["_id"]), "left_anti")
+
+    # Silver first: if the job fails before the versions are written, the same rows show the
+    # same changes again.
+    silver = kept(tables.read_table(spark, silver_path), "program_year")
+    folders = [tables.NO_VALUE if y == "none" else y for y in years]
+    tables.replace_partitions(silver.unionByName(_silver_rows(current)), silver_path, folders)
+    rest = kept(versions, PARTITION)
+    tables.replace_partitions(rest.unionByName(current.select(*VERSION_COLUMNS)), versions_path(silver_path), years)
+
+
 def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> dict[str, int]:
     """Merge conformed ``batch`` rows into the Silver table; returns the rows inserted, updated and deleted.
 
@@ -57,26 +77,36 @@ def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> di
     with work_folder(spark, "newer-versions") as work:
         newer = work.store(newer_versions(versions, batch))
         counts = merge_counts(newer)
-        touched = newer.select(F.explode(F.array_compact(F.array(PARTITION, f"known.{PARTITION}")))).distinct()
-        years = sorted(r[0] for r in touched.collect())
-        if years:
-            ids = newer.select(F.col(KEY).alias("_id"))
-
-            def kept(table: DataFrame, year: str) -> DataFrame:
-                in_years = table.where(F.coalesce(F.col(year).cast("string"), F.lit("none")).isin(years))
-                return in_years.join(ids, in_years[KEY].eqNullSafe(ids["_id"]), "left_anti")
-
-            # Silver first: if the job fails before the versions are written, the same batch finds the
-            # same changes again.
-            silver = kept(tables.read_table(spark, silver_path), "program_year")
-            folders = [_NO_YEAR if y == "none" else y for y in years]
-            tables.replace_partitions(silver.unionByName(_silver_rows(newer)), silver_path, folders)
-            rest = kept(versions, PARTITION)
-            tables.replace_partitions(rest.unionByName(newer.select(*VERSION_COLUMNS)), versions_path(silver_path), years)
+        _replace_versions(spark, silver_path, versions, newer)
     log.info("upsert into %s: %s", silver_path, counts)
     return counts
 
 
+def realign_silver(spark: SparkSession, silver_path: str, conformed: DataFrame, ids: DataFrame) -> DataFrame:
+    """Bring the payments ``ids`` of the Silver table in line with ``conformed``, all rows there are now.
+
+    An upsert only ever meets newer versions. Here rows may also have gone, so that a payment falls
+    back to an older version, comes back or disappears. Only the versions of ``ids`` are ranked again.
+    Returns ``payment_id`` with ``old_loaded_at`` and ``new_loaded_at`` for each payment whose version
+    changed; NULL stands for a payment that is not in Silver.
+    """
+    versions = tables.read_table(spark, versions_path(silver_path))
+    with work_folder(spark, "realigned-versions") as work:
+        wanted = work.store(ids.select(F.col(KEY).alias("_id")).distinct())
+
+        def chosen(rows: DataFrame) -> DataFrame:
+            return rows.join(wanted, rows[KEY].eqNullSafe(wanted["_id"]), "left_semi")
+
+        changed = work.store(changed_versions(chosen(versions), chosen(conformed)))
+        loaded = [
+            F.when(~F.col(f"{of}_is_deletion"), F.col(f"{of}_ingest_timestamp")).alias(name)
+            for of, name in (("known.", "old_loaded_at"), ("", "new_loaded_at"))
+        ]
+        changes = materialize(changed.select(F.coalesce(KEY, f"known.{KEY}").alias(KEY), *loaded), "silver-changes")
+        _replace_versions(spark, silver_path, versions, changed)
+    return changes
+
+
 def silver_incremental_merge(
     spark: SparkSession, source_dir: str, cutoff: dt.datetime = CUTOFF, silver_path: str | None = None
 ) -> DataFrame:

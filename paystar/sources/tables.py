@@ -13,8 +13,9 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +25,9 @@ POINTER = "_current.json"
 #: where it is empty or begins with it.
 _MARK = "\x01"
 
+#: Spark's folder name for rows without a partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 class TableNotFoundError(FileNotFoundError):
     """The location does not exist."""
@@ -123,9 +127,10 @@ def write_table(
 
 
 def replace_partitions(df: DataFrame, path: str, values: Sequence[str]) -> Table:
-    """Replace the partitions whose folders are named ``values`` with the rows of ``df``, which must
-    belong to them. The others stay where they are, so the cost is that of the changed ones.
-    The table has one partition column, whose values are plain folder names."""
+    """Replace the partitions with the given ``values`` by the rows of ``df``, which must belong to
+    them. The others stay where they are, so the cost is that of the changed ones. Columns that only
+    ``df`` has are added to the schema. The table has one partition column; values are as in its folders'
+    names (:data:`NO_VALUE` for NULL)."""
     spark = df.sparkSession
     old = current_table(spark, path)
     (column,) = old.partition_by
@@ -136,9 +141,21 @@ def replace_partitions(df: DataFrame, path: str, values: Sequence[str]) -> Table
         names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
         return [f"{folder}/{n}" for n in names if n.startswith(f"{column}=")]
 
-    kept = [p for f in old.folders for p in ([f] if "/" in f else partitions(f)) if p.split("/")[1] not in replaced]
+    kept = [p for f in old.folders for p in ([f] if "/" in f else partitions(f)) if unquote(p.split("/")[1]) not in replaced]
     new = _write_folder(df, path, old.partition_by)
-    return _publish(spark, path, Table((*kept, *partitions(new)), old.schema, old.partition_by))
+    schema = T.StructType([*old.schema, *(f for f in df.schema if f.name not in old.schema.names)])
+    return _publish(spark, path, Table((*kept, *partitions(new)), schema, old.partition_by))
+
+
+def delete_rows(spark: SparkSession, path: str, condition: Column) -> None:
+    """Delete the rows that meet ``condition``, rewriting only the partitions that hold any."""
+    rows = read_table(spark, path)
+    (column,) = current_table(spark, path).partition_by
+    hit = [r[0] for r in rows.where(condition).select(column).distinct().collect()]
+    if hit:
+        among = F.coalesce(F.col(column).isin([v for v in hit if v is not None]), F.lit(None in hit))
+        names = [NO_VALUE if v is None else f"{_MARK}{v}" if v == "" or str(v).startswith(_MARK) else str(v) for v in hit]
+        replace_partitions(rows.where(among & ~F.coalesce(condition, F.lit(False))), path, names)
 
 
 def _read(spark: SparkSession, path: str, table: Table, folders: Sequence[str]) -> DataFrame:
