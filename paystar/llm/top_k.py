@@ -1,10 +1,10 @@
 """Exact search for the vectors with the highest inner products.
 
-Each task keeps one sorted list of its vectors per component and reads all lists from the end
-that a query favours. What has been read gives every vector a lower and an upper bound of its
-score: components not read yet lie between the list's far end and the place reached. Once few
-vectors can still be among the best, reading stops and their scores are computed. No vector
-is looked up before that, so lists are only read in order.
+Each task keeps one sorted list of its vectors per component and reads all lists in order, from the
+end that a query favours. What a list yields is added to the sums of the vectors it names. A sum gives
+a lower and an upper bound of the score: components not read yet lie between the list's far end and the
+place reached. Once few vectors can still be among the best, reading stops and their scores are
+resolved. No vector is looked up before that.
 """
 
 from __future__ import annotations
@@ -24,48 +24,71 @@ from paystar.sources.scratch import fresh_dir, work_folder
 QUERIES_AT_ONCE = 1_024
 VECTORS_AT_ONCE = 8_192
 
+#: Queries that read the lists together.
+READERS = 128
+
 #: Shares of the lists after which the bounds are compared, and the share of vectors that
-#: may be left for their scores to be computed.
-DEPTHS = (0.5, 0.8)
+#: may be left for their scores to be resolved.
+DEPTHS = (0.25, 0.5, 0.75, 1.0)
 LEFT = 0.05
 
 #: Doubles hold all integers up to here.
 EXACT = 1 << 53
 
 
-def _best(vectors: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """By query: the places of at least its ``k`` best vectors, ties included, and their scores."""
-    bound = int(np.abs(vectors).max(initial=0).astype(object)) * int(np.abs(queries).max(initial=0).astype(object)) * vectors.shape[1]
-    if bound >= EXACT or len(vectors) <= k:
-        scores = vectors.astype(object) @ queries.astype(object).T if bound >= EXACT else vectors @ queries.T
-        return [(np.arange(len(vectors)), scores[:, q]) for q in range(len(queries))]
-    values, weights = vectors.astype(np.float64), queries.astype(np.float64).T
-    up, down = np.maximum(weights, 0), np.minimum(weights, 0)
-    lists = np.sort(values, axis=0)
-    best: list = [None] * len(queries)
-    open_queries = np.arange(len(queries))
-    for depth in (*DEPTHS, 1.0):
-        # Read from the top for positive weights and from the bottom for negative ones.
-        read = min(len(values), int(np.ceil(depth * len(values))))
-        from_top, from_bottom = lists[-read], lists[read - 1]
-        u, d = up[:, open_queries], down[:, open_queries]
-        upper = np.maximum(values, from_top) @ u + np.minimum(values, from_bottom) @ d
-        lower = np.where(values >= from_top, values, lists[0]) @ u + np.where(values <= from_bottom, values, lists[-1]) @ d
-        least = np.partition(lower, len(values) - k, axis=0)[len(values) - k]
-        possible = upper >= least
-        done = (possible.sum(axis=0) <= max(k, LEFT * len(values))) | (read == len(values))
+def _best(vectors: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """By query: the places of at least its ``k`` best vectors, ties included, their scores, and the share
+    of the lists that was read."""
+    count, size = vectors.shape
+    bound = int(np.abs(vectors).max(initial=0).astype(object)) * int(np.abs(queries).max(initial=0).astype(object)) * size
+    numbers = np.float64 if bound < EXACT else object  # Python's integers have no end
+    order = np.argsort(vectors, axis=0)
+    lists = np.take_along_axis(vectors, order, axis=0).astype(numbers)
+    found = []
+    for first in range(0, len(queries), READERS):
+        found += _read_lists(vectors, order, lists, queries[first : first + READERS].T.astype(numbers), min(k, count))
+    return found
+
+
+def _read_lists(vectors: np.ndarray, order: np.ndarray, lists: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    count, size = vectors.shape
+    best: list = [None] * weights.shape[1]
+    asking = np.arange(weights.shape[1])
+    sums = np.zeros((count, len(asking)), lists.dtype)
+    # Lists are read from the top for positive weights and from the bottom for negative ones.
+    unread_top, unread_bottom = np.ones((2, count, size), bool)
+    read = 0
+    for depth in DEPTHS:
+        up, down = np.maximum(weights[:, asking], 0), np.minimum(weights[:, asking], 0)
+        until = int(np.ceil(depth * count))
+        for c in range(size):
+            for part, side, unread in ((slice(count - until, count - read), up, unread_top), (slice(read, until), down, unread_bottom)):
+                named = order[part, c]
+                sums[named] += lists[part, c, None] * side[c]
+                unread[named, c] = False
+        read = until
+
+        def with_rest(top: np.ndarray, bottom: np.ndarray, up=up, down=down) -> np.ndarray:
+            """The sums if components not read yet had these values."""
+            return sums + unread_top @ (top[:, None] * up) + unread_bottom @ (bottom[:, None] * down)
+
+        lower, upper = with_rest(lists[0], lists[-1]), with_rest(lists[count - read], lists[read - 1])
+        possible = upper >= np.partition(lower, count - k, axis=0)[count - k]
+        done = (possible.sum(axis=0) <= max(k, LEFT * count)) | (read == count)
         for at in np.flatnonzero(done):
-            q, rows = open_queries[at], np.flatnonzero(possible[:, at])
-            best[q] = rows, vectors[rows] @ queries[q]
-        open_queries = open_queries[~done]
-        if not len(open_queries):
+            rows = np.flatnonzero(possible[:, at])
+            scores = sums[rows, at] if read == count else vectors[rows].astype(lists.dtype) @ weights[:, asking[at]]
+            best[asking[at]] = rows, scores, read / count
+        asking, sums = asking[~done], sums[:, ~done]
+        if not len(asking):
             break
     return best
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """The ``k`` best partners of each row that ``is_query`` marks, among all other rows:
-    ``query_id``, ``rank`` from 1, ``key`` and ``score``.
+    ``query_id``, ``rank`` from 1, ``key``, ``score`` and ``lists_read``, the share of the sorted lists that the
+    query had read when this partner was found (it depends on how the vectors are spread over tasks).
 
     Components count as ``floor(scale * x)``; the score is the integer inner product, and ties go
     to the smaller key (NULL first). Vectors that are NULL or hold NULL or non-finite components
@@ -102,17 +125,18 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, vector: str
                     at, vecs = table.column(0).to_numpy(), matrix(table.column(2), size)
                     by_id = np.empty(len(at), np.int64)
                     by_id[pc.sort_indices(table.column(1), null_placement="at_start")] = np.arange(len(at))
-                    query, place, score = [], [], []
-                    for q, (found, scores) in enumerate(_best(vecs, queries, k + 1)):
+                    query, place, score, read = [], [], [], []
+                    for q, (found, scores, share) in enumerate(_best(vecs, queries, k + 1)):
                         other = at[found] != asking[q]
                         found, scores = found[other], scores[other]
                         first = np.lexsort((by_id[found], -scores))[:k]
                         found, scores = found[first], scores[first]
                         query.append(np.full(len(found), asking[q]))
                         place.append(found)
-                        score.append(np.clip(scores, -(1 << 63), (1 << 63) - 1).astype(np.int64))
+                        score.append(np.array([min(max(int(x), -(1 << 63)), (1 << 63) - 1) for x in scores], np.int64))
+                        read.append(np.full(len(found), share))
                     ids = table.column(1).take(pa.array(np.concatenate(place)))
-                    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(query)), ids, pa.array(np.concatenate(score))], ["asking", "id", "score"])
+                    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(query)), ids, pa.array(np.concatenate(score)), pa.array(np.concatenate(read))], ["asking", "id", "score", "lists_read"])
 
                 for batch in batches:
                     held.append(batch)
@@ -123,10 +147,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int, scale: int, vector: str
                 if count:
                     yield answers()
 
-            found = padded.select("at", "id", "vec").mapInArrow(search, f"asking long, id {id_type.simpleString()}, score long")
+            found = padded.select("at", "id", "vec").mapInArrow(search, f"asking long, id {id_type.simpleString()}, score long, lists_read double")
             order = Window.partitionBy("asking").orderBy(F.col("score").desc(), "id")
             ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             names = rows.where("asks").select(F.col("at").alias("asking"), F.col("id").alias("query_id"))
-            ranked.join(names, "asking").select("query_id", "rank", F.col("id").alias(key), "score").write.parquet(os.path.join(folder, f"block={block}"))
+            ranked.join(names, "asking").select("query_id", "rank", F.col("id").alias(key), "score", "lists_read").write.parquet(os.path.join(folder, f"block={block}"))
             shared.unpersist()
-    return spark.read.parquet(folder).select("query_id", "rank", key, "score")
+    return spark.read.parquet(folder).select("query_id", "rank", key, "score", "lists_read")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paystar.llm import jobs
 from paystar.llm.text import LOWER, UPPER
-from paystar.llm.top_k import top_k
+from paystar.llm.top_k import _best, top_k
 from paystar.llm.url_filter import judge_urls
 from paystar.llm.vector_near_dups import near_vectors
 
@@ -76,6 +76,21 @@ def test_top_k_matches_all_products(spark):
         assert [r[1:] for r in mine] == best
 
 
+def test_lists_are_read_until_outsiders_cannot_qualify():
+    rng = np.random.default_rng(5)
+    for vectors in (rng.integers(-50, 50, (700, 6)), np.floor(1000 * rng.pareto(1.0, (700, 6))).astype(np.int64), np.ones((9, 3), np.int64)):
+        queries = np.vstack([vectors[:150], np.zeros_like(vectors[:1]), -vectors[:5]])
+        for big in (1, 1 << 40):
+            found = _best(vectors * big, queries * big, 11)
+            for q, (rows, scores, _) in zip(queries, found, strict=True):
+                products = vectors @ q
+                least = np.sort(products)[-min(11, len(products))]
+                assert set(np.flatnonzero(products >= least)) <= set(rows.tolist())
+                assert [int(s) for s in scores] == [int(products[r]) * big * big for r in rows]
+            if vectors.max() > 1000:
+                assert min(share for *_, share in found) < 1
+
+
 def test_vectors_of_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert near_vectors(nothing, 0.9).count() == 0
