@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from paystar.operators.conform import LANDED_COLUMNS
 from paystar.plans.incremental import upsert_silver
 from paystar.plans.refresh import Locations
-from paystar.plans.silver import silver, silver_from_tables, conformed_payments
+from paystar.plans.silver import conformed_payments, silver, silver_from_tables
 from paystar.plans.star_build import published_star
-from paystar.plans.withdrawal import FAULTY_LOAD, load_landed, withdraw_load
+from paystar.plans.withdrawal import FAULTY_LOAD, load_landed, load_withdrawal, withdraw_load
+from paystar.plans.withdrawal_sql import LOAD_WITHDRAWAL_SQL
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
-from tests.frames import spark_rows
+from tests.conftest import duck
+from tests.frames import assert_same_rows, spark_rows
 
 CLOCK = dt.datetime(2026, 1, 1)
 
@@ -57,6 +59,10 @@ def test_withdrawal_equals_a_build_without_the_load(spark, odd, tmp_path):
     assert spark_rows(tables.read_table(spark, loc.silver)) == spark_rows(silver(spark, odd))
 
 
+def test_effects_of_the_landed_load(spark, sf0001):
+    assert_same_rows(load_withdrawal(spark, sf0001), duck(sf0001), LOAD_WITHDRAWAL_SQL)
+
+
 def test_rows_are_deleted_from_their_partitions_only(spark, tmp_path):
     path = str(tmp_path / "t")
     rows = [("a", None), ("b", None), ("c", ""), ("d", "x/y"), ("e", "x/y"), ("f", "z")]
