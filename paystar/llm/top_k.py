@@ -1,10 +1,9 @@
 """Exact search for the vectors with the highest inner products.
 
 Each task keeps one sorted list of its vectors per component and reads all lists in order, from the
-end that a query favours. What a list yields is added to the sums of the vectors it names. A sum gives
-a lower and an upper bound of the score: components not read yet lie between the list's far end and the
-place reached. Once few vectors can still be among the best, reading stops and their scores are
-resolved. No vector is looked up before that.
+end that a query favours. What they yield gives every vector a lower and an upper bound of its score:
+components not read yet lie between the list's far end and the place reached. Once few vectors can
+still be among the best, reading stops and their scores are resolved. No vector is looked up before that.
 """
 
 from __future__ import annotations
@@ -24,12 +23,9 @@ from paystar.sources.scratch import fresh_dir, work_folder
 QUERIES_AT_ONCE = 1_024
 VECTORS_AT_ONCE = 8_192
 
-#: Queries that read the lists together.
-READERS = 128
-
 #: Shares of the lists after which the bounds are compared, and the share of vectors that
 #: may be left for their scores to be resolved.
-DEPTHS = (0.25, 0.5, 0.75, 1.0)
+DEPTHS = (0.5, 0.8, 1.0)
 LEFT = 0.05
 
 #: Doubles hold all integers up to here.
@@ -44,42 +40,34 @@ def _best(vectors: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.nda
     numbers = np.float64 if bound < EXACT else object  # Python's integers have no end
     order = np.argsort(vectors, axis=0)
     lists = np.take_along_axis(vectors, order, axis=0).astype(numbers)
-    found = []
-    for first in range(0, len(queries), READERS):
-        found += _read_lists(vectors, order, lists, queries[first : first + READERS].T.astype(numbers), min(k, count))
-    return found
-
-
-def _read_lists(vectors: np.ndarray, order: np.ndarray, lists: np.ndarray, weights: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray, float]]:
-    count, size = vectors.shape
-    best: list = [None] * weights.shape[1]
-    asking = np.arange(weights.shape[1])
-    sums = np.zeros((count, len(asking)), lists.dtype)
-    # Lists are read from the top for positive weights and from the bottom for negative ones.
-    unread_top, unread_bottom = np.ones((2, count, size), bool)
+    weights, k = queries.astype(numbers), min(k, count)
+    best: list = [None] * len(queries)
+    asking = np.arange(len(queries))
+    # Lists are read from the top for positive weights and from the bottom for negative ones. What they
+    # yield is kept by vector, so that one product adds it up for all queries.
+    (from_top, from_bottom), (unread_top, unread_bottom) = np.zeros((2, count, size), numbers), np.ones((2, count, size), bool)
     read = 0
     for depth in DEPTHS:
-        up, down = np.maximum(weights[:, asking], 0), np.minimum(weights[:, asking], 0)
         until = int(np.ceil(depth * count))
-        for c in range(size):
-            for part, side, unread in ((slice(count - until, count - read), up, unread_top), (slice(read, until), down, unread_bottom)):
-                named = order[part, c]
-                sums[named] += lists[part, c, None] * side[c]
-                unread[named, c] = False
+        for part, kept, unread in ((slice(count - until, count - read), from_top, unread_top), (slice(read, until), from_bottom, unread_bottom)):
+            np.put_along_axis(kept, order[part], lists[part], axis=0)
+            np.put_along_axis(unread, order[part], False, axis=0)
         read = until
+        up, down = np.maximum(weights[asking], 0), np.minimum(weights[asking], 0)
 
-        def with_rest(top: np.ndarray, bottom: np.ndarray, up=up, down=down) -> np.ndarray:
-            """The sums if components not read yet had these values."""
-            return sums + unread_top @ (top[:, None] * up) + unread_bottom @ (bottom[:, None] * down)
+        def scores_if(top: np.ndarray, bottom: np.ndarray, up=up, down=down) -> np.ndarray:
+            """The scores if components not read yet had these values."""
+            return up @ np.where(unread_top, top, from_top).T + down @ np.where(unread_bottom, bottom, from_bottom).T
 
-        lower, upper = with_rest(lists[0], lists[-1]), with_rest(lists[count - read], lists[read - 1])
-        possible = upper >= np.partition(lower, count - k, axis=0)[count - k]
-        done = (possible.sum(axis=0) <= max(k, LEFT * count)) | (read == count)
+        upper = scores_if(lists[count - read], lists[read - 1])
+        lower = upper if read == count else scores_if(lists[0], lists[-1])
+        possible = upper >= np.partition(lower, count - k, axis=1)[:, count - k, None]
+        done = (possible.sum(axis=1) <= max(k, LEFT * count)) | (read == count)
         for at in np.flatnonzero(done):
-            rows = np.flatnonzero(possible[:, at])
-            scores = sums[rows, at] if read == count else vectors[rows].astype(lists.dtype) @ weights[:, asking[at]]
+            rows = np.flatnonzero(possible[at])
+            scores = upper[at, rows] if read == count else vectors[rows].astype(numbers) @ weights[asking[at]]
             best[asking[at]] = rows, scores, read / count
-        asking, sums = asking[~done], sums[:, ~done]
+        asking = asking[~done]
         if not len(asking):
             break
     return best
