@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from paystar.llm.text import word_count
 from paystar.sources.scratch import materialize, work_folder
 
-#: Bits by which a bucket is split at a time.
-STEP = 16
+#: Bits by which a bucket is split at a time. One task adds up the parts of a source's bucket,
+#: so there are only 256 of them.
+STEP = 8
 
 
 def _targets(sources: DataFrame, weights: list[float], share: float, most: int) -> DataFrame:
