@@ -120,7 +120,7 @@ def resharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = reshard(docs, F.col("source"), [1] * 8, fresh_dir(spark, "shards"))
     return placed.select(
         "row.doc_id", "size", F.crc32(F.coalesce(F.col("row.text"), F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
-        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "moved",
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "moved", "rewritten",
     )
 
 

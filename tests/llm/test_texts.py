@@ -244,6 +244,24 @@ def test_reshard_fills_shards_evenly(spark, docs):
         assert abs(sum(r["size"] for r in mine) - share * total) < 3_000
 
 
+def test_files_that_may_stay_are_not_written_again(spark):
+    rows = [(i, "x" * (90 + i % 20), "big" if i % 4 else "small") for i in range(4_000)]
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(16)
+    got = reshard(made, F.col("source"), [1, 1, 1], fresh_dir(spark, "shards")).collect()
+    assert Counter((r.row.doc_id, r.row.text, r.old_shard) for r in got) == Counter(rows)
+    total = sum(r["size"] for r in got)
+    for shard in range(3):
+        mine = [r for r in got if r.shard == shard]
+        assert sorted(r.slot for r in mine) == list(range(len(mine)))
+        assert abs(sum(r["size"] for r in mine) - total / 3) < 200
+    # The larger shard keeps a third of all bytes, the smaller one its quarter; no fewer could move.
+    big, small = (sum(r["size"] for r in got if r.old_shard == s) for s in ("big", "small"))
+    moved = sum(r["size"] for r in got if r.moved)
+    assert abs(moved - (big - total / 3)) < 400 and small < total / 3
+    assert all(r.rewritten for r in got if r.moved)
+    assert sum(r["size"] for r in got if not r.rewritten) > 0.8 * (total - moved)
+
+
 def test_empty_tables(spark, nothing):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     assert remove_repeated_lines(nothing).count() == 0
