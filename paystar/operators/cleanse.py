@@ -103,7 +103,8 @@ RANK_COLUMNS = ("_ingest_timestamp", "_v_year", "_is_deletion", "_v_digest")
 
 
 def latest_version(
-    df: DataFrame, key: str = "payment_id", keep_deletions: bool = False, then_by: Sequence[Column] = (), keep_rank: bool = False
+    df: DataFrame, key: str = "payment_id", keep_deletions: bool = False, then_by: Sequence[Column] = (), keep_rank: bool = False,
+    group: str | None = None,
 ) -> DataFrame:
     """One current version per ``key``; the payment is dropped when that version is a deletion.
 
@@ -120,13 +121,14 @@ def latest_version(
     key. With ``keep_deletions`` the winning tombstones are returned too, flagged by
     ``_is_deletion`` (used by incremental merges). ``then_by`` orders versions that are
     equal in every compared column. ``keep_rank`` keeps :data:`RANK_COLUMNS`, to compare with later loads.
+    ``group`` names a column that tells keys apart as well as ``key`` does; rows are then shuffled by it.
     """
     year = df.schema["program_year"].dataType
     typed_year = parse_int("program_year") if year.typeName() == "string" else F.col("program_year")
     digest = row_digest(*compared_columns(df, key))
     flagged = df.withColumns({"_is_deletion": is_deletion(), "_v_year": typed_year, "_v_digest": digest})
     newest_first = [F.col(c).desc_nulls_last() for c in RANK_COLUMNS[:3]]
-    w = Window.partitionBy(key).orderBy(*newest_first, "_v_digest", *then_by)
+    w = Window.partitionBy(group or key).orderBy(*newest_first, "_v_digest", *then_by)
     ranked = flagged.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1)
     ranked = ranked.drop("_version_rank", *([] if keep_rank else ["_v_year", "_v_digest"]))
     if keep_deletions:

@@ -21,13 +21,29 @@ PARTITION = "year"
 VERSION_COLUMNS = (KEY, *RANK_COLUMNS, PARTITION)
 
 
+#: The key as a text that is never NULL. Ranking and joining by it takes one shuffle, not one each.
+_JOINED = "_v_key"
+
+
+def _with_joined(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_JOINED, F.coalesce(F.concat(F.lit("="), KEY), F.lit("")))
+
+
 def ranked(rows: DataFrame) -> DataFrame:
     """The current version of each payment in conformed ``rows``, deletions included, with what it was
     ranked by and its partition: the program year, or ``none``."""
-    newest = latest_version(rows, keep_deletions=True, keep_rank=True)
+    return _ranked(rows).drop(_JOINED)
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    newest = latest_version(_with_joined(rows), keep_deletions=True, keep_rank=True, group=_JOINED)
     return newest.withColumn(PARTITION, F.coalesce(F.col("_v_year").cast("string"), F.lit("none")))
 
 
+def _known(versions: DataFrame) -> DataFrame:
+    return _with_joined(versions).select(_JOINED, F.struct(*VERSION_COLUMNS).alias("known"))
+
+
 def _is_newer() -> Column:
     """Whether a version outranks the ``known`` one."""
     own = F.struct("_ingest_timestamp", "_v_year", "_is_deletion")
@@ -38,18 +54,14 @@ def _is_newer() -> Column:
 def newer_versions(versions: DataFrame, batch: DataFrame) -> DataFrame:
     """The :func:`ranked` versions of ``batch`` that are newer than those in ``versions`` or of payments not
     seen yet, each with the ``known`` version that it replaces (NULL if none)."""
-    fresh = ranked(batch)
-    known = versions.select(F.struct(*VERSION_COLUMNS).alias("known"))
-    joined = fresh.join(known, fresh[KEY].eqNullSafe(known["known"][KEY]), "left")
+    joined = _ranked(batch).join(_known(versions), _JOINED, "left").drop(_JOINED)
     return joined.where(F.col("known").isNull() | _is_newer())
 
 
 def changed_versions(versions: DataFrame, rows: DataFrame) -> DataFrame:
     """The :func:`ranked` versions of ``rows`` where they differ from those in ``versions``, each with the
     ``known`` one. Where only one side has the payment, the other side's columns are NULL."""
-    now = ranked(rows)
-    known = versions.select(F.struct(*VERSION_COLUMNS).alias("known"))
-    joined = now.join(known, now[KEY].eqNullSafe(known["known"][KEY]), "full")
+    joined = _ranked(rows).join(_known(versions), _JOINED, "full").drop(_JOINED)
     return joined.where(~F.struct(*RANK_COLUMNS).eqNullSafe(F.struct(*(F.col(f"known.{c}") for c in RANK_COLUMNS))))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from paystar.operators.cleanse import RANK_COLUMNS, prepare_payments
 from paystar.operators.merge import KEY, PARTITION, VERSION_COLUMNS, changed_versions, merge_counts, newer_versions, ranked
+from paystar.operators.prefilter import split_possible
+from paystar.operators.ranking import same_group
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
@@ -51,12 +53,14 @@ def _replace_versions(spark: SparkSession, silver_path: str, versions: DataFrame
     years = sorted(r[0] for r in touched.collect())
     if not years:
         return
-    ids = changed.select(F.coalesce(KEY, f"known.{KEY}").alias("_id"))
+    ids = changed.select(F.coalesce(KEY, f"known.{KEY}").alias(KEY))
     current = changed.where(F.col("_is_deletion").isNotNull())
 
     def kept(table: DataFrame, year: str) -> DataFrame:
         in_years = table.where(F.coalesce(F.col(year).cast("string"), F.lit("none")).isin(years))
-        return in_years.join(ids, in_years[KEY].eqNullSafe(ids["_id"]), "left_anti")
+        # Most rows of a year stay. They are copied without a shuffle.
+        checked, others = split_possible(in_years, ids, [KEY])
+        return others.unionByName(checked.join(ids, same_group(checked, ids, [KEY]), "left_anti"))
 
     # Silver first: if the job fails before the versions are written, the same rows show the
     # same changes again.

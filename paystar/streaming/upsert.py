@@ -26,14 +26,17 @@ def silver_stream_upsert(
     research_schema: T.StructType,
     silver_path: str,
     checkpoint_path: str,
-    files_per_trigger: int | None = None,
+    files_per_trigger: int | tuple[int, int] | None = None,
 ) -> DataFrame:
     """Process every file available in the two input folders into the table at ``silver_path``.
 
-    A micro-batch takes all new files, or ``files_per_trigger`` of each folder."""
-    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
-    general = spark.readStream.schema(general_schema).options(**limit).parquet(general_dir)
-    research = spark.readStream.schema(research_schema).options(**limit).parquet(research_dir)
+    A micro-batch takes all new files, or ``files_per_trigger`` of each folder (a pair: of the general and of the
+    research folder)."""
+    limits = files_per_trigger if isinstance(files_per_trigger, tuple) else (files_per_trigger,) * 2
+    general, research = (
+        spark.readStream.schema(schema).options(**({} if limit is None else {"maxFilesPerTrigger": limit})).parquet(folder)
+        for schema, limit, folder in zip((general_schema, research_schema), limits, (general_dir, research_dir), strict=True)
+    )
     prepared = union_sources([conform_general(general), conform_research(research)])
 
     def apply(batch: DataFrame, batch_id: int) -> None:

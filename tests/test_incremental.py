@@ -5,13 +5,15 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystar.operators.conform import PAYMENT_COLUMNS
-from paystar.operators.merge import VERSION_COLUMNS
+from paystar.operators.merge import VERSION_COLUMNS, newer_versions
 from paystar.plans import incremental, silver
 from paystar.plans.silver import conformed_payments
 from paystar.sources import tables
 from paystar.sources.catalog import read_payments
+from paystar.sources.settings import unless_set
 from tests.conftest import data_dir
 from tests.frames import spark_rows
 
@@ -79,3 +81,24 @@ def test_versions_are_narrow_and_silver_is_read_once(spark, tmp_path, monkeypatc
     incremental.upsert_silver(spark, path, _rows(spark, ("1", "CHANGED", T[1], "2", "2023")))
     assert read.count(path) == 1 and read.count(incremental.versions_path(path)) == 1
     assert tuple(read_table(spark, incremental.versions_path(path)).columns) == VERSION_COLUMNS
+
+
+def test_a_batch_is_shuffled_once(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    rows = conformed_payments(*read_payments(spark, data_dir("sf0.001")))
+    incremental.start_silver(rows, path)
+    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        newer = newer_versions(tables.read_table(spark, incremental.versions_path(path)), rows)
+        plan = newer._jdf.queryExecution().executedPlan().toString()
+    # One shuffle of the batch and one of the known versions.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_null_payment_ids_are_one_payment(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    rows = conformed_payments(*read_payments(spark, data_dir("sf0.001"))).limit(3)
+    nameless = rows.withColumn("payment_id", F.lit(None).cast("string")).withColumn("change_type", F.lit("NEW"))
+    incremental.start_silver(nameless, path)
+    later = nameless.limit(1).withColumn("_ingest_timestamp", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
+    assert incremental.upsert_silver(spark, path, later) == NOTHING | {"updated": 1}
+    assert [r["_ingest_timestamp"].year for r in tables.read_table(spark, path).collect()] == [2030]
