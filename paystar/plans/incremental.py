@@ -96,10 +96,11 @@ def realign_silver(spark: SparkSession, silver_path: str, conformed: DataFrame,
     """
     versions = tables.read_table(spark, versions_path(silver_path))
     with work_folder(spark, "realigned-versions") as work:
-        wanted = work.store(ids.select(F.col(KEY).alias("_id")).distinct())
+        wanted = work.store(ids.select(KEY).distinct())
 
         def chosen(rows: DataFrame) -> DataFrame:
-            return rows.join(wanted, rows[KEY].eqNullSafe(wanted["_id"]), "left_semi")
+            possible, _ = split_possible(rows, wanted, [KEY])
+            return possible.join(wanted, same_group(possible, wanted, [KEY]), "left_semi")
 
         changed = work.store(changed_versions(chosen(versions), chosen(conformed)))
         loaded = [
