@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from paystar.functions.parse import parse_amount, parse_int, parse_mdy_date
 from paystar.operators import audit, cleanse
 from paystar.operators.conform import GENERAL_LITERALS, LANDED_COLUMNS, conform, conform_research, union_sources
+from paystar.operators.dimensional import RECIPIENT_ATTRIBUTES
+from paystar.operators.prefilter import split_possible
 from paystar.operators.ranking import same_group
 from paystar.plans import silver as silver_jobs
 from paystar.plans.entities import recipient_entity_resolution
@@ -57,24 +59,31 @@ def payment_source_trace(spark: SparkSession, source_dir: str) -> DataFrame:
     """The source files behind each current payment, and the columns in which they disagree.
 
     A payment's sources are all rows of its id, load time and program year, one of which Silver shows.
-    Only these rows are cleaned and compared.
+    Only payments with several sources have their rows cleaned and compared.
     """
     general, research = read_payments(spark, source_dir)
     carried = [F.col("ingest_source_file")]
     rows = union_sources([conform(general, LANDED_COLUMNS, GENERAL_LITERALS, carry=carried), conform_research(research, carry=carried)])
     keys = ["payment_id", "_ingest_timestamp", "program_year"]
-    current = silver_once(spark, source_dir).select(*keys)
-    typed = rows.withColumn("_year", parse_int("program_year"))
-    shown = current.withColumnRenamed("program_year", "_year")
-    sources = typed.join(shown, same_group(typed, shown, ["payment_id", "_ingest_timestamp", "_year"]), "left_semi").drop("_year")
-    prepared = cleanse.prepare_payments(sources)
+    current = materialize(silver_jobs.silver(spark, source_dir).select(*keys), "current")
+    typed = rows.select(*keys[:2], parse_int("program_year").alias("program_year"), "ingest_source_file")
+    sources = typed.join(current, same_group(typed, current, keys), "left_semi").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("source_rows"), F.array_sort(F.collect_set("ingest_source_file")).alias("source_files")
+    )
+    sources = materialize(sources, "sources")
+    several = sources.where(F.col("source_rows") > 1).select(*keys)
+    possible, _ = split_possible(rows, several, keys[:2])
+    prepared = cleanse.prepare_payments(possible)
+    prepared = prepared.join(several, same_group(prepared, several, keys), "left_semi")
     compared = sorted(c for c in prepared.columns if c not in (*keys, "ingest_source_file"))
     some_null = [F.count(c).between(1, F.count(F.lit(1)) - 1) for c in compared]
     differs = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) | missing for c, missing in zip(compared, some_null, strict=True)]
-    return prepared.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("source_rows"), F.array_sort(F.collect_set("ingest_source_file")).alias("source_files"),
-        F.array_compact(F.array(*(F.when(d, F.lit(c)) for c, d in zip(compared, differs, strict=True)))).alias("conflicting_columns"),
-    ).drop("_ingest_timestamp", "program_year")
+    conflicts = prepared.groupBy(*keys).agg(
+        F.array_compact(F.array(*(F.when(d, F.lit(c)) for c, d in zip(compared, differs, strict=True)))).alias("found")
+    ).where(F.size("found") > 0)
+    return sources.join(conflicts, same_group(sources, conflicts, keys), "left").select(
+        sources["payment_id"], "source_rows", "source_files", F.coalesce("found", F.array().cast("array<string>")).alias("conflicting_columns")
+    )
 
 
 def bronze_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
