@@ -26,10 +26,13 @@ def table_append(spark: SparkSession, source_dir: str, location: str | None = No
     return tables.read_table(spark, location)
 
 
-def table_compact(spark: SparkSession, source_dir: str, location: str | None = None, spread: int = 16) -> DataFrame:
-    """General payments written as many small files per program year, then compacted."""
+def table_compact(spark: SparkSession, source_dir: str, location: str | None = None, spread: int = 16, most_rows: int = 100_000) -> DataFrame:
+    """General payments written as many small files per program year, then compacted.
+
+    No small file has more than ``most_rows`` rows or a share of 1 in ``spread``."""
     location = location or fresh_dir(spark, "compact")
     general, _ = read_payments(spark, source_dir)
-    tables.write_table(general.repartition(spread), location, partition_by=["program_year"])
+    rows_per_file = max(1, min(most_rows, general.count() // spread))
+    tables.write_table(general, location, partition_by=["program_year"], rows_per_file=rows_per_file)
     tables.compact_table(spark, location)
     return tables.read_table(spark, location)
