@@ -18,6 +18,7 @@ from paystar.plans.silver import build_silver, conformed_payments, silver
 from paystar.sources import tables
 from paystar.sources.catalog import EXPECTATIONS, read_payments, read_table
 from paystar.sources.scratch import fresh_dir, materialize, work_folder
+from paystar.sources.settings import SMALL_SCANS, unless_set
 
 GOLD_ORDER = ("dim_recipient", "dim_manufacturer", "dim_nature", "dim_date", "fact_payment")
 PARTITIONS = {"fact_payment": ("program_year",)}
@@ -67,7 +68,9 @@ def build_and_publish_gold(
     counts = []
     for name, df in build_entities(silver_df, entities).items():
         staged = f"{gold_root}/{folder}/{name}"
-        tables.write_table(df, staged, partition_by=PARTITIONS.get(name))
+        # Dimensions sort Silver before their shuffle; the fact is a plain copy.
+        with unless_set(spark, {} if name in PARTITIONS else SMALL_SCANS):
+            tables.write_table(df, staged, partition_by=PARTITIONS.get(name))
         if compact:
             tables.compact_table(spark, staged)
         counts.append((name, tables.read_table(spark, staged).count()))
