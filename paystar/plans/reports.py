@@ -286,7 +286,7 @@ def recipient_concentration_by_manufacturer(spark: SparkSession, source_dir: str
     Built from per (manufacturer, recipient) partial aggregates; the ranking keeps ``k``
     rows per manufacturer on each side of the shuffle.
     """
-    s = materialize(silver(spark, source_dir), "silver")
+    s = materialize(silver(spark, source_dir).select("manufacturer_name_norm", "recipient_key", "amount_usd"), "silver")
     per_manufacturer = s.groupBy(F.col("manufacturer_name_norm").alias("manufacturer_key")).agg(
         F.sum("amount_usd").cast(MONEY).alias("total_amount"),
         F.count_distinct("recipient_key").alias("recipients"),
