@@ -52,7 +52,8 @@ def unknown_recipient_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def recipient_peer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each recipient received per program year beside its peers of the same specialty."""
-    return audit.peer_comparison(silver_once(spark, source_dir))
+    columns = ["payment_id", "payment_date", "program_year", "amount_usd", "recipient_key", *RECIPIENT_ATTRIBUTES.values()]
+    return audit.peer_comparison(silver_once(spark, source_dir, *columns))
 
 
 def payment_source_trace(spark: SparkSession, source_dir: str) -> DataFrame:

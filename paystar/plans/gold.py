@@ -19,9 +19,10 @@ from paystar.plans.silver import silver
 from paystar.sources.scratch import materialize
 
 
-def silver_once(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Silver written once to scratch Parquet, for jobs that read it several times."""
-    return materialize(silver(spark, source_dir), "silver")
+def silver_once(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """Silver written once to scratch Parquet, for jobs that read it several times. With ``columns``, only
+    these are shuffled and written."""
+    return materialize(silver(spark, source_dir).select(*(columns or "*")), "silver")
 
 MONEY = "decimal(28,2)"
 
