@@ -40,8 +40,9 @@ def refresh_change_report(spark: SparkSession, source_dir: str, cutoff: dt.datet
     ranked and compared; all others are as they were."""
     conformed = silver_jobs.conformed_payments(*read_payments(spark, source_dir))
     is_new = F.col("_ingest_timestamp") >= F.lit(cutoff).cast("timestamp_ntz")
-    carried = conformed.where(is_new).select("payment_id").distinct()
-    rows = materialize(conformed.join(carried, same_group(conformed, carried, ["payment_id"]), "left_semi"), "restated")
+    carried = materialize(conformed.where(is_new).select("payment_id").distinct(), "carried")
+    possible, _ = split_possible(conformed, carried, ["payment_id"])
+    rows = materialize(possible.join(carried, same_group(possible, carried, ["payment_id"]), "left_semi"), "restated")
     return audit.changes(silver_jobs.build_silver(rows.where(~is_new)), silver_jobs.build_silver(rows))
 
 
