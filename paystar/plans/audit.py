@@ -48,7 +48,8 @@ def refresh_change_report(spark: SparkSession, source_dir: str, cutoff: dt.datet
 
 def unknown_recipient_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments without a recipient id, matched to a known recipient by name and state."""
-    return audit.match_unknown_recipients(silver_once(spark, source_dir), recipient_entity_resolution(spark, source_dir))
+    named = silver_once(spark, source_dir, "payment_id", "recipient_key", "recipient_first_name", "recipient_last_name", "recipient_state")
+    return audit.match_unknown_recipients(named, recipient_entity_resolution(spark, source_dir))
 
 
 def recipient_peer_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
