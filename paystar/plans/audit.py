@@ -26,7 +26,7 @@ from paystar.sources.scratch import fresh_dir, materialize
 def fact_risk_score(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Risk rules met by every current payment, written as a fact table of its own at ``location``."""
     location = location or fresh_dir(spark, "fact-risk-score")
-    tables.write_table(audit.risk_scores(silver_once(spark, source_dir)), location)
+    tables.write_table(audit.risk_scores(silver_once(spark, source_dir, "payment_id", "nature_of_payment", "amount_usd", "payment_date")), location)
     return tables.read_table(spark, location)
 
 
