@@ -178,8 +178,7 @@ def test_reference_gate_keeps_an_orphaned_fact_from_being_published(spark, tmp_p
         star_build.gold_referential_check(spark, folder)
 
 
-def test_partitioned_write_does_not_sort(spark, tmp_path):
-    """Tasks of a large table would spill what they sort. Unsorted rows keep their order in each file."""
+def test_partitioned_write_leaves_the_session_as_it_was(spark, tmp_path):
     path = str(tmp_path / "t")
     tables.write_table(spark.range(0, 3000, 1, 1).selectExpr("id", "id % 3 AS part"), path, partition_by=["part"])
     assert tables.read_table(spark, path).count() == 3000 and len(tables.data_files(spark, path)) == 3
