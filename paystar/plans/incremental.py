@@ -79,7 +79,9 @@ def upsert_silver(spark: SparkSession, silver_path: str, batch: DataFrame) -> di
     """
     versions = tables.read_table(spark, versions_path(silver_path))
     with work_folder(spark, "newer-versions") as work:
-        newer = work.store(newer_versions(versions, batch))
+        # Only versions of payments that the batch may carry are shuffled to meet it.
+        known, _ = split_possible(versions, batch.select(KEY), [KEY])
+        newer = work.store(newer_versions(known, batch))
         counts = merge_counts(newer)
         _replace_versions(spark, silver_path, versions, newer)
     log.info("upsert into %s: %s", silver_path, counts)

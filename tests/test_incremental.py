@@ -102,3 +102,11 @@ def test_null_payment_ids_are_one_payment(spark, tmp_path):
     later = nameless.limit(1).withColumn("_ingest_timestamp", F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz"))
     assert incremental.upsert_silver(spark, path, later) == NOTHING | {"updated": 1}
     assert [r["_ingest_timestamp"].year for r in tables.read_table(spark, path).collect()] == [2030]
+
+
+def test_a_batch_meets_only_versions_that_it_may_replace(spark, tmp_path, monkeypatch):
+    path, met = str(tmp_path / "silver"), []
+    incremental.start_silver(_rows(spark, *((str(i), "NEW", T[0], "1", "2024") for i in range(500))), path)
+    monkeypatch.setattr(incremental, "newer_versions", lambda versions, batch: met.append(versions.count()) or newer_versions(versions, batch))
+    assert incremental.upsert_silver(spark, path, _rows(spark, ("7", "CHANGED", T[1], "2", "2024")))["updated"] == 1
+    assert 1 <= met[0] < 10
