@@ -111,7 +111,7 @@ def latest_version(
     Versions are ordered by load time, then program year (as an integer, NULL oldest);
     among those tied on both, a deletion wins, then the least digest of the whole row, so
     the choice does not depend on input order. The digest is taken before the shuffle:
-    only it and the columns that the caller uses move, not every column compared.
+    only its 16 bytes and the columns that the caller uses move, not every column compared.
 
     An older non-deleted version never replaces a newer deletion. NULL keys form one
     group. Works on raw conformed rows (program year still text) as well as typed ones,
@@ -125,12 +125,14 @@ def latest_version(
     """
     year = df.schema["program_year"].dataType
     typed_year = parse_int("program_year") if year.typeName() == "string" else F.col("program_year")
-    digest = row_digest(*compared_columns(df, key))
+    digest = F.unhex(row_digest(*compared_columns(df, key)))
     flagged = df.withColumns({"_is_deletion": is_deletion(), "_v_year": typed_year, "_v_digest": digest})
     newest_first = [F.col(c).desc_nulls_last() for c in RANK_COLUMNS[:3]]
     w = Window.partitionBy(group or key).orderBy(*newest_first, "_v_digest", *then_by)
     ranked = flagged.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1)
     ranked = ranked.drop("_version_rank", *([] if keep_rank else ["_v_year", "_v_digest"]))
+    if keep_rank:
+        ranked = ranked.withColumn("_v_digest", F.lower(F.hex("_v_digest")))
     if keep_deletions:
         return ranked
     return ranked.filter(~F.col("_is_deletion")).drop("_is_deletion")

@@ -76,3 +76,19 @@ def test_dates_shuffle_only_what_ranks_versions_and_the_date(spark):
     assert {shuffled.apply(i).name() for i in range(shuffled.size())} == {
         "payment_id", "payment_date", "_ingest_timestamp", "_is_deletion", "_v_year", "_v_digest"
     }
+
+
+def test_versions_are_shuffled_with_a_digest_of_16_bytes(spark):
+    from paystar.operators.cleanse import latest_version
+    from tests.conftest import data_dir
+
+    conformed = silver.union_sources(spark, data_dir("odd"))
+    node = latest_version(conformed)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    shuffled = node.children().head().output()
+    types = {shuffled.apply(i).name(): shuffled.apply(i).dataType().typeName() for i in range(shuffled.size())}
+    assert types["_v_digest"] == "binary"
+    # Stored versions keep it as text.
+    kept = latest_version(conformed, keep_rank=True)
+    assert all(len(r[0]) == 32 and r[0] == r[0].lower() for r in kept.select("_v_digest").collect())
