@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
@@ -191,3 +192,10 @@ def test_small_files_are_compacted(spark, tmp_path):
     assert len(tables.data_files(spark, path)) == 30
     tables.compact_table(spark, path)
     assert tables.read_table(spark, path).count() == 3000 and len(tables.data_files(spark, path)) == 3
+
+
+def test_files_of_tables_are_written_small(spark, tmp_path):
+    loc = str(tmp_path / "t")
+    tables.write_table(spark.createDataFrame([("1", "2024"), ("2", None)], SCHEMA), loc, partition_by=["year"])
+    files = [f.removeprefix("file://") for f in tables.data_files(spark, loc)]
+    assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
