@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
+
 from paystar.sources.scratch import fresh_dir, materialize, scratch_root
 
 
@@ -22,3 +24,9 @@ def test_materialize_round_trips_rows(spark):
     back = materialize(df, "roundtrip")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, None)]
     assert back.schema == df.schema
+
+
+def test_intermediate_tables_are_written_small(spark):
+    files = materialize(spark.range(5), "small").inputFiles()
+    written = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in files]
+    assert {m.row_group(0).column(0).compression for m in written if m.num_row_groups} == {"ZSTD"}
