@@ -111,15 +111,19 @@ def family_spend(silver: DataFrame, crosswalk: DataFrame) -> DataFrame:
     per_pair = silver.groupBy(F.col("manufacturer_name_norm").alias("entity"), "recipient_key").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount_usd").alias("amount")
     )
-    placed = per_pair.join(entries, "entity", "left").withColumn("family", F.coalesce("family", "entity"))
-    per_recipient = placed.groupBy("family", "recipient_key").agg(
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(entries, "entity", "left").withColumn("family", F.coalesce("family", "entity"))
+
+    per_recipient = placed(per_pair).groupBy("family", "recipient_key").agg(
         F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.count("entity").alias("payers")
     )
     spend = per_recipient.groupBy("family").agg(
         F.sum("payments").alias("payments"), F.sum("amount").cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("recipients"),
         F.count_if((F.col("payers") > 1) & (F.col("recipient_key") != UNKNOWN)).alias("shared_recipients"),
     )
-    members = placed.groupBy("family").agg(F.array_sort(F.collect_set("entity")).alias("entities"))
+    names = silver.select(F.col("manufacturer_name_norm").alias("entity")).distinct()
+    members = placed(names).groupBy("family").agg(F.array_sort(F.collect_set("entity")).alias("entities"))
     joined = spend.join(members, same_group(spend, members, ["family"]))
     return joined.select(spend["family"], "entities", "payments", "total_amount", "recipients", "shared_recipients")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import bisect
 import datetime as dt
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -87,3 +88,12 @@ def test_only_restated_payments_are_compared(spark):
     folder = data_dir("sf0.001")
     late = jobs.refresh_change_report(spark, folder, dt.datetime(2100, 1, 1))
     assert late.count() == 0
+
+
+def test_pairs_of_manufacturer_and_recipient_are_shuffled_once(spark):
+    payments = spark.createDataFrame([("A", "PHYS:1", Decimal(1))], "manufacturer_name_norm string, recipient_key string, amount_usd decimal(18,2)")
+    crosswalk = spark.createDataFrame([("A", "F")], "manufacturer_name_norm string, family string")
+    spend = audit.family_spend(payments, crosswalk)
+    plan = spend._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\((entity|manufacturer_name_norm)#\d+, recipient_key#", plan)) == 1
+    assert [tuple(r) for r in spend.collect()] == [("F", ["A"], 1, Decimal(1), 1, 0)]
